@@ -8,39 +8,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.analytics import bands
-from starhouse.analytics.reports import LIFESPAN, report_customers, report_products
+from starhouse.analytics.reports import LIFESPAN
 from starhouse.analytics.trends import MONTH_START, SALES_MEASURES
-from starhouse.functions.dates import months_crossed
-from starhouse.functions.sql import assign, named
+from starhouse.functions.dates import months_crossed, years_crossed
+from starhouse.functions.sql import assign, literal, named
 from starhouse.model.star import Star
 from starhouse.operators.components import connected_components
 from starhouse.operators.joins import enrich
 from starhouse.operators.ordering import rank_with_running_sum
 from starhouse.operators.summaries import magnitude
+from starhouse.runtime import stage
+
+_SEGMENT = bands.customer_segment(LIFESPAN, "sum(sales_amount)")
 
 
 def customer_segment_counts(star: Star) -> DataFrame:
     """The number of customers in each spending segment, judged on all their sales."""
-    sales = star.sales("customer_key", "order_date", "sales_amount")
-    segment = bands.customer_segment(LIFESPAN, "sum(sales_amount)")
-    segmented = sales.groupBy("customer_key").agg(*named(customer_segment=segment))
+    sales = star.with_any_keys().sales("customer_key", "order_date", "sales_amount")
+    segmented = sales.groupBy("customer_key").agg(*named(customer_segment=_SEGMENT))
     return magnitude(segmented, "customer_segment", total_customers="count(customer_key)")
 
 
 def segment_sales_mix(star: Star, as_of: date) -> DataFrame:
-    """Which customer segments and age groups buy which product segments."""
-    star = star.materialized()
-    buyers = report_customers(star, as_of).select("customer_key", "customer_segment", "age_group")
-    goods = report_products(star, as_of).select("product_key", "product_segments")
-    sales = star.sales("customer_key", "product_key", "sales_amount", "quantity", dated=True)
-    known = sales.where("customer_key IS NOT NULL AND product_key IS NOT NULL")
-    labelled = enrich(known, ("product_key", goods), ("customer_key", buyers))
+    """Which customer segments and age groups buy which product segments.
+
+    As in the reports, the labels are judged on all dated sales. The mix counts those that have
+    both a customer and a product.
+    """
+    keys, age = ["customer_key", "product_key"], years_crossed("birthdate", literal(as_of))
+    columns = (*keys, "birthdate", "order_date", "sales_amount", "quantity")
+    aged = assign(star.with_any_keys().sales(*columns, dated=True), age_group=bands.age_group(age))
+    sales = stage(aged.drop("birthdate"))
+
+    buyers = sales.groupBy("customer_key").agg(*named(customer_segment=_SEGMENT))
+    goods = sales.groupBy("product_key").agg(
+        *named(product_segments=bands.product_segment("sum(sales_amount)"))
+    )
+    labelled = enrich(sales.dropna(subset=keys), ("product_key", goods), ("customer_key", buyers))
     mix = labelled.groupBy("customer_segment", "age_group", "product_segments")
     return mix.agg(*named(**SALES_MEASURES))
 
 
 def customer_revenue_concentration(star: Star) -> DataFrame:
-    """Customers with positive revenue, ranked, with the share that they and all above them bring."""
+    """Customers ranked by positive revenue, with the share that they and all above them bring."""
     sales = star.sales("customer_key", "sales_amount")
     revenue = sales.groupBy("customer_key").agg(*named(total_revenue="sum(sales_amount)"))
     ranked, total = rank_with_running_sum(
@@ -55,15 +65,16 @@ def customer_revenue_concentration(star: Star) -> DataFrame:
 
 def customer_cohorts(star: Star) -> DataFrame:
     """For each month of first orders, how many of those customers buy in each later month."""
-    sales = star.sales("customer_key", "order_date", "sales_amount", dated=True)
+    sales = star.with_any_keys().sales("customer_key", "order_date", "sales_amount", dated=True)
     active_months = (
         sales.where("customer_key IS NOT NULL")
         .groupBy("customer_key", *named(active_month=MONTH_START))
         .agg(*named(spent="sum(sales_amount)"))
     )
+    since = months_crossed("cohort_month", "active_month")
     cells = (
         assign(active_months, cohort_month="min(active_month) OVER (PARTITION BY customer_key)")
-        .groupBy("cohort_month", *named(months_since=months_crossed("cohort_month", "active_month")))
+        .groupBy("cohort_month", *named(months_since=since))
         .agg(*named(active_customers="count(*)", total_sales="sum(spent)"))
     )
     # Everyone in a cohort is active in its first month, so no later month is larger.

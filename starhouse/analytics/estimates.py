@@ -32,7 +32,7 @@ def monthly_activity(sales: DataFrame) -> DataFrame:
 
 
 def active_customers(activity: DataFrame) -> DataFrame:
-    """Estimated customers and orders per month, per year and overall, from monthly sketches alone."""
+    """Customers and orders per month, per year and overall, from the monthly sketches alone."""
     periods = activity.selectExpr(
         f"stack(3, 'month', month, 'year', {year_start('month')}, 'all', NULL)"
         " AS (grain, period_start)",

@@ -70,15 +70,14 @@ def sales_measures(star: Star) -> DataFrame:
 
 def entity_counts(star: Star) -> DataFrame:
     """How many products and customers there are, and how many customers have ordered."""
-    buyers = star.sales("customer_key").distinct()
-    keys = {
-        "total_products": star.products("product_number").selectExpr("0L"),
+    star = star.with_any_keys()
+    entities = {
+        "total_products": star.products("product_number"),
         "total_customers": star.customers("customer_key"),
-        "ordering_customers": buyers,
+        "ordering_customers": star.sales("customer_key").dropna().distinct(),
     }
-    members = labelled_union("entity", {name: rows.toDF("member") for name, rows in keys.items()})
-    counts = {name: f"count(member) FILTER (WHERE entity = '{name}')" for name in keys}
-    return members.agg(*named(**counts))
+    members = labelled_union("entity", {name: rows.select() for name, rows in entities.items()})
+    return members.agg(*named(**{name: f"count_if(entity = '{name}')" for name in entities}))
 
 
 def kpi_summary(star: Star) -> DataFrame:
@@ -111,15 +110,15 @@ def avg_cost_by_category(star: Star) -> DataFrame:
 
 def revenue_by(star: Star, attribute: str) -> DataFrame:
     """Revenue per value of any fact or dimension column, highest first."""
-    return _revenue_per(star, attribute).orderBy(F.desc("total_revenue"))
+    return _revenue_per(star, attribute).orderBy(F.desc("total_revenue"), attribute)
 
 
 def revenue_by_customer(star: Star) -> DataFrame:
     """Revenue per customer, highest first. Names are looked up after the sums are taken."""
     revenue = _revenue_per(star, "customer_key")
     names = star.customers("customer_key", "first_name", "last_name")
-    named_revenue = revenue.join(names, "customer_key", "left")
-    return named_revenue.select(*names.columns, "total_revenue").orderBy(F.desc("total_revenue"))
+    customers = revenue.join(names, "customer_key", "left").select(*names.columns, "total_revenue")
+    return customers.orderBy(F.desc("total_revenue"), "customer_key")
 
 
 def items_by(star: Star, attribute: str) -> DataFrame:

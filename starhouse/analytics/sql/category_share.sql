@@ -3,9 +3,8 @@
 SELECT
     *,
     concat(
-        rtrim(rtrim(
-            round((100 * total_sales::HUGEINT / nullif(overall_sales, 0))::DECIMAL(30, 12), 2)::TEXT,
-        '0'), '.'),
+        round((100 * total_sales::HUGEINT / nullif(overall_sales, 0))::DECIMAL(30, 12), 2)
+            .concat().rtrim('0').rtrim('.'),
         '%'
     ) AS percentage_of_total
 FROM (

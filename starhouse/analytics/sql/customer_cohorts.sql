@@ -6,7 +6,10 @@ WITH cells AS (
         date_diff('month', cohort_month, month_start)::INT AS months_since,
         count(DISTINCT customer_key) AS active_customers,
         sum(sales_amount)::BIGINT AS total_sales
-    FROM (SELECT *, min(month_start) OVER (PARTITION BY customer_key) AS cohort_month FROM dated_sales)
+    FROM (
+        SELECT *, min(month_start) OVER (PARTITION BY customer_key) AS cohort_month
+        FROM dated_sales
+    )
     WHERE customer_key IS NOT NULL
     GROUP BY ALL
 )

@@ -4,8 +4,10 @@ WITH contents AS (
     FROM (SELECT DISTINCT sls_ord_num AS basket, sls_prd_key AS product FROM crm_sales_details)
     WHERE basket IS NOT NULL AND product IS NOT NULL
 )
-SELECT *, pair_orders::DOUBLE * (SELECT count(DISTINCT basket) FROM contents) / (orders_a * orders_b)
-    AS lift
+SELECT
+    *,
+    pair_orders::DOUBLE * (SELECT count(DISTINCT basket) FROM contents) / (orders_a * orders_b)
+        AS lift
 FROM (
     SELECT a.product AS product_a, b.product AS product_b, count(*) AS pair_orders,
         a.orders AS orders_a, b.orders AS orders_b

@@ -32,8 +32,8 @@ def sales_by_day(star: Star) -> DataFrame:
 
 def sales_by_period(star: Star, **periods: str) -> DataFrame:
     """Sales, distinct customers and units per period, given as expressions of ``order_date``."""
-    sales = star.sales("order_date", "customer_key", "sales_amount", "quantity", dated=True)
-    return trend(sales, periods, **SALES_MEASURES)
+    columns = ("order_date", "customer_key", "sales_amount", "quantity")
+    return trend(star.with_any_keys().sales(*columns, dated=True), periods, **SALES_MEASURES)
 
 
 def sales_by_year_month(star: Star) -> DataFrame:
@@ -120,5 +120,5 @@ def _product_periods(star: Star, period: str, expression: str) -> DataFrame:
 
 def _period_over_period(star: Star, period: str, expression: str, tag: str) -> DataFrame:
     periods = _product_periods(star, period, expression)
-    compared = versus_previous(periods, "product_name", period, "current_sales", f"{tag}_sales", tag)
-    return compared.orderBy("product_name", period)
+    rows = versus_previous(periods, "product_name", period, "current_sales", f"{tag}_sales", tag)
+    return rows.orderBy("product_name", period)

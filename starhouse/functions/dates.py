@@ -5,6 +5,9 @@ from __future__ import annotations
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# The most days that each month can have, by month number.
+_LONGEST_MONTHS = "array(0, 31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)"
+
 
 def date_from_text(text: str) -> str:
     """The day that ``text`` names, if it is a real one written exactly as yyyy-MM-dd."""
@@ -20,17 +23,17 @@ def timestamp_from_text(text: str) -> str:
 def date_from_int(number: str) -> str:
     """The day that an eight-digit yyyymmdd integer names, if it is a real one.
 
-    This runs three times per order line, so it counts months and days instead of formatting and
-    parsing text. A day that the month lacks rolls over into the next one, which gives it away.
+    This runs three times per order line. Checking the digits by arithmetic is several times faster
+    than letting a parser try them, and throws no exception for the bad ones.
     """
-    month, day = f"({number} div 100 % 100)", f"({number} % 100)"
-    months = f"int(({number} div 10000 - 1970) * 12 + {month} - 1)"
-    counted = f"date_add(add_months(DATE '1970-01-01', {months}), int({day} - 1))"
-    return (
-        f"CASE WHEN {number} >= 10000000 AND {number} <= 99999999"
-        f" AND {month} >= 1 AND {month} <= 12 AND {day} >= 1"
-        f" AND ({day} <= 28 OR dayofmonth({counted}) = {day}) THEN {counted} END"
-    )
+    year, month, day = f"{number} div 10000", f"{number} div 100 % 100", f"{number} % 100"
+    eight_digits = f"{number} >= 10000000 AND {number} <= 99999999"
+    in_month = f"({number} - 1L) % 100 < get({_LONGEST_MONTHS}, {month})"
+    # 29 February needs a year divisible by 4, or by 400 if it ends a century.
+    leap_cycle = f"if({number} % 1000000 = 229, 4000000, 40000)"
+    in_year = f"({number} % 10000 != 229 OR {number} % {leap_cycle} = 229)"
+    real = f"{eight_digits} AND {in_month} AND {in_year}"
+    return f"if({real}, make_date({year}, {month}, {day}), NULL)"
 
 
 def month_start(day: str) -> str:

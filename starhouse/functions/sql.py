@@ -43,3 +43,13 @@ def named(**expressions: str) -> list[Column]:
 def assign(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns. All expressions see the values from before the call."""
     return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
+
+
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Like ``where``, for a condition on columns that are costly to compute.
+
+    Spark pushes a filter below the projection that feeds it, and so computes those columns twice.
+    That can also make the generated method too long for the JVM to compile. A generator that gives
+    one row or none filters just the same and stays where it is.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(0), NULL)) AS _kept").drop("_kept")

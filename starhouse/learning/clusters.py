@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -21,7 +20,11 @@ FEATURES = {
 }
 
 RESTARTS = 4
-POINTS_PER_PARTITION = 100_000
+FEWEST_PARTITIONS = 4
+CUSTOMERS_PER_PARTITION = 500_000
+
+# The default solver fails when there are fewer distinct points than clusters.
+_KMEANS_OPTIONS = {"weightCol": "weight", "maxIter": 100, "tol": 5e-3, "solver": "row"}
 
 
 def customer_clusters(report: DataFrame, k: int = 4) -> DataFrame:
@@ -63,14 +66,14 @@ def _learn_centres(customers: DataFrame, axes: Sequence[str], k: int) -> list[tu
     points = (
         customers.groupBy(*FEATURES)
         .agg(*named(weight="count(*)"))
-        .repartition(math.ceil(size / POINTS_PER_PARTITION), *FEATURES)
+        .repartition(max(FEWEST_PARTITIONS, size // CUSTOMERS_PER_PARTITION), *FEATURES)
         .sortWithinPartitions(*FEATURES)
         .selectExpr(f"array({', '.join(axes)}) AS point", "weight")
         .select(array_to_vector("point").alias("features"), "weight")
         .persist()
     )
     try:
-        runs = (KMeans(k=k, seed=n, weightCol="weight", maxIter=100, tol=5e-3) for n in range(RESTARTS))
+        runs = (KMeans(k=k, seed=seed, **_KMEANS_OPTIONS) for seed in range(RESTARTS))
         models = in_parallel(customers.sparkSession, [partial(run.fit, points) for run in runs])
     finally:
         points.unpersist()

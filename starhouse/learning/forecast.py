@@ -28,8 +28,8 @@ def category_sales_forecast(star: Star, horizon: int = 12) -> DataFrame:
     first, last = span["first"], span["last"]
     ahead = horizon if last - first + 1 >= SHORTEST_HISTORY else 0
 
-    calendar = sold.select("category").distinct()
-    zeros = calendar.selectExpr("category", f"explode(sequence({first}, {last + ahead})) AS t", "0L")
+    calendar = f"explode(sequence({first}, {last + ahead})) AS t"
+    zeros = sold.select("category").distinct().selectExpr("category", calendar, "0L AS sales")
     series = sold.union(zeros).groupBy("category", "t").agg(*named(sales="double(sum(sales))"))
 
     def past(value: str) -> str:

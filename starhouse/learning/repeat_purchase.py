@@ -45,7 +45,8 @@ def repeat_purchase_scores(sales: DataFrame, cutoff: date) -> DataFrame:
         intercept, *weights = _fit(customers, _features("earlier", year_before))
     else:
         intercept, weights = math.log((seen["returned"] + 1) / (seen["lapsed"] + 1)), []
-    terms = (f"{literal(weight)} * {value}" for weight, value in zip(weights, _features("current", now)))
+    features = _features("current", now)
+    terms = (f"{literal(weight)} * {value}" for weight, value in zip(weights, features))
     odds = " + ".join([literal(intercept), *terms])
     return customers.selectExpr(
         "customer_id",
@@ -93,4 +94,5 @@ def _fit(customers: DataFrame, features: list[str]) -> list[float]:
     )
     training = examples.select(array_to_vector("point").alias("features"), "label")
     model = LogisticRegression(regParam=REGULARISATION, tol=1e-5).fit(training)
-    return [round(float(value), WEIGHT_DECIMALS) for value in (model.intercept, *model.coefficients)]
+    fitted = (model.intercept, *model.coefficients)
+    return [round(float(value), WEIGHT_DECIMALS) for value in fitted]

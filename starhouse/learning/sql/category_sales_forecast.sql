@@ -23,5 +23,6 @@ SELECT category, ahead::DATE AS forecast_month,
     mean_y + slope * (date_diff('month', opens, ahead) - mean_t) AS forecast_sales
 FROM seasons,
     span,
-    generate_series(closes + INTERVAL 1 MONTH, closes + INTERVAL 1 YEAR, INTERVAL 1 MONTH) AS f (ahead)
+    generate_series(closes + INTERVAL 1 MONTH, closes + INTERVAL 1 YEAR, INTERVAL 1 MONTH)
+        AS f (ahead)
 WHERE month(ahead) = season AND date_diff('month', opens, closes) >= 23

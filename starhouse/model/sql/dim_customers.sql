@@ -1,7 +1,8 @@
 -- The customer dimension.
 -- uses: matched_customers
 SELECT
-    row_number() OVER (ORDER BY cst_id, cntry NULLS FIRST, new_gen, bdate NULLS FIRST) AS customer_key,
+    row_number() OVER (ORDER BY cst_id, cntry NULLS FIRST, new_gen, bdate NULLS FIRST)
+        AS customer_key,
     cst_id AS customer_id,
     cst_key AS customer_number,
     cst_firstname AS first_name,

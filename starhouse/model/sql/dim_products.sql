@@ -8,7 +8,8 @@ SELECT
     ) AS product_key,
     *
 FROM (
-    SELECT prd_id, prd_key, prd_nm, cat_id, cat, subcat, maintenance, prd_cost, prd_line, prd_start_dt
+    SELECT prd_id, prd_key, prd_nm, cat_id, cat, subcat, maintenance, prd_cost, prd_line,
+        prd_start_dt
     FROM current_versions
     LEFT JOIN erp_px_cat_g1v2 ON id = cat_id
 ) AS published (

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from starhouse.model import gold
 from starhouse.model.gold import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS
 from starhouse.operators.joins import enrich
-from starhouse.runtime import in_parallel, stage
+from starhouse.operators.ordering import unique_keys
+from starhouse.runtime import in_parallel
 from starhouse.sources.extracts import Tables
 from starhouse.sources.schemas import (
     CATEGORIES,
@@ -26,6 +27,12 @@ DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 FACT_SALES = "fact_sales"
 
+# How each dimension is built without and with its key, and from which silver tables.
+_DIMENSIONS = {
+    "customer_key": (gold.customer_rows, gold.dim_customers, (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)),
+    "product_key": (gold.product_rows, gold.dim_products, (PRODUCTS, CATEGORIES)),
+}
+
 
 class Star(ABC):
     """The fact and its dimensions. Callers name the columns they need, or none to get all."""
@@ -42,9 +49,9 @@ class Star(ABC):
     def sales(self, *columns: str, dated: bool = False) -> DataFrame:
         """The fact rows, or only the ``dated`` ones, with any columns of the three relations."""
 
-    @abstractmethod
-    def materialized(self) -> Star:
-        """The same star with a fact that is computed once, for work that reads it repeatedly."""
+    def with_any_keys(self) -> Star:
+        """The same star for work that counts or groups by surrogate keys but never shows them."""
+        return self
 
     def tables(self) -> Tables:
         """The three relations under their published names."""
@@ -80,53 +87,45 @@ class StoredStar(Star):
         fact = fact.selectExpr(*(name for name in FACT_COLUMNS if name in needed))
         return enrich(fact, *lookups).selectExpr(*columns)
 
-    def materialized(self) -> Star:
-        return self
-
 
 class DerivedStar(Star):
     """A star computed from silver tables.
 
-    Numbering a dimension takes a global sort, so it is done only once its surrogate key is asked
-    for. All other columns reach the order lines directly, by business key.
+    Columns reach the order lines directly, by business key. A dimension is given surrogate keys
+    only once they are asked for, and is sorted for them only if their values matter.
     """
 
-    def __init__(self, silver: Tables):
+    def __init__(self, silver: Tables, dense_keys: bool = True):
         self._silver = silver
-        self._numbered: dict[str, DataFrame] = {}
+        self._dense_keys = dense_keys
+        self._keyed: dict[str, DataFrame] = {}
 
     def customers(self, *columns: str) -> DataFrame:
         columns = columns or CUSTOMER_COLUMNS
-        return self._customers_for(columns).selectExpr(*columns)
+        return self._dimension("customer_key", columns).selectExpr(*columns)
 
     def products(self, *columns: str) -> DataFrame:
         columns = columns or PRODUCT_COLUMNS
-        return self._products_for(columns).selectExpr(*columns)
+        return self._dimension("product_key", columns).selectExpr(*columns)
 
     def sales(self, *columns: str, dated: bool = False) -> DataFrame:
         columns = columns or FACT_COLUMNS
         lines = self._silver[SALES]
         if dated:
             lines = lines.where("sls_order_dt IS NOT NULL")
-        builds = [partial(self._products_for, columns), partial(self._customers_for, columns)]
+        builds = [partial(self._dimension, key, columns) for key in ("product_key", "customer_key")]
         return gold.fact_sales(lines, *in_parallel(lines.sparkSession, builds), columns)
 
-    def materialized(self) -> Star:
-        tables = self.tables()
-        return StoredStar({**tables, FACT_SALES: stage(tables[FACT_SALES])})
-
-    def _customers_for(self, columns: Sequence[str]) -> DataFrame:
-        if DIM_CUSTOMERS not in self._numbered:
-            inputs = [self._silver[name] for name in (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)]
-            if "customer_key" not in columns:
-                return gold.customer_rows(*inputs)
-            self._numbered[DIM_CUSTOMERS] = gold.dim_customers(*inputs)
-        return self._numbered[DIM_CUSTOMERS]
-
-    def _products_for(self, columns: Sequence[str]) -> DataFrame:
-        if DIM_PRODUCTS not in self._numbered:
-            inputs = [self._silver[name] for name in (PRODUCTS, CATEGORIES)]
-            if "product_key" not in columns:
-                return gold.product_rows(*inputs)
-            self._numbered[DIM_PRODUCTS] = gold.dim_products(*inputs)
-        return self._numbered[DIM_PRODUCTS]
+    def with_any_keys(self) -> Star:
+        return DerivedStar(self._silver, dense_keys=False)
+
+    def _dimension(self, key: str, columns: Sequence[str]) -> DataFrame:
+        if key not in self._keyed:
+            unnumbered, numbered, sources = _DIMENSIONS[key]
+            inputs = [self._silver[name] for name in sources]
+            if key not in columns:
+                return unnumbered(*inputs)
+            self._keyed[key] = (
+                numbered(*inputs) if self._dense_keys else unique_keys(unnumbered(*inputs), key)
+            )
+        return self._keyed[key]

@@ -21,11 +21,14 @@ SAMPLE_FRACTION = 0.01
 HOT_SAMPLE_ROWS = 100
 MOST_HOT_KEYS = 1000
 
+# A hot key gets one salt per shuffle partition, but enough of them to even out hash collisions.
+FEWEST_SALTS = 64
+
 _Join = Callable[[DataFrame], DataFrame]
 
 
 def enrich(rows: DataFrame, *lookups: tuple[str, DataFrame]) -> DataFrame:
-    """Left-join each ``(key, table)`` to ``rows``, where ``key`` is a column of both.
+    """Left-join each ``(key, table)`` to ``rows``, where both have the text or integer ``key``.
 
     The result is that of plain left joins: null matches nothing, and a repeated key multiplies the
     row. A table is broadcast if its measured size allows, and is otherwise shuffled with the hot
@@ -68,13 +71,12 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     return [row[0] for row in hottest.limit(MOST_HOT_KEYS).collect()]
 
 
-def salt(rows: DataFrame, *columns: str) -> str:
-    """An expression that spreads rows over the shuffle partitions, the same way on a retry.
+def salt(columns: Sequence[str], count: int) -> str:
+    """An expression that deals rows into ``count`` parts, the same way on a retry.
 
     The input partition takes part, so that identical rows are spread as well.
     """
-    parts = ", ".join(["spark_partition_id()", *map(quoted, columns)])
-    return f"pmod(hash({parts}), {_salt_count(rows.sparkSession)})"
+    return f"pmod(hash(spark_partition_id(), {', '.join(map(quoted, columns))}), {count})"
 
 
 def salted_left_join(
@@ -96,7 +98,7 @@ def salted_left_join(
 
 
 def _choose_join(rows: DataFrame, table: DataFrame, key: str) -> _Join:
-    if _is_small(rows) or _is_small(table):
+    if _is_small(table):
         return lambda left: left.join(table, key, "left")
     matchable = table.where(f"{quoted(key)} IS NOT NULL")
     staged, measured = stage_measured(matchable, size=_total_bytes(table))
@@ -107,10 +109,10 @@ def _choose_join(rows: DataFrame, table: DataFrame, key: str) -> _Join:
 
 
 def _salts(side: DataFrame, key: str, spread: Sequence[Any], copy: Sequence[Any]) -> Column:
-    every_salt = f"sequence(0, {_salt_count(side.sparkSession) - 1})"
+    count = max(FEWEST_SALTS, int(side.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return F.expr(
-        f"explode(CASE WHEN {_is_among(key, spread)} THEN array({salt(side, *side.columns)})"
-        f" WHEN {_is_among(key, copy)} THEN {every_salt} ELSE array(0) END)"
+        f"explode(CASE WHEN {_is_among(key, spread)} THEN array({salt(side.columns, count)})"
+        f" WHEN {_is_among(key, copy)} THEN sequence(0, {count - 1}) ELSE array(0) END)"
     )
 
 
@@ -120,19 +122,16 @@ def _is_among(key: str, values: Sequence[Any]) -> str:
     return f"if({quoted(key)} IS NULL, {None in values}, {known})"
 
 
-def _salt_count(spark: SparkSession) -> int:
-    return max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _total_bytes(table: DataFrame) -> str:
-    """The uncompressed size of a flat table: a word per row and field, plus its text."""
-    text = [
-        f"coalesce(octet_length({quoted(name)}), 0)"
-        for name, kind in table.dtypes
-        if kind in ("string", "binary")
-    ]
-    words = f"{8 * (len(table.columns) + 1)}L"
-    return f"coalesce(sum({' + '.join([words, *text])}), 0)"
+    """A table's uncompressed size: a word per row and field, plus its text and nested values."""
+    sizes = [f"{8 * (len(table.columns) + 1)}L"]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif kind.startswith(("array", "map", "struct")):
+            # Written out, an element takes at least three characters; stored, at least a word.
+            sizes.append(f"3L * coalesce(octet_length(string({quoted(name)})), 0)")
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
 def _auto_broadcast_threshold(spark: SparkSession) -> int:

@@ -25,10 +25,18 @@ def surrogate_keys(rows: DataFrame, order: Order, name: str, first: int = 1) ->
     return staged.selectExpr(f"{number} AS {quoted(name)}", *map(quoted, rows.columns))
 
 
+def unique_keys(rows: DataFrame, name: str) -> DataFrame:
+    """Put a column ``name`` in front that tells the rows apart, in no order and without a sort.
+
+    The rows are staged, so that a retried task cannot hand out other keys than its first attempt.
+    """
+    return stage(rows.selectExpr(f"monotonically_increasing_id() AS {quoted(name)}", "*"))
+
+
 def rank_with_running_sum(
     rows: DataFrame, order: Order, amount: str, rank: str, running: str
 ) -> tuple[DataFrame, int]:
-    """Add each row's ``rank`` and the ``running`` sum of a whole ``amount``; also give the total."""
+    """Add the ``rank`` and the ``running`` sum of a whole ``amount``; also give its total."""
     staged, ranges = _sort_into_ranges(rows, order, amount=f"coalesce(sum({quoted(amount)}), 0)")
     *before, total = accumulate((part.amount for part in ranges), initial=0)
     within = f"sum({quoted(amount)}) OVER (PARTITION BY _range ORDER BY _position)"

@@ -29,7 +29,7 @@ def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 
 def magnitude(rows: DataFrame, by: str, **measures: str) -> DataFrame:
     """Aggregate per group, null included, with the largest first measure on top."""
-    return rows.groupBy(by).agg(*named(**measures)).orderBy(F.desc(next(iter(measures))))
+    return rows.groupBy(by).agg(*named(**measures)).orderBy(F.desc(next(iter(measures))), by)
 
 
 def trend(rows: DataFrame, periods: Mapping[str, str], **measures: str) -> DataFrame:

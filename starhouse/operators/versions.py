@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from starhouse.functions.sql import assign, named, quoted
 from starhouse.operators.joins import salt
 
+# The parts into which one key's versions of one day are dealt.
+DAY_SLICES = 256
+
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row that is greatest by ``order`` for each key, and drop rows with a null key.
@@ -39,7 +42,7 @@ def close_versions(
     """
     key = ", ".join(map(quoted, keys))
     order = ", ".join(map(quoted, [start, *ties]))
-    sliced = assign(rows, _day=f"date({quoted(start)})", _slice=salt(rows, start, *ties))
+    sliced = assign(rows, _day=f"date({quoted(start)})", _slice=salt([start, *ties], DAY_SLICES))
     within_slice = f"OVER (PARTITION BY {key}, _day, _slice ORDER BY {order})"
     marked = assign(sliced, _followed=f"lead(true, 1, false) {within_slice}")
     aside = "if(_followed, _day, NULL), if(_followed, _slice, NULL)"

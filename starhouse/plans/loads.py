@@ -7,7 +7,7 @@ what is still missing; a new id, or none, loads everything.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -22,13 +22,14 @@ from starhouse.model.silver import cleanse
 from starhouse.model.star import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, DerivedStar, StoredStar
 from starhouse.plans.audit import audited_batch, new_run_id, utc_now
 from starhouse.quality.suites import run_gold_suite, run_silver_suite
-from starhouse.runtime import in_parallel
+from starhouse.runtime import in_parallel, scratch_scope
 from starhouse.sources import feeds
-from starhouse.sources.extracts import Tables
-from starhouse.sources.schemas import BRONZE, LOAD_TIME, SALES, SILVER
-from starhouse.sources.warehouse import Snapshot, Warehouse
+from starhouse.sources.extracts import Tables, read_extracts
+from starhouse.sources.schemas import BRONZE, LOAD_TIME, SALES, STORED_SILVER, Schema, conform
+from starhouse.sources.warehouse import Layer, Snapshot, Warehouse
 
 REJECTED_LINES = "rejected_lines"
+ORDER_MONTH = "dwh_order_month"
 
 
 @dataclass(frozen=True)
@@ -45,12 +46,16 @@ def refresh_warehouse(
     source_dir: str,
     warehouse_dir: str,
     as_of: date,
+    *,
     reset: bool = False,
     run_id: str | None = None,
+    typed: bool = False,
+    sales_by_month: bool = False,
 ) -> Refresh:
     """Take six text feeds through bronze, silver and gold to both reports, and check the result.
 
-    Existing objects are dropped first only if ``reset`` is set.
+    Existing objects are dropped first only if ``reset`` is set. With ``typed``, the source folder
+    holds Parquet extracts instead of text feeds. For ``sales_by_month``, see ``load_silver``.
     """
     if reset and run_id:
         raise ValueError("A reset starts over, so it cannot continue a run.")
@@ -58,8 +63,11 @@ def refresh_warehouse(
     warehouse = Warehouse(spark, warehouse_dir)
     if reset:
         warehouse.reset()
-    load_bronze(warehouse, source_dir, run_id)
-    load_silver(warehouse, as_of, run_id=run_id)
+    if typed:
+        load_bronze_extracts(warehouse, read_extracts(spark, source_dir), run_id)
+    else:
+        load_bronze(warehouse, source_dir, run_id)
+    load_silver(warehouse, as_of, run_id=run_id, sales_by_month=sales_by_month)
     load_gold(warehouse, as_of, run_id)
     layers = Layers.stored_in(warehouse)
     suites = [
@@ -69,11 +77,9 @@ def refresh_warehouse(
     return Refresh(run_id, *in_parallel(spark, suites))
 
 
-def define_tables(warehouse: Warehouse) -> None:
-    """Create the bronze and silver tables empty, for whoever needs them before the first load."""
-    for name in BRONZE:
-        warehouse.bronze.define(name, BRONZE[name])
-        warehouse.silver.define(name, {**SILVER[name], LOAD_TIME: "timestamp_ntz"})
+def define_tables(layer: Layer, schemas: Mapping[str, Schema]) -> None:
+    """Create the typed tables that a layer lacks, so that they can be read whatever a load does."""
+    in_parallel(layer.spark, [partial(layer.define, *table) for table in schemas.items()])
 
 
 def stamp_load(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
@@ -81,6 +87,12 @@ def stamp_load(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
     return assign(rows, **{LOAD_TIME: literal(load_time or utc_now())})
 
 
+def with_order_month(lines: DataFrame) -> DataFrame:
+    """End each cleansed order line with its partition: the month as yyyymm, or 0 if undated."""
+    month = "coalesce(year(sls_order_dt) * 100 + month(sls_order_dt), 0)"
+    return assign(lines, **{ORDER_MONTH: month})
+
+
 def load_bronze(warehouse: Warehouse, source_dir: str, run_id: str | None = None) -> dict[str, int]:
     """Replace the raw tables by the files in ``source_dir/<table>``; return the rows per table.
 
@@ -97,6 +109,7 @@ def load_bronze(warehouse: Warehouse, source_dir: str, run_id: str | None = None
         return accepted.rows_written
 
     with audited_batch(warehouse, "bronze", run_id) as batch:
+        define_tables(warehouse.bronze, BRONZE)
         batch.resume()
         batch.load({name: partial(load, name) for name in BRONZE})
         rejects = (
@@ -111,23 +124,40 @@ def load_bronze_extracts(
     warehouse: Warehouse, extracts: Tables, run_id: str | None = None
 ) -> dict[str, int]:
     """Replace the raw tables by extracts that are typed already; return the rows per table."""
+
+    def load(name: str) -> int:
+        return warehouse.bronze.replace(name, conform(extracts[name], BRONZE[name]))
+
     with audited_batch(warehouse, "bronze", run_id) as batch:
+        define_tables(warehouse.bronze, BRONZE)
         batch.resume()
-        batch.load({name: partial(warehouse.bronze.replace, name, extracts[name]) for name in BRONZE})
+        batch.load({name: partial(load, name) for name in BRONZE})
     return batch.row_counts
 
 
 def load_silver(
-    warehouse: Warehouse, as_of: date, raw: Tables | None = None, run_id: str | None = None
+    warehouse: Warehouse,
+    as_of: date,
+    raw: Tables | None = None,
+    run_id: str | None = None,
+    sales_by_month: bool = False,
 ) -> dict[str, int]:
-    """Replace the cleansed tables, from ``raw`` or else the bronze layer; return the rows of each."""
+    """Replace the cleansed tables, from ``raw`` or else from bronze; return the rows per table.
+
+    ``sales_by_month`` stores the order lines in monthly partitions, so that a later merge rewrites
+    only the months that it touches.
+    """
     cleansed = cleanse(warehouse.bronze if raw is None else raw, as_of)
     load_time = utc_now()
 
     def load(name: str) -> int:
-        return warehouse.silver.replace(name, stamp_load(cleansed[name], load_time))
+        rows = conform(stamp_load(cleansed[name], load_time), STORED_SILVER[name])
+        if name == SALES and sales_by_month:
+            return warehouse.silver.replace(name, with_order_month(rows), ORDER_MONTH)
+        return warehouse.silver.replace(name, rows)
 
     with audited_batch(warehouse, "silver", run_id) as batch:
+        define_tables(warehouse.silver, STORED_SILVER)
         batch.resume()
         batch.load({name: partial(load, name) for name in cleansed})
     return batch.row_counts
@@ -157,7 +187,7 @@ def load_gold(
     steps = [{DIM_CUSTOMERS: source.customers, DIM_PRODUCTS: source.products}, {FACT_SALES: fact}]
     if as_of:
         steps.append({name: partial(build, star, as_of) for name, build in reports.REPORTS.items()})
-    with audited_batch(warehouse, "gold", run_id) as batch:
+    with audited_batch(warehouse, "gold", run_id) as batch, scratch_scope(warehouse.spark):
         for step in steps:
             batch.load({name: partial(write, name, build) for name, build in step.items()})
         for name, snapshot in snapshots.items():

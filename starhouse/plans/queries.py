@@ -1,6 +1,6 @@
 """The batch jobs, run from a folder of extracts. Each returns what it left in the warehouse.
 
-A job works in the ``warehouse`` it is given, or else in a new scratch one, which makes it a dry run.
+A job works in the ``warehouse`` it is given, or else as a dry run in a new scratch one.
 """
 
 from __future__ import annotations
@@ -66,10 +66,9 @@ def load_bronze(spark: SparkSession, folder: str, warehouse: Warehouse | None =
         rows = warehouse.bronze[name]
         counts[name] = rows.agg(*named(loaded_rows="count(*)", nulls=profiles.null_values(rows)))
     rejects = warehouse.control[loads.REJECTED_LINES].groupBy(*named(table_name="feed")).count()
-    return (
-        labelled_union("table_name", counts)
-        .join(rejects, "table_name", "left")
-        .select("table_name", "loaded_rows", *named(rejected_rows="nvl(count, 0)", null_values="nulls"))
+    both = labelled_union("table_name", counts).join(rejects, "table_name", "left")
+    return both.selectExpr(
+        "table_name", "loaded_rows", "nvl(count, 0) AS rejected_rows", "nulls AS null_values"
     )
 
 
@@ -193,7 +192,8 @@ def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     for name in (CUSTOMERS, CUSTOMER_DELIVERY):
         merges.upsert_customers(warehouse, read_extract(spark, folder, name))
-    return warehouse.silver[merges.KEYED_CUSTOMERS]
+    shown = {merges.STABLE_KEY: "customer_key", merges.OUTCOME: "outcome"}
+    return business_columns(warehouse.silver[CUSTOMERS].withColumnsRenamed(shown))
 
 
 def merge_product_versions(spark: SparkSession, folder: str) -> DataFrame:

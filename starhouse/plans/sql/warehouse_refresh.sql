@@ -4,14 +4,17 @@ WITH accepted AS MATERIALIZED (FROM judged_lines WHERE reason IS NULL),
 crm_cust_info (
     cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date
 ) AS MATERIALIZED (
-    SELECT f[1]::BIGINT, f[2], f[3], f[4], f[5], f[6], f[7] FROM accepted WHERE feed = 'crm_cust_info'
+    SELECT f[1]::BIGINT, f[2], f[3], f[4], f[5], f[6], f[7]
+    FROM accepted
+    WHERE feed = 'crm_cust_info'
 ),
 crm_prd_info AS MATERIALIZED (FROM read_feed),
 crm_sales_details (
     sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales,
     sls_quantity, sls_price
 ) AS MATERIALIZED (
-    SELECT f[1], f[2], f[3]::BIGINT, f[4]::INT, f[5]::INT, f[6]::INT, f[7]::INT, f[8]::INT, f[9]::INT
+    SELECT f[1], f[2], f[3]::BIGINT, f[4]::INT, f[5]::INT, f[6]::INT,
+        f[7]::INT, f[8]::INT, f[9]::INT
     FROM accepted
     WHERE feed = 'crm_sales_details'
 ),

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from starhouse.functions.sql import literal, named, quoted
+from starhouse.functions.sql import literal, named, quoted, where_computed
 from starhouse.functions.text import NOT_AVAILABLE, ascii_upper, is_padded
 from starhouse.operators.joins import flag_matches
 
@@ -28,7 +28,7 @@ AMOUNTS_DISAGREE = (
 
 def out_of_order(first: str, later: Sequence[str]) -> str:
     """The condition that ``first`` lies strictly after any of the ``later`` columns."""
-    return " OR ".join(f"{quoted(first)} > {quoted(name)}" for name in later)
+    return f"{quoted(first)} > least({', '.join(map(quoted, later))}, NULL)"
 
 
 def check_primary_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,7 +65,7 @@ def check_non_negative(rows: DataFrame, column: str) -> DataFrame:
 
 def check_date_order(rows: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
     """The rows in which ``first`` lies after one of the dates that should follow it."""
-    return rows.where(out_of_order(first, later))
+    return where_computed(rows, out_of_order(first, later))
 
 
 def check_validity_range(rows: DataFrame, start: str, end: str) -> DataFrame:
@@ -126,7 +126,10 @@ def check_references(
 
 def check_orphan_facts(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The fact rows that miss a dimension, with ``missing_customer`` and ``missing_product``."""
-    keys = {"_product": products.select("product_key"), "_customer": customers.select("customer_key")}
+    keys = {
+        "_product": products.select("product_key"),
+        "_customer": customers.select("customer_key"),
+    }
     orphans = flag_matches(fact, keys).where("NOT (_customer AND _product)")
     return orphans.selectExpr(
         *fact.columns, "NOT _customer AS missing_customer", "NOT _product AS missing_product"

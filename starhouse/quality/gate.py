@@ -24,7 +24,7 @@ RULES = {
 
 
 def judge_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``reasons``: the rules that a line breaks, joined by commas, and empty if there is none."""
+    """Add ``reasons``: the rules that a line breaks, joined by commas; empty if it passes."""
     known = {
         "_known_product": products.selectExpr("prd_key AS sls_prd_key"),
         "_known_customer": customers.selectExpr("cst_id AS sls_cust_id"),
@@ -37,6 +37,6 @@ def judge_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) ->
 def gate_sales(silver: Tables, warehouse: Warehouse) -> None:
     """Replace the trusted table and the quarantine, from a single pass over the lines."""
     judged = judge_sales(silver[SALES], silver[PRODUCTS], silver[CUSTOMERS])
-    trusted, quarantined = warehouse.silver.write_split(TRUSTED_SALES, judged, aside="reasons != ''")
-    warehouse.control.publish(QUARANTINED_SALES, quarantined)
+    trusted, failed = warehouse.silver.write_split(TRUSTED_SALES, judged, aside="reasons != ''")
+    warehouse.control.publish(QUARANTINED_SALES, failed)
     warehouse.silver.publish(TRUSTED_SALES, trusted.only(silver[SALES].columns))

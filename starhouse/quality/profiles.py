@@ -69,9 +69,9 @@ def profile_codes(bronze: Tables) -> DataFrame:
     """Every raw spelling of the coded columns beside the value that cleansing gives it."""
     profiles = {}
     for table, rules in CODED_COLUMNS.items():
-        branches = " ".join(f"WHEN '{name}' THEN {rule('raw_value')}" for name, rule in rules.items())
+        cases = [f"WHEN '{name}' THEN {rule('raw_value')}" for name, rule in rules.items()]
         spellings = profile_domain(bronze[table], list(rules))
-        profiles[table] = assign(spellings, clean_value=f"CASE column_name {branches} END")
+        profiles[table] = assign(spellings, clean_value=f"CASE column_name {' '.join(cases)} END")
     return labelled_union("table_name", profiles).select(
         "table_name", "column_name", "raw_value", "clean_value", "row_count"
     )
@@ -85,8 +85,8 @@ def profile_source_conflicts(cleansed: Tables) -> DataFrame:
 
 def table_inventory(warehouse: Warehouse) -> DataFrame:
     """Every table and view that the catalog lists in the three data layers, with its size."""
-    schema = "layer string, object_name string, object_type string, column_count int, row_count long"
-    inventory = literal_rows(warehouse.spark, [], schema)
+    labels = "layer string, object_name string, object_type string"
+    inventory = literal_rows(warehouse.spark, [], f"{labels}, column_count int, row_count bigint")
     for layer_name in DATA_LAYERS:
         layer = warehouse.layers[layer_name]
         views = layer.views()

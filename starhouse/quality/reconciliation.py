@@ -31,7 +31,8 @@ def reconcile_sales(layers: Layers) -> DataFrame:
     )
     clean_days = layers.silver[SALES].groupBy(*named(order_date="sls_order_dt"))
     silver = clean_days.agg(*named(silver_sales="sum(sls_sales)"))
-    fact = layers.star.sales("order_date", "sales_amount", "customer_key", "product_key")
+    star = layers.star.with_any_keys()
+    fact = star.sales("order_date", "sales_amount", "customer_key", "product_key")
     gold = fact.groupBy("order_date").agg(
         *named(
             fact_lines="count(*)",

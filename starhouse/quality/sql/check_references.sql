@@ -14,7 +14,8 @@ FROM (
     SELECT 'demographics_customer', cid
     FROM silver_demographics ANTI JOIN silver_customers ON cst_key = cid
     UNION ALL
-    SELECT 'location_customer', cid FROM silver_locations ANTI JOIN silver_customers ON cst_key = cid
+    SELECT 'location_customer', cid
+    FROM silver_locations ANTI JOIN silver_customers ON cst_key = cid
 )
 WHERE missing_key IS NOT NULL
 GROUP BY ALL

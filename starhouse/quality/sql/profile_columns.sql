@@ -1,29 +1,8 @@
 -- Position, type and nulls of every column of the star schema.
 -- uses: fact_sales
-SELECT
-    object_name,
-    unnest(columns).name AS column_name,
-    generate_subscripts(columns, 1)::INT AS ordinal_position,
-    MAP {'BIGINT': 'bigint', 'INTEGER': 'int', 'VARCHAR': 'string', 'DATE': 'date'}
-        [unnest(columns).kind] AS data_type,
-    unnest(columns).total AS row_count,
-    unnest(columns).total - unnest(columns).filled AS null_count
-FROM (
-    SELECT 'dim_customers' AS object_name, [*COLUMNS(*)] AS columns
-    FROM (SELECT {
-        'name': min(alias(COLUMNS(*))), 'kind': typeof(min(COLUMNS(*))),
-        'total': count(*), 'filled': count(COLUMNS(*))
-    } FROM dim_customers)
-    UNION ALL
-    SELECT 'dim_products', [*COLUMNS(*)]
-    FROM (SELECT {
-        'name': min(alias(COLUMNS(*))), 'kind': typeof(min(COLUMNS(*))),
-        'total': count(*), 'filled': count(COLUMNS(*))
-    } FROM dim_products)
-    UNION ALL
-    SELECT 'fact_sales', [*COLUMNS(*)]
-    FROM (SELECT {
-        'name': min(alias(COLUMNS(*))), 'kind': typeof(min(COLUMNS(*))),
-        'total': count(*), 'filled': count(COLUMNS(*))
-    } FROM fact_sales)
-)
+SELECT 'dim_customers' AS object_name, *
+FROM (WITH subject AS (FROM dim_customers) FROM (${described_columns}))
+UNION ALL
+SELECT 'dim_products', * FROM (WITH subject AS (FROM dim_products) FROM (${described_columns}))
+UNION ALL
+SELECT 'fact_sales', * FROM (WITH subject AS (FROM fact_sales) FROM (${described_columns}))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from starhouse.functions.sql import named
 from starhouse.model.layers import Layers
+from starhouse.model.silver import SALES_DATES
 from starhouse.model.star import Star
 from starhouse.operators.summaries import labelled_union
 from starhouse.quality import checks
@@ -43,6 +44,7 @@ def silver_checks(layers: Layers, as_of: date) -> dict[str, DataFrame]:
     """The offending rows of each check on the cleansed tables."""
     silver = layers.silver
     customers, products, sales = silver[CUSTOMERS], silver[PRODUCTS], silver[SALES]
+    ordered, *later = SALES_DATES
     leading_spaces = partial(checks.check_whitespace, trailing=False)
     return {
         "customer_id": checks.check_primary_key(customers, ["cst_id"]),
@@ -54,7 +56,7 @@ def silver_checks(layers: Layers, as_of: date) -> dict[str, DataFrame]:
         "due_dates": checks.check_int_dates(
             layers.bronze[SALES], ["sls_due_dt"], keep=["sls_ord_num", "sls_prd_key"]
         ),
-        "sales_dates": checks.check_date_order(sales, "sls_order_dt", ["sls_ship_dt", "sls_due_dt"]),
+        "sales_dates": checks.check_date_order(sales, ordered, later),
         "sales_amounts": checks.check_sales_consistency(sales),
         "birthdates": checks.check_date_range(
             silver[DEMOGRAPHICS], "bdate", checks.EARLIEST_BIRTHDATE, as_of
@@ -87,16 +89,17 @@ def run_suite(layer: Layer, table: str, offenders: Mapping[str, DataFrame]) -> D
 
 def run_silver_suite(layers: Layers, warehouse: Warehouse, as_of: date) -> DataFrame:
     """Check the cleansed tables, and keep the findings and value lists in the control layer."""
-    domains = {
-        table: profile_domain(layers.silver[table], [column]).withColumnRenamed("raw_value", "value")
+    values = {
+        table: profile_domain(layers.silver[table], [column])
         for table, column in STANDARDISED.items()
     }
+    domains = labelled_union("table_name", values).withColumnRenamed("raw_value", "value")
     control = warehouse.control
     verdicts, _ = in_parallel(
         warehouse.spark,
         [
             partial(run_suite, control, SILVER_FINDINGS, silver_checks(layers, as_of)),
-            partial(control.replace, SILVER_DOMAINS, labelled_union("table_name", domains)),
+            partial(control.replace, SILVER_DOMAINS, domains),
         ],
     )
     return verdicts

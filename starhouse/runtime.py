@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -19,13 +21,31 @@ from starhouse.sources import files
 
 T = TypeVar("T")
 
-_own_scratch_folders: list[str] = []
+# Nothing depends on these settings; they only make the jobs faster.
+RECOMMENDED_SETTINGS = {
+    # A task writes a few partitions at once instead of sorting its rows by partition first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A skewed join partition is split even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs and micro-batches repeat the same stages, so their compiled code is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with the recommended settings. The cluster supplies master and sizing."""
+    return SparkSession.builder.appName("starhouse").config(map=RECOMMENDED_SETTINGS)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder below the shared location that ``spark.checkpoint.dir`` points to."""
     folder = f"{_scratch_root(spark).rstrip('/')}/{label}_{uuid.uuid4().hex}"
-    _own_scratch_folders.append(folder)
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
@@ -40,10 +60,20 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders this process made. DataFrames that read them stop working."""
-    while _own_scratch_folders:
-        files.remove(spark, _own_scratch_folders.pop())
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block has made, when it ends.
+
+    Finish reading the block's DataFrames inside it. Folders made outside any scope stay.
+    """
+    made: list[str] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            files.remove(spark, folder)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -74,7 +104,10 @@ def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T
     if len(tasks) < 2:
         return [task() for task in tasks]
     with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
     return [future.result() for future in futures]
 
 

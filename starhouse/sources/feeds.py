@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.functions.dates import date_from_text, timestamp_from_text
-from starhouse.functions.sql import assign, first_match, literal, quoted
+from starhouse.functions.sql import assign, first_match, literal, quoted, where_computed
 from starhouse.runtime import in_parallel
 from starhouse.sources.schemas import BRONZE, Schema
 
@@ -77,7 +77,8 @@ def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     typed = assign(split, **{name: _parse(fields[name], kind) for name, kind in schema.items()})
 
     texts = [name for name, kind in schema.items() if kind == "string"]
-    unfit = [f"{fields[name]} != '' AND {quoted(name)} IS NULL" for name in schema if name not in texts]
+    others = [name for name in schema if name not in texts]
+    unfit = [f"{fields[name]} != '' AND {quoted(name)} IS NULL" for name in others]
     overlong = [f"length({quoted(name)}) > {MAX_TEXT_LENGTH}" for name in texts]
     reason = first_match(
         {
@@ -106,11 +107,11 @@ def _parse(field: str, kind: str) -> str:
 
 
 def read_feed(spark: SparkSession, path: str, schema: Schema, strict: bool = False) -> DataFrame:
-    """The typed rows of a feed, as received. A malformed line is skipped, or fatal if ``strict``."""
+    """A feed's typed rows, as received. A malformed line is skipped, or fatal if ``strict``."""
     parsed = parse_lines(read_lines(spark, path), schema)
     complaint = "concat('Malformed line (', reason, ') in ', file_path, ': ', line_text)"
     malformed = f"raise_error({complaint})" if strict else "false"
-    return parsed.where(f"if({IS_REJECTED}, {malformed}, true)").drop(*REJECT_COLUMNS)
+    return where_computed(parsed, f"if({IS_REJECTED}, {malformed}, true)").drop(*REJECT_COLUMNS)
 
 
 def archived_lines(archive: DataFrame, feed: str) -> DataFrame:
@@ -121,12 +122,10 @@ def archived_lines(archive: DataFrame, feed: str) -> DataFrame:
 
 def find_rejects(archive: DataFrame) -> DataFrame:
     """The malformed lines of all six archived feeds, with their feed, file and reason."""
-    rejects = (
-        parse_lines(archived_lines(archive, feed), schema)
-        .where(IS_REJECTED)
-        .selectExpr(f"{literal(feed)} AS feed", *REJECT_COLUMNS)
-        for feed, schema in BRONZE.items()
-    )
+    rejects = []
+    for feed, schema in BRONZE.items():
+        malformed = where_computed(parse_lines(archived_lines(archive, feed), schema), IS_REJECTED)
+        rejects.append(malformed.selectExpr(f"{literal(feed)} AS feed", *REJECT_COLUMNS))
     return reduce(DataFrame.union, rejects)
 
 

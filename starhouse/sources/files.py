@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -60,6 +60,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder and its contents. Meant for scratch folders that this process made."""
+    """Delete a folder and its contents. Meant for scratch folders that this run made."""
     store, located = _locate(spark, path)
     store.delete(located, True)

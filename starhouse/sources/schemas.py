@@ -82,6 +82,10 @@ SILVER: Mapping[str, Schema] = {
     },
 }
 
+STORED_SILVER: Mapping[str, Schema] = {
+    name: {**schema, LOAD_TIME: "timestamp_ntz"} for name, schema in SILVER.items()
+}
+
 # Everything a folder of extracts may hold: the feeds, their next delivery and archived feed files.
 EXTRACTS: Mapping[str, Schema] = {
     **BRONZE,

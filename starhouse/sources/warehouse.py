@@ -31,7 +31,7 @@ _SIDE = "dwh_side"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The files of one state of a table. Partition values are whole numbers."""
+    """The files of one state of a table. A partition column is the last, and an integer."""
 
     columns: Schema
     location: str
@@ -48,6 +48,11 @@ class Snapshot:
         return spark.read.schema(ddl(self.columns)).parquet(self.location)
 
 
+def partition_values(rows: DataFrame, column: str) -> list[int]:
+    """The partitions that the rows belong to."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
+
+
 class Layer(Mapping[str, DataFrame]):
     """One schema of the warehouse, as a mapping from its objects' names to their rows."""
 
@@ -152,14 +157,19 @@ class Layer(Mapping[str, DataFrame]):
         self.publish(name, replace(written, location=current.location, partitions=partitions))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table, binding columns by name; create it if need be."""
+        """Add rows beside a table's files, binding columns by name; create it if need be."""
         current = self.snapshot(name)
         if current is None:
             self.replace(name, rows)
-        elif current.partition_by:
-            raise ValueError(f"{name} is partitioned by {current.partition_by}; merge into it")
-        else:
-            conform(rows, current.columns).write.insertInto(self.full_name(name))
+            return
+        if column := current.partition_by:
+            location = self._new_location(name)
+            partitions = dict(current.partitions)
+            for value in set(partition_values(rows, column)) - partitions.keys():
+                partitions[value] = f"{location}/{column}={value}"
+                files.make_folder(self.spark, partitions[value])
+            self.publish(name, replace(current, partitions=partitions))
+        conform(rows, current.columns).write.insertInto(self.full_name(name))
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view."""
@@ -214,9 +224,9 @@ class Layer(Mapping[str, DataFrame]):
         files.write_text(self.spark, path, json.dumps(snapshot and asdict(snapshot)))
 
     def _point(self, name: str, new: Snapshot, old: Snapshot | None) -> None:
-        """Bring the catalog entry from ``old`` to ``new``, recreating it only if its shape changes."""
+        """Bring the catalog entry from ``old`` to ``new``. Only a new shape recreates it."""
         table, sql = self.full_name(name), self.spark.sql
-        if old is None or (ddl(old.columns), old.partition_by) != (ddl(new.columns), new.partition_by):
+        if not old or ddl(old.columns) != ddl(new.columns) or old.partition_by != new.partition_by:
             layout = f"PARTITIONED BY ({quoted(new.partition_by)})" if new.partition_by else ""
             sql(f"DROP TABLE IF EXISTS {table}")
             sql(

@@ -22,8 +22,9 @@ from starhouse.model.gold import fact_sales
 from starhouse.model.silver import silver_customers, silver_sales
 from starhouse.model.star import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from starhouse.plans.loads import stamp_load
+from starhouse.runtime import scratch_scope
 from starhouse.sources import feeds
-from starhouse.sources.schemas import BRONZE, LOAD_TIME, SALES, SILVER, ddl
+from starhouse.sources.schemas import BRONZE, SALES, STORED_SILVER, ddl
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming import sinks
 
@@ -49,13 +50,14 @@ def ingest_sales(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     parsed = feeds.parse_lines(lines, BRONZE[SALES])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = warehouse.silver.write_split(SALES, stamp_load(batch), feeds.IS_REJECTED)
-        accepted = accepted.only([*SILVER[SALES], LOAD_TIME])
+        cleansed = stamp_load(silver_sales(batch))
+        accepted, rejected = warehouse.silver.write_split(SALES, cleansed, feeds.IS_REJECTED)
+        accepted = accepted.only(STORED_SILVER[SALES])
         rejected = rejected.only(feeds.REJECT_COLUMNS)
         sinks.publish_batch(warehouse.control, STREAM_REJECTS, rejected, batch_id)
         sinks.publish_batch(warehouse.silver, SALES, accepted, batch_id)
 
-    return _writer(warehouse, SALES, silver_sales(parsed), "append", store)
+    return _writer(warehouse, SALES, parsed, "append", store)
 
 
 def extend_fact(warehouse: Warehouse, raw_sales: DataFrame) -> DataStreamWriter:
@@ -66,8 +68,9 @@ def extend_fact(warehouse: Warehouse, raw_sales: DataFrame) -> DataStreamWriter:
     gold = warehouse.gold
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        fact = fact_sales(batch, gold[DIM_PRODUCTS], gold[DIM_CUSTOMERS])
-        sinks.append_batch(gold, FACT_SALES, fact, batch_id)
+        with scratch_scope(warehouse.spark):
+            fact = fact_sales(batch, gold[DIM_PRODUCTS], gold[DIM_CUSTOMERS])
+            sinks.append_batch(gold, FACT_SALES, fact, batch_id)
 
     return _writer(warehouse, FACT_SALES, silver_sales(raw_sales), "append", store)
 

@@ -31,7 +31,7 @@ def publish_batch(layer: Layer, name: str, written: Snapshot, batch_id: int) ->
     elif current.partition_by == BATCH_ID:
         location, batches = current.location, current.partitions
     else:
-        raise ValueError(f"{name} is partitioned by {current.partition_by}; stream to another table")
+        raise ValueError(f"{name} is partitioned by {current.partition_by}, not by batch")
     if batch_id < max(batches, default=batch_id):
         raise ValueError(f"{name} is ahead of batch {batch_id}; is the stream's checkpoint lost?")
     columns = {**written.columns, BATCH_ID: "bigint"}

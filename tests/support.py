@@ -10,9 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.sources.schemas import EXTRACTS
+from starhouse.functions.sql import assign
+from starhouse.runtime import literal_rows
+from starhouse.sources.schemas import EXTRACTS, ddl
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -29,6 +31,16 @@ def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def raw_rows(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows with the schema of one of the extracts."""
+    return literal_rows(spark, rows, ddl(EXTRACTS[table]))
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with a text column that raises in whichever task computes it."""
+    return assign(rows.repartition(1), **{column: "string(raise_error('made-up fault'))"})
+
+
 def write_extracts(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write a folder of extracts. The tables that are not given are empty."""
     for name, schema in EXTRACTS.items():
