@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.sql import assign, literal, quoted
-from starhouse.runtime import in_parallel, stage_measured
-
-BROADCAST_LIMIT_SETTING = "spark.starhouse.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+from starhouse.operators.sizing import fits_broadcast, rereadable
+from starhouse.runtime import in_parallel
 
 # A key is hot from about 10,000 rows. Past the thousand hottest, none holds over a thousandth of
 # the table; those are joined as they are, and adaptive execution splits what is still uneven.
@@ -24,18 +22,28 @@ MOST_HOT_KEYS = 1000
 # A hot key gets one salt per shuffle partition, but enough of them to even out hash collisions.
 FEWEST_SALTS = 64
 
-_Join = Callable[[DataFrame], DataFrame]
-
 
 def enrich(rows: DataFrame, *lookups: tuple[str, DataFrame]) -> DataFrame:
     """Left-join each ``(key, table)`` to ``rows``, where both have the text or integer ``key``.
 
     The result is that of plain left joins: null matches nothing, and a repeated key multiplies the
-    row. A table is broadcast if its measured size allows, and is otherwise shuffled with the hot
-    keys of both sides spread over all partitions.
+    row. A table is broadcast if its size allows, and is otherwise shuffled with the hot keys of
+    both sides spread over all partitions. Choosing between the two may run Spark jobs.
     """
-    plans = [partial(_choose_join, rows, table, key) for key, table in lookups]
-    return reduce(lambda joined, join: join(joined), in_parallel(rows.sparkSession, plans), rows)
+    spark = rows.sparkSession
+    sized = in_parallel(spark, [partial(_size_up, key, table) for key, table in lookups])
+    shuffled_keys = sorted({key for key, _, hot in sized if hot is not None})
+    if shuffled_keys:
+        rows = rereadable(rows)
+    samples = in_parallel(spark, [partial(hot_keys, rows, key) for key in shuffled_keys])
+    hot_in_rows = dict(zip(shuffled_keys, samples))
+
+    for key, table, hot_in_table in sized:
+        if hot_in_table is None:
+            rows = rows.join(F.broadcast(table), key, "left")
+        else:
+            rows = salted_left_join(rows, table, key, hot_in_rows[key], hot_in_table)
+    return rows
 
 
 def flag_matches(rows: DataFrame, flags: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,14 +79,6 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     return [row[0] for row in hottest.limit(MOST_HOT_KEYS).collect()]
 
 
-def salt(columns: Sequence[str], count: int) -> str:
-    """An expression that deals rows into ``count`` parts, the same way on a retry.
-
-    The input partition takes part, so that identical rows are spread as well.
-    """
-    return f"pmod(hash(spark_partition_id(), {', '.join(map(quoted, columns))}), {count})"
-
-
 def salted_left_join(
     rows: DataFrame,
     table: DataFrame,
@@ -97,21 +97,22 @@ def salted_left_join(
     return joined.where(f"_met OR NOT {_is_among(key, hot_in_table)}").drop("_salt", "_met")
 
 
-def _choose_join(rows: DataFrame, table: DataFrame, key: str) -> _Join:
-    if _is_small(table):
-        return lambda left: left.join(table, key, "left")
-    matchable = table.where(f"{quoted(key)} IS NOT NULL")
-    staged, measured = stage_measured(matchable, size=_total_bytes(table))
-    if measured["size"] <= _broadcast_limit(rows.sparkSession):
-        return lambda left: left.join(F.broadcast(staged), key, "left")
-    hot = in_parallel(rows.sparkSession, [partial(hot_keys, side, key) for side in (rows, staged)])
-    return lambda left: salted_left_join(left, staged, key, *hot)
+def _size_up(key: str, table: DataFrame) -> tuple[str, DataFrame, list[Any] | None]:
+    """The lookup made ready to join, with the table's hot keys, or None if it can be broadcast."""
+    table = rereadable(table.where(f"{quoted(key)} IS NOT NULL"))
+    return key, table, None if fits_broadcast(table) else hot_keys(table, key)
 
 
 def _salts(side: DataFrame, key: str, spread: Sequence[Any], copy: Sequence[Any]) -> Column:
+    """One salt for a row to spread, every salt for a row to copy, and 0 for all others.
+
+    A salt comes from the row and its input partition. So a retried task sends each row where the
+    first attempt did, and identical rows are spread as widely as they were read.
+    """
     count = max(FEWEST_SALTS, int(side.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    one = f"pmod(hash(spark_partition_id(), {', '.join(map(quoted, side.columns))}), {count})"
     return F.expr(
-        f"explode(CASE WHEN {_is_among(key, spread)} THEN array({salt(side.columns, count)})"
+        f"explode(CASE WHEN {_is_among(key, spread)} THEN array({one})"
         f" WHEN {_is_among(key, copy)} THEN sequence(0, {count - 1}) ELSE array(0) END)"
     )
 
@@ -120,31 +121,3 @@ def _is_among(key: str, values: Sequence[Any]) -> str:
     listed = ", ".join(literal(value) for value in values if value is not None)
     known = f"{quoted(key)} IN ({listed})" if listed else "false"
     return f"if({quoted(key)} IS NULL, {None in values}, {known})"
-
-
-def _total_bytes(table: DataFrame) -> str:
-    """A table's uncompressed size: a word per row and field, plus its text and nested values."""
-    sizes = [f"{8 * (len(table.columns) + 1)}L"]
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
-        elif kind.startswith(("array", "map", "struct")):
-            # Written out, an element takes at least three characters; stored, at least a word.
-            sizes.append(f"3L * coalesce(octet_length(string({quoted(name)})), 0)")
-    return f"coalesce(sum({' + '.join(sizes)}), 0)"
-
-
-def _auto_broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    if _auto_broadcast_threshold(spark) < 0:
-        return -1
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark, going by the size of the files, would broadcast these rows by itself."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= _auto_broadcast_threshold(rows.sparkSession)

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starhouse.functions.sql import assign, named, quoted
-from starhouse.operators.joins import salt
 
-# The parts into which one key's versions of one day are dealt.
+# The most parts into which one key's versions of one day are split.
 DAY_SLICES = 256
 
 
@@ -36,13 +35,15 @@ def close_versions(
     """Set ``end`` to the day before the key's next version starts; null for the last version.
 
     Versions follow each other by ``start`` and then ``ties``, nulls first, and null keys are one
-    key. No window holds all versions of a key. They are first split by day and salt. Any row but
-    the last of such a slice is followed on the same day and needs nothing more; only the last
-    ones, which the calendar bounds, meet in one window per key.
+    key. No window holds all versions of a key. They are first split by day and input partition.
+    Any row but the last of such a slice is followed on the same day and needs nothing more; only
+    the last ones, which the calendar bounds, meet in one window per key.
     """
     key = ", ".join(map(quoted, keys))
     order = ", ".join(map(quoted, [start, *ties]))
-    sliced = assign(rows, _day=f"date({quoted(start)})", _slice=salt([start, *ties], DAY_SLICES))
+    sliced = assign(
+        rows, _day=f"date({quoted(start)})", _slice=f"spark_partition_id() % {DAY_SLICES}"
+    )
     within_slice = f"OVER (PARTITION BY {key}, _day, _slice ORDER BY {order})"
     marked = assign(sliced, _followed=f"lead(true, 1, false) {within_slice}")
     aside = "if(_followed, _day, NULL), if(_followed, _slice, NULL)"

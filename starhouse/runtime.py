@@ -88,7 +88,7 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def stage_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def stage_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Stage ``rows`` and evaluate aggregate ``measures`` over them in the same pass."""
     observation = Observation()
     staged = stage(rows.observe(observation, *named(**measures)))

@@ -17,7 +17,7 @@ from tests.support import data_folder, write_extracts
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         session_builder()
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "6g")

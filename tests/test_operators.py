@@ -8,14 +8,15 @@ from datetime import date, datetime, timedelta
 from itertools import accumulate, combinations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from starhouse.operators import joins
+from starhouse.operators import joins, sizing
 from starhouse.operators.baskets import frequent_pairs
 from starhouse.operators.components import connected_components
 from starhouse.operators.ordering import rank_with_running_sum, surrogate_keys
 from starhouse.operators.versions import as_of_lookup, close_versions, keep_latest
-from starhouse.runtime import literal_rows
+from starhouse.runtime import literal_rows, stage_measured
 from tests.support import assert_rows, in_order, plan_of
 
 
@@ -65,7 +66,7 @@ def test_salting_never_changes_the_result(spark, left, right):
 def test_a_table_is_broadcast_only_within_its_measured_size(spark, limit, broadcast):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
-    session.conf.set(joins.BROADCAST_LIMIT_SETTING, limit)
+    session.conf.set(sizing.BROADCAST_LIMIT_SETTING, limit)
     table = session.range(100).selectExpr("id", "repeat('x', 1000) AS wide")
     assert ("Broadcast" in plan_of(joins.enrich(session.range(1000), ("id", table)))) is broadcast
 
@@ -92,6 +93,18 @@ def test_a_run_of_identical_rows_is_numbered_by_several_tasks(shuffling_spark):
     assert largest_share(surrogate_keys(rows, ["n"], "key")) < 0.25
 
 
+def test_keys_and_counts_are_right_when_tasks_fail_midway_and_are_retried(shuffling_spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up fault")
+
+    rows = shuffling_spark.range(0, 300, 1, 2).mapInArrow(fail_at_first, "id long")
+    assert_rows(surrogate_keys(rows, ["id"], "key"), [(n + 1, n) for n in range(300)])
+    staged, measured = stage_measured(rows, rows="count(*)")
+    assert staged.count() == measured["rows"] == 300
+
+
 def test_running_sums_carry_over_from_range_to_range(shuffling_spark):
     amounts = sorted(((n * 37 % 101 - 20, n) for n in range(500)), key=lambda row: -row[0])
     rows = literal_rows(shuffling_spark, amounts, "amount long, n int").repartition(5)
