@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starhouse.analytics import bands
 from starhouse.analytics.reports import LIFESPAN
-from starhouse.analytics.trends import MONTH_START, SALES_MEASURES
+from starhouse.analytics.trends import SALES_MEASURES
 from starhouse.functions.dates import months_crossed, years_crossed
 from starhouse.functions.sql import assign, literal, named
 from starhouse.model.star import Star
@@ -24,7 +24,7 @@ _SEGMENT = bands.customer_segment(LIFESPAN, "sum(sales_amount)")
 
 def customer_segment_counts(star: Star) -> DataFrame:
     """The number of customers in each spending segment, judged on all their sales."""
-    sales = star.with_any_keys().sales("customer_key", "order_date", "sales_amount")
+    sales = _customer_months(star, dated=False)
     segmented = sales.groupBy("customer_key").agg(*named(customer_segment=_SEGMENT))
     return magnitude(segmented, "customer_segment", total_customers="count(customer_key)")
 
@@ -51,7 +51,7 @@ def segment_sales_mix(star: Star, as_of: date) -> DataFrame:
 
 def customer_revenue_concentration(star: Star) -> DataFrame:
     """Customers ranked by positive revenue, with the share that they and all above them bring."""
-    sales = star.sales("customer_key", "sales_amount")
+    sales = star.sales("customer_key", summed=["sales_amount"])
     revenue = sales.groupBy("customer_key").agg(*named(total_revenue="sum(sales_amount)"))
     ranked, total = rank_with_running_sum(
         revenue.where("customer_key IS NOT NULL AND total_revenue > 0"),
@@ -65,10 +65,10 @@ def customer_revenue_concentration(star: Star) -> DataFrame:
 
 def customer_cohorts(star: Star) -> DataFrame:
     """For each month of first orders, how many of those customers buy in each later month."""
-    sales = star.with_any_keys().sales("customer_key", "order_date", "sales_amount", dated=True)
+    sales = _customer_months(star, dated=True)
     active_months = (
         sales.where("customer_key IS NOT NULL")
-        .groupBy("customer_key", *named(active_month=MONTH_START))
+        .groupBy("customer_key", *named(active_month="order_date"))
         .agg(*named(spent="sum(sales_amount)"))
     )
     since = months_crossed("cohort_month", "active_month")
@@ -111,3 +111,9 @@ def customer_identity_groups(records: DataFrame) -> DataFrame:
     return assign(
         everyone, group_id="coalesce(group_id, cst_id)", group_size="coalesce(group_size, 1)"
     )
+
+
+def _customer_months(star: Star, dated: bool) -> DataFrame:
+    return star.with_any_keys().sales(
+        "customer_key", "order_date", dated=dated, grain="month", summed=["sales_amount"]
+    )

@@ -109,7 +109,7 @@ def avg_cost_by_category(star: Star) -> DataFrame:
 
 
 def revenue_by(star: Star, attribute: str) -> DataFrame:
-    """Revenue per value of any fact or dimension column, highest first."""
+    """Revenue per value of an attribute of either dimension, highest first."""
     return _revenue_per(star, attribute).orderBy(F.desc("total_revenue"), attribute)
 
 
@@ -122,8 +122,9 @@ def revenue_by_customer(star: Star) -> DataFrame:
 
 
 def items_by(star: Star, attribute: str) -> DataFrame:
-    """Units sold per value of any fact or dimension column, highest first."""
-    return magnitude(star.sales(attribute, "quantity"), attribute, total_sold_items="sum(quantity)")
+    """Units sold per value of an attribute of either dimension, highest first."""
+    sales = star.sales(attribute, summed=["quantity"])
+    return magnitude(sales, attribute, total_sold_items="sum(quantity)")
 
 
 def top_products(star: Star, n: int = 5) -> DataFrame:
@@ -151,5 +152,5 @@ def category_share(star: Star) -> DataFrame:
 
 
 def _revenue_per(star: Star, attribute: str) -> DataFrame:
-    sales = star.sales(attribute, "sales_amount")
+    sales = star.sales(attribute, summed=["sales_amount"])
     return sales.groupBy(attribute).agg(*named(total_revenue="sum(sales_amount)"))

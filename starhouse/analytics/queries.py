@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.analytics import customers, estimates, exploration, products, reports, trends
-from starhouse.functions.dates import month_label
 from starhouse.model.layers import REPORTING_DATE, open_layers, open_star
 from starhouse.sources.schemas import CUSTOMERS, PRODUCTS, SALES
 from starhouse.sources.warehouse import Warehouse
@@ -115,12 +114,13 @@ def sales_by_day(spark: SparkSession, location: str) -> DataFrame:
 
 def sales_by_year(spark: SparkSession, location: str) -> DataFrame:
     """Sales, distinct customers and units per year."""
-    return trends.sales_by_period(open_star(spark, location), order_year=trends.YEAR)
+    return trends.sales_by_period(open_star(spark, location), "year", order_year=trends.YEAR)
 
 
 def sales_by_month_of_year(spark: SparkSession, location: str) -> DataFrame:
     """Seasonality: sales, distinct customers and units per month number, all years pooled."""
-    return trends.sales_by_period(open_star(spark, location), order_month=trends.MONTH_OF_YEAR)
+    star = open_star(spark, location)
+    return trends.sales_by_period(star, "month", order_month=trends.MONTH_OF_YEAR)
 
 
 def sales_by_year_month(spark: SparkSession, location: str) -> DataFrame:
@@ -130,12 +130,13 @@ def sales_by_year_month(spark: SparkSession, location: str) -> DataFrame:
 
 def sales_by_month_start(spark: SparkSession, location: str) -> DataFrame:
     """Sales, distinct customers and units as a time series keyed by each month's first day."""
-    return trends.sales_by_period(open_star(spark, location), month_start=trends.MONTH_START)
+    return trends.sales_by_period(open_star(spark, location), "month", month_start="order_date")
 
 
 def sales_by_month_label(spark: SparkSession, location: str) -> DataFrame:
     """Sales, distinct customers and units per month label, such as 2023-Sep, in label order."""
-    return trends.sales_by_period(open_star(spark, location), month_label=month_label("order_date"))
+    months = trends.sales_by_year_month(open_star(spark, location))
+    return months.select("month_label", *trends.SALES_MEASURES).orderBy("month_label")
 
 
 def new_customers_by_year(spark: SparkSession, location: str) -> DataFrame:

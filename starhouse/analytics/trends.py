@@ -21,7 +21,6 @@ SALES_MEASURES = {
 
 YEAR = "year(order_date)"
 MONTH_OF_YEAR = "month(order_date)"
-MONTH_START = month_start("order_date")
 
 
 def sales_by_day(star: Star) -> DataFrame:
@@ -30,15 +29,20 @@ def sales_by_day(star: Star) -> DataFrame:
     return trend(sales, {"order_date": "order_date"}, total_sales="sum(sales_amount)")
 
 
-def sales_by_period(star: Star, **periods: str) -> DataFrame:
-    """Sales, distinct customers and units per period, given as expressions of ``order_date``."""
-    columns = ("order_date", "customer_key", "sales_amount", "quantity")
-    return trend(star.with_any_keys().sales(*columns, dated=True), periods, **SALES_MEASURES)
+def sales_by_period(star: Star, grain: str | None, **periods: str) -> DataFrame:
+    """Sales, distinct customers and units per period.
+
+    ``periods`` are expressions of ``order_date`` that need it no finer than ``grain``.
+    """
+    sales = star.with_any_keys().sales(
+        "order_date", "customer_key", dated=True, grain=grain, summed=["sales_amount", "quantity"]
+    )
+    return trend(sales, periods, **SALES_MEASURES)
 
 
 def sales_by_year_month(star: Star) -> DataFrame:
     """Sales, distinct customers and units per calendar month, under each of the month's names."""
-    return sales_by_period(star, month_start=MONTH_START).selectExpr(
+    return sales_by_period(star, "month", month_start="order_date").selectExpr(
         "year(month_start) AS order_year",
         "month(month_start) AS order_month",
         "month_start",
@@ -79,22 +83,22 @@ def moving_average_price(star: Star) -> DataFrame:
 
 def product_vs_average(star: Star) -> DataFrame:
     """Each product name's yearly sales against its own yearly mean."""
-    return _product_periods(star, "order_year", YEAR).orderBy("product_name", "order_year")
+    return _product_periods(star, "year", YEAR).orderBy("product_name", "order_year")
 
 
 def product_year_over_year(star: Star) -> DataFrame:
     """Each product name's yearly sales against its mean and its previous year with sales."""
-    return _period_over_period(star, "order_year", YEAR, "py")
+    return _period_over_period(star, "year", YEAR, "py")
 
 
 def product_month_over_month(star: Star) -> DataFrame:
     """Each product name's monthly sales against its mean and its previous month with sales."""
-    return _period_over_period(star, "order_month", MONTH_START, "pm")
+    return _period_over_period(star, "month", "order_date", "pm")
 
 
 def _monthly_sales(star: Star) -> DataFrame:
     sales = star.sales("order_date", "sales_amount", dated=True)
-    months = sales.groupBy(*named(order_date=MONTH_START))
+    months = sales.groupBy(*named(order_date=month_start("order_date")))
     return months.agg(*named(total_sales="sum(sales_amount)"))
 
 
@@ -110,15 +114,16 @@ def _yearly_progress(star: Star) -> DataFrame:
     )
 
 
-def _product_periods(star: Star, period: str, expression: str) -> DataFrame:
-    sales = star.sales("order_date", "product_name", "sales_amount", dated=True)
-    periods = sales.groupBy(*named(**{period: expression}), "product_name").agg(
+def _product_periods(star: Star, grain: str, shown_as: str) -> DataFrame:
+    columns = ("order_date", "product_name")
+    sales = star.sales(*columns, dated=True, grain=grain, summed=["sales_amount"])
+    periods = sales.groupBy(*named(**{f"order_{grain}": shown_as}), "product_name").agg(
         *named(current_sales="sum(sales_amount)")
     )
     return versus_average(periods, "product_name", "current_sales", "avg_sales")
 
 
-def _period_over_period(star: Star, period: str, expression: str, tag: str) -> DataFrame:
-    periods = _product_periods(star, period, expression)
+def _period_over_period(star: Star, grain: str, shown_as: str, tag: str) -> DataFrame:
+    periods, period = _product_periods(star, grain, shown_as), f"order_{grain}"
     rows = versus_previous(periods, "product_name", period, "current_sales", f"{tag}_sales", tag)
     return rows.orderBy("product_name", period)

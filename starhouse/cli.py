@@ -80,14 +80,14 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     limits = {"maxFilesPerTrigger": options.files_per_batch}
     if options.job == "ingest":
-        writer = jobs.ingest_sales(warehouse, feeds.stream_lines(spark, options.source, **limits))
+        job = jobs.ingest_sales(warehouse, feeds.stream_lines(spark, options.source, **limits))
     else:
-        job, feed = ROW_STREAMS[options.job]
-        writer = job(warehouse, jobs.stream_rows(spark, options.source, feed, **limits))
+        build, feed = ROW_STREAMS[options.job]
+        job = build(warehouse, jobs.stream_rows(spark, options.source, feed, **limits))
     if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
+        job.start(processingTime=options.every).awaitTermination()
     else:
-        jobs.drain(writer)
+        job.drain()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:

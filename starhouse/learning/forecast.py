@@ -20,7 +20,7 @@ def category_sales_forecast(star: Star, horizon: int = 12) -> DataFrame:
     squares fit has a closed form: centre time and sales on the mean of their month of the year, and
     take one slope through all of it. So every category is fitted by the same two windows.
     """
-    sales = star.sales("category", "order_date", "sales_amount", dated=True)
+    sales = star.sales("category", "order_date", dated=True, grain="month", summed=["sales_amount"])
     months = sales.groupBy("category", *named(t=month_number("order_date")))
     sold, span = stage_measured(
         months.agg(*named(sales="sum(sales_amount)")), first="nvl(min(t), 0)", last="nvl(max(t), 0)"

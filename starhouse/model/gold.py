@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starhouse.functions.sql import named
 from starhouse.operators.cleansing import prefer_source
-from starhouse.operators.joins import enrich
+from starhouse.operators.joins import Lookup, enrich
 from starhouse.operators.ordering import surrogate_keys
+from starhouse.operators.sizing import rereadable
 from starhouse.operators.versions import current_versions
+from starhouse.runtime import in_parallel
 
 # Published column names, in order, and the cleansed column behind each.
 _CUSTOMER_SOURCES = {
@@ -119,34 +122,37 @@ def fact_sales(
     products: DataFrame,
     customers: DataFrame,
     columns: Sequence[str] = FACT_COLUMNS,
+    summed: Sequence[str] = (),
 ) -> DataFrame:
     """One row per order line and matching product and customer; an unmatched side gives nulls.
 
     ``columns`` may name any column of the fact or of either dimension. A dimension that gives no
-    column still multiplies lines, so it is reduced to the few business keys that it repeats.
+    column still multiplies lines, so it is reduced to the few business keys that it repeats. Rows
+    may be merged if some of the columns are ``summed``, as in ``enrich``.
     """
+    reductions = [
+        partial(_lookup, products, "product_number", "_product", columns),
+        partial(_lookup, customers, "customer_id", "_customer", columns),
+    ]
     own = {name: source for name, source in _LINE_SOURCES.items() if name in columns}
     lines = _publish(sales, {**own, "_product": "sls_prd_key", "_customer": "sls_cust_id"})
-    joined = enrich(
-        lines,
-        _lookup(products, "product_number", "_product", columns),
-        _lookup(customers, "customer_id", "_customer", columns),
-    )
-    for matches in ("_product_matches", "_customer_matches"):
-        if matches in joined.columns:
-            joined = joined.selectExpr("*", f"explode_outer(sequence(1, {matches})) AS {matches}_n")
-    return joined.selectExpr(*columns)
-
-
-def _lookup(
-    dimension: DataFrame, business_key: str, link: str, columns: Sequence[str]
-) -> tuple[str, DataFrame]:
+    lookups = []
+    for link, table in in_parallel(sales.sparkSession, reductions):
+        if "_copies" in table.columns:
+            counted = enrich(lines, (link, table))
+            repeated = counted.selectExpr("*", "explode_outer(sequence(1, _copies)) AS _copy")
+            lines = repeated.drop(link, "_copies", "_copy")
+        else:
+            lookups.append((link, table))
+    return enrich(lines, *lookups, summed=summed).selectExpr(*columns)
+
+
+def _lookup(dimension: DataFrame, business_key: str, link: str, columns: Sequence[str]) -> Lookup:
     wanted = [name for name in dimension.columns if name in columns]
     table = dimension.selectExpr(f"{business_key} AS {link}", *wanted)
-    if wanted:
-        return link, table
-    matches = f"{link}_matches"
-    return link, table.groupBy(link).agg(*named(**{matches: "count(*)"})).where(f"{matches} > 1")
+    if not wanted:
+        table = table.groupBy(link).agg(*named(_copies="count(*)")).where("_copies > 1")
+    return link, rereadable(table)
 
 
 def _publish(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:

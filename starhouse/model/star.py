@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starhouse.functions.sql import assign
 from starhouse.model import gold
 from starhouse.model.gold import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS
 from starhouse.operators.joins import enrich
@@ -27,6 +28,8 @@ DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 FACT_SALES = "fact_sales"
 
+GRAINS = ("month", "quarter", "year")
+
 # How each dimension is built without and with its key, and from which silver tables.
 _DIMENSIONS = {
     "customer_key": (gold.customer_rows, gold.dim_customers, (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)),
@@ -45,9 +48,26 @@ class Star(ABC):
     def products(self, *columns: str) -> DataFrame:
         """The product dimension."""
 
+    def sales(
+        self,
+        *columns: str,
+        dated: bool = False,
+        grain: str | None = None,
+        summed: Sequence[str] = (),
+    ) -> DataFrame:
+        """The fact rows, or only the ``dated`` ones, with any columns of the three relations.
+
+        ``summed`` adds measures that will only be summed, which allows rows to be merged ahead of
+        a costly join. A ``grain`` of month, quarter or year moves each order date to the start of
+        its period, so that more of them merge.
+        """
+        return self._sales((*columns, *summed) or FACT_COLUMNS, summed, dated, grain)
+
     @abstractmethod
-    def sales(self, *columns: str, dated: bool = False) -> DataFrame:
-        """The fact rows, or only the ``dated`` ones, with any columns of the three relations."""
+    def _sales(
+        self, columns: Sequence[str], summed: Sequence[str], dated: bool, grain: str | None
+    ) -> DataFrame:
+        """The rows that ``sales`` describes."""
 
     def with_any_keys(self) -> Star:
         """The same star for work that counts or groups by surrogate keys but never shows them."""
@@ -71,8 +91,9 @@ class StoredStar(Star):
     def products(self, *columns: str) -> DataFrame:
         return self._tables[DIM_PRODUCTS].selectExpr(*(columns or PRODUCT_COLUMNS))
 
-    def sales(self, *columns: str, dated: bool = False) -> DataFrame:
-        columns = columns or FACT_COLUMNS
+    def _sales(
+        self, columns: Sequence[str], summed: Sequence[str], dated: bool, grain: str | None
+    ) -> DataFrame:
         lookups = []
         for read, (key, *attributes) in (
             (self.products, PRODUCT_COLUMNS),
@@ -81,11 +102,9 @@ class StoredStar(Star):
             if wanted := [name for name in attributes if name in columns]:
                 lookups.append((key, read(key, *wanted)))
         needed = {*columns, *(key for key, _ in lookups)}
-        fact = self._tables[FACT_SALES]
-        if dated:
-            fact = fact.where("order_date IS NOT NULL")
+        fact = _by_date(self._tables[FACT_SALES], "order_date", dated, grain)
         fact = fact.selectExpr(*(name for name in FACT_COLUMNS if name in needed))
-        return enrich(fact, *lookups).selectExpr(*columns)
+        return enrich(fact, *lookups, summed=summed).selectExpr(*columns)
 
 
 class DerivedStar(Star):
@@ -108,13 +127,12 @@ class DerivedStar(Star):
         columns = columns or PRODUCT_COLUMNS
         return self._dimension("product_key", columns).selectExpr(*columns)
 
-    def sales(self, *columns: str, dated: bool = False) -> DataFrame:
-        columns = columns or FACT_COLUMNS
-        lines = self._silver[SALES]
-        if dated:
-            lines = lines.where("sls_order_dt IS NOT NULL")
+    def _sales(
+        self, columns: Sequence[str], summed: Sequence[str], dated: bool, grain: str | None
+    ) -> DataFrame:
+        lines = _by_date(self._silver[SALES], "sls_order_dt", dated, grain)
         builds = [partial(self._dimension, key, columns) for key in ("product_key", "customer_key")]
-        return gold.fact_sales(lines, *in_parallel(lines.sparkSession, builds), columns)
+        return gold.fact_sales(lines, *in_parallel(lines.sparkSession, builds), columns, summed)
 
     def with_any_keys(self) -> Star:
         return DerivedStar(self._silver, dense_keys=False)
@@ -129,3 +147,13 @@ class DerivedStar(Star):
                 numbered(*inputs) if self._dense_keys else unique_keys(unnumbered(*inputs), key)
             )
         return self._keyed[key]
+
+
+def _by_date(lines: DataFrame, day: str, dated: bool, grain: str | None) -> DataFrame:
+    if dated:
+        lines = lines.where(f"{day} IS NOT NULL")
+    if grain is None:
+        return lines
+    if grain not in GRAINS:
+        raise ValueError(f"The grain must be one of {', '.join(GRAINS)}, not {grain}")
+    return assign(lines, **{day: f"trunc({day}, '{grain}')"})

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.functions.sql import assign, literal, quoted
+from starhouse.functions.sql import assign, literal, named, quoted
 from starhouse.operators.sizing import fits_broadcast, rereadable
 from starhouse.runtime import in_parallel
 
@@ -22,19 +22,24 @@ MOST_HOT_KEYS = 1000
 # A hot key gets one salt per shuffle partition, but enough of them to even out hash collisions.
 FEWEST_SALTS = 64
 
+Lookup = tuple[str, DataFrame]
 
-def enrich(rows: DataFrame, *lookups: tuple[str, DataFrame]) -> DataFrame:
+
+def enrich(rows: DataFrame, *lookups: Lookup, summed: Sequence[str] = ()) -> DataFrame:
     """Left-join each ``(key, table)`` to ``rows``, where both have the text or integer ``key``.
 
     The result is that of plain left joins: null matches nothing, and a repeated key multiplies the
     row. A table is broadcast if its size allows, and is otherwise shuffled with the hot keys of
     both sides spread over all partitions. Choosing between the two may run Spark jobs.
+
+    Name columns as ``summed`` if only their sums matter. Ahead of a single shuffled lookup, rows
+    that agree in all other columns are then merged, so that far fewer of them travel.
     """
     spark = rows.sparkSession
     sized = in_parallel(spark, [partial(_size_up, key, table) for key, table in lookups])
     shuffled_keys = sorted({key for key, _, hot in sized if hot is not None})
     if shuffled_keys:
-        rows = rereadable(rows)
+        rows = rereadable(_merged(rows, summed) if summed and len(lookups) == 1 else rows)
     samples = in_parallel(spark, [partial(hot_keys, rows, key) for key in shuffled_keys])
     hot_in_rows = dict(zip(shuffled_keys, samples))
 
@@ -103,6 +108,11 @@ def _size_up(key: str, table: DataFrame) -> tuple[str, DataFrame, list[Any] | No
     return key, table, None if fits_broadcast(table) else hot_keys(table, key)
 
 
+def _merged(rows: DataFrame, summed: Sequence[str]) -> DataFrame:
+    others = (name for name in rows.columns if name not in summed)
+    return rows.groupBy(*others).agg(*named(**{name: f"sum({quoted(name)})" for name in summed}))
+
+
 def _salts(side: DataFrame, key: str, spread: Sequence[Any], copy: Sequence[Any]) -> Column:
     """One salt for a row to spread, every salt for a row to copy, and 0 for all others.
 

@@ -12,11 +12,18 @@ from starhouse.runtime import stage
 BROADCAST_LIMIT_SETTING = "spark.starhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
+_SHUFFLING_STEP = re.compile(r"\b(Aggregate|Window|Join(?!.*strategy=broadcast))\b")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size. It is sound for scans, and far too high after a join."""
+    return int(str(_plan(rows).stats().sizeInBytes()))
+
 
 def rereadable(rows: DataFrame) -> DataFrame:
-    """The rows in a form that is cheap to read repeatedly: staged, unless small or a mere scan."""
-    shuffles = re.search(r"\b(Aggregate|Join|Window)\b", _plan(rows).toString())
-    return stage(rows) if shuffles and _estimated_bytes(rows) > _spark_threshold(rows) else rows
+    """The rows in a form that is cheap to read again: staged, if many and behind a shuffle."""
+    large = estimated_bytes(rows) > _spark_threshold(rows)
+    return stage(rows) if large and _SHUFFLING_STEP.search(_plan(rows).toString()) else rows
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -28,7 +35,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     threshold = _spark_threshold(table)
     if threshold < 0:
         return False
-    if _estimated_bytes(table) <= threshold:
+    if estimated_bytes(table) <= threshold:
         return True
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return _measured_bytes(table) <= int(limit)
@@ -46,10 +53,6 @@ def _measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(_plan(rows).stats().sizeInBytes()))
-
-
 def _spark_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

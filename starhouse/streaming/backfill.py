@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
+from starhouse.operators.sizing import estimated_bytes
 from starhouse.sources import feeds
 from starhouse.sources.schemas import BRONZE
-from starhouse.streaming.jobs import drain, stream_rows
+from starhouse.streaming.jobs import Job, stream_rows
 
-Job = Callable[[DataFrame], DataStreamWriter]
+JobOnStream = Callable[[DataFrame], Job]
 
 DEFAULT_WAVES = 3
+HISTORY_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 
 def backfill_rows(
-    job: Job, history: DataFrame, table: str, landing: str, waves: int = DEFAULT_WAVES
+    job: JobOnStream, history: DataFrame, table: str, landing: str, waves: int = DEFAULT_WAVES
 ) -> None:
     """Feed all raw rows of ``history`` to a job that watches ``landing`` for Parquet files.
 
@@ -26,18 +28,26 @@ def backfill_rows(
     """
     for number, wave in enumerate(_split(history, waves)):
         wave.write.parquet(f"{landing}/history_{number}")
-        drain(job(stream_rows(history.sparkSession, landing, table)))
+        _sized(job(stream_rows(history.sparkSession, landing, table)), history).drain()
 
 
 def backfill_lines(
-    job: Job, history: DataFrame, feed: str, landing: str, waves: int = DEFAULT_WAVES
+    job: JobOnStream, history: DataFrame, feed: str, landing: str, waves: int = DEFAULT_WAVES
 ) -> None:
     """Like ``backfill_rows``, for archived lines and a job that watches for text files."""
     for number, wave in enumerate(_split(history, waves)):
         feeds.write_feed(wave, f"{landing}/history_{number}", BRONZE[feed])
-        drain(job(feeds.stream_lines(history.sparkSession, landing)))
+        _sized(job(feeds.stream_lines(history.sparkSession, landing)), history).drain()
 
 
 def _split(rows: DataFrame, waves: int) -> list[DataFrame]:
     """Parts that together hold every row exactly once."""
     return [rows.where(f"pmod(xxhash64(*), {waves}) = {wave}") for wave in range(waves)]
+
+
+def _sized(job: Job, history: DataFrame) -> Job:
+    """Spare a small history the session's full number of state stores; each batch commits all."""
+    cores = job.spark.sparkContext.defaultParallelism
+    enough = max(cores, estimated_bytes(history) // HISTORY_BYTES_PER_PARTITION)
+    usual = int(job.spark.conf.get("spark.sql.shuffle.partitions"))
+    return replace(job, state_partitions=job.state_partitions or min(usual, enough))

@@ -1,7 +1,7 @@
 """The streaming jobs. They share their cleansing and modelling rules with the batch loads.
 
-Each returns a writer that is ready but for its trigger: start it to run continuously, or ``drain``
-it from a scheduler. Checkpoints live in the warehouse, so a restarted job resumes where it stopped.
+Start a job to run it continuously, or drain it from a scheduler. Checkpoints live in the warehouse,
+so a restarted job resumes where it stopped.
 
 No job sets a watermark. Orders arrive more than a year late and must still count, so state is kept
 for good: one row per day or per customer, reduced in every task before it is shuffled.
@@ -9,11 +9,13 @@ for good: one row per day or per customer, reduced in every task before it is sh
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starhouse.analytics.bands import customer_segment
 from starhouse.functions.dates import months_crossed
@@ -33,6 +35,40 @@ DAILY_SALES = "daily_sales"
 LATEST_CUSTOMERS = "latest_customers"
 CUSTOMER_SEGMENTS = "customer_segments"
 
+# A few thousand days need no more state stores than this, however many lines feed them.
+DAILY_STATE_PARTITIONS = 4
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Job:
+    """A stream that is ready to start.
+
+    Its first start fixes for good over how many partitions its state is spread:
+    ``state_partitions``, or else the session's number of shuffle partitions.
+    """
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    state_partitions: int | None = None
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start with one of Spark's triggers, such as ``processingTime="5 minutes"``."""
+        with _starting:
+            usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+            # A stream copies the session's settings as it starts, and has no option for this one.
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            try:
+                return self.writer.trigger(**trigger).start()
+            finally:
+                self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+    def drain(self) -> None:
+        """Process everything that has arrived, then stop."""
+        self.start(availableNow=True).awaitTermination()
+
 
 def stream_rows(spark: SparkSession, folder: str, table: str, **options: str | int) -> DataFrame:
     """Raw rows of ``table`` from Parquet files as they land. ``options`` go to the file source."""
@@ -40,12 +76,7 @@ def stream_rows(spark: SparkSession, folder: str, table: str, **options: str | i
     return reader.options(recursiveFileLookup=True, **options).parquet(folder)
 
 
-def drain(job: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
-
-
-def ingest_sales(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
+def ingest_sales(warehouse: Warehouse, lines: DataFrame) -> Job:
     """Append cleansed text ``lines`` to the silver order lines, and quarantine malformed ones."""
     parsed = feeds.parse_lines(lines, BRONZE[SALES])
 
@@ -57,10 +88,10 @@ def ingest_sales(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
         sinks.publish_batch(warehouse.control, STREAM_REJECTS, rejected, batch_id)
         sinks.publish_batch(warehouse.silver, SALES, accepted, batch_id)
 
-    return _writer(warehouse, SALES, parsed, "append", store)
+    return _job(warehouse, SALES, parsed, "append", store)
 
 
-def extend_fact(warehouse: Warehouse, raw_sales: DataFrame) -> DataStreamWriter:
+def extend_fact(warehouse: Warehouse, raw_sales: DataFrame) -> Job:
     """Append order lines to the fact, with the keys of the dimensions published in gold.
 
     Each batch is joined as a batch job would be, which keeps the size checks and hot-key handling.
@@ -72,10 +103,10 @@ def extend_fact(warehouse: Warehouse, raw_sales: DataFrame) -> DataStreamWriter:
             fact = fact_sales(batch, gold[DIM_PRODUCTS], gold[DIM_CUSTOMERS])
             sinks.append_batch(gold, FACT_SALES, fact, batch_id)
 
-    return _writer(warehouse, FACT_SALES, silver_sales(raw_sales), "append", store)
+    return _job(warehouse, FACT_SALES, silver_sales(raw_sales), "append", store)
 
 
-def track_daily_sales(warehouse: Warehouse, raw_sales: DataFrame) -> DataStreamWriter:
+def track_daily_sales(warehouse: Warehouse, raw_sales: DataFrame) -> Job:
     """Keep lines, sales and units per order date. The calendar keeps the table small."""
     days = silver_sales(raw_sales).groupBy(*named(order_date="sls_order_dt"))
     totals = days.agg(
@@ -87,16 +118,16 @@ def track_daily_sales(warehouse: Warehouse, raw_sales: DataFrame) -> DataStreamW
     def store(batch: DataFrame, _: int) -> None:
         warehouse.gold.replace(DAILY_SALES, batch.where("order_date IS NOT NULL"))
 
-    return _writer(warehouse, DAILY_SALES, totals, "complete", store)
+    return _job(warehouse, DAILY_SALES, totals, "complete", store, DAILY_STATE_PARTITIONS)
 
 
-def track_latest_customers(warehouse: Warehouse, raw_customers: DataFrame) -> DataStreamWriter:
+def track_latest_customers(warehouse: Warehouse, raw_customers: DataFrame) -> Job:
     """Keep each customer's cleansed record: the one with the latest date, whenever it arrives."""
     store = partial(sinks.upsert_batch, warehouse.silver, LATEST_CUSTOMERS, "cst_id")
-    return _writer(warehouse, LATEST_CUSTOMERS, silver_customers(raw_customers), "update", store)
+    return _job(warehouse, LATEST_CUSTOMERS, silver_customers(raw_customers), "update", store)
 
 
-def track_customer_segments(warehouse: Warehouse, raw_sales: DataFrame) -> DataStreamWriter:
+def track_customer_segments(warehouse: Warehouse, raw_sales: DataFrame) -> Job:
     """Keep each customer's spending, lifespan and segment, from their dated order lines."""
     history = (
         silver_sales(raw_sales)
@@ -117,15 +148,16 @@ def track_customer_segments(warehouse: Warehouse, raw_sales: DataFrame) -> DataS
         customer_segment=customer_segment(lifespan, "total_sales"),
     )
     store = partial(sinks.upsert_batch, warehouse.gold, CUSTOMER_SEGMENTS, "customer_id")
-    return _writer(warehouse, CUSTOMER_SEGMENTS, segments, "update", store)
+    return _job(warehouse, CUSTOMER_SEGMENTS, segments, "update", store)
 
 
-def _writer(
+def _job(
     warehouse: Warehouse,
     target: str,
     rows: DataFrame,
     mode: str,
     store: Callable[[DataFrame, int], None],
-) -> DataStreamWriter:
-    writer = rows.writeStream.outputMode(mode).foreachBatch(store)
-    return writer.option("checkpointLocation", f"{warehouse.root}/streams/{target}")
+    state_partitions: int | None = None,
+) -> Job:
+    writer = rows.writeStream.option("checkpointLocation", f"{warehouse.root}/streams/{target}")
+    return Job(rows.sparkSession, writer.outputMode(mode).foreachBatch(store), state_partitions)

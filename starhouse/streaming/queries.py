@@ -17,7 +17,7 @@ from starhouse.sources.feeds import archived_lines
 from starhouse.sources.schemas import CUSTOMERS, FEED_LINES, SALES, business_columns
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming import jobs
-from starhouse.streaming.backfill import Job, backfill_lines, backfill_rows
+from starhouse.streaming.backfill import JobOnStream, backfill_lines, backfill_rows
 
 
 def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,5 +62,5 @@ def stream_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.gold[jobs.CUSTOMER_SEGMENTS]
 
 
-def _backfill(spark: SparkSession, folder: str, table: str, job: Job) -> None:
+def _backfill(spark: SparkSession, folder: str, table: str, job: JobOnStream) -> None:
     backfill_rows(job, read_extract(spark, folder, table), table, scratch_folder(spark, "landing"))

@@ -7,8 +7,9 @@ from datetime import date, datetime
 import pytest
 
 from starhouse.model import silver
-from starhouse.model.layers import Layers
+from starhouse.model.layers import Layers, open_star
 from starhouse.model.star import StoredStar
+from starhouse.runtime import stage
 from starhouse.sources.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -135,3 +136,17 @@ def test_derived_and_stored_stars_give_the_same_sales(layers, columns, dated):
     stored = StoredStar(layers.star.tables()).sales(*columns, dated=dated)
     assert derived.dtypes == stored.dtypes
     assert_rows(derived, stored.collect())
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_sales_are_merged_ahead_of_a_shuffled_join_without_changing_a_sum(
+    shuffling_spark, odd, stored
+):
+    star = open_star(shuffling_spark, odd)
+    if stored:
+        star = StoredStar({name: stage(rows) for name, rows in star.tables().items()})
+    by = ("order_date", "country")
+    single = star.sales(*by, "quantity", grain="year")
+    merged = star.sales(*by, grain="year", summed=["quantity"])
+    assert merged.count() < single.count() / 2
+    assert_rows(merged.groupBy(*by).sum(), single.groupBy(*by).sum().collect())

@@ -36,8 +36,8 @@ def crash_then_resume(start, monkeypatch):
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up"):
         patched.setattr(Layer, "publish", publish_and_crash)
-        jobs.drain(start())
-    jobs.drain(start())
+        start().drain()
+    start().drain()
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -53,7 +53,7 @@ def test_a_batch_delivered_twice_counts_once(spark, warehouse, odd, tmp_path, mo
         return job(warehouse, jobs.stream_rows(spark, landing, feed))
 
     raw_rows(spark, feed, rows[20:]).write.parquet(f"{landing}/first")
-    jobs.drain(start())
+    start().drain()
     raw_rows(spark, feed, rows[:20]).write.parquet(f"{landing}/second")
     crash_then_resume(start, monkeypatch)
     maintained = business_columns(warehouse.layers[layer][table])
@@ -88,3 +88,16 @@ def test_a_stream_that_lost_its_checkpoint_cannot_replace_earlier_batches(spark,
     sinks.append_batch(warehouse.gold, "t", spark.range(1), 5)
     with pytest.raises(ValueError, match="checkpoint"):
         sinks.append_batch(warehouse.gold, "t", spark.range(1), 0)
+
+
+def test_daily_totals_keep_few_state_stores_and_leave_the_session_as_it_was(
+    spark, warehouse, odd, tmp_path
+):
+    landing, before = str(tmp_path / "landing"), spark.conf.get("spark.sql.shuffle.partitions")
+    read_extract(spark, odd, SALES).write.parquet(landing)
+    job = jobs.track_daily_sales(warehouse, jobs.stream_rows(spark, landing, SALES))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numShufflePartitions"] == jobs.DAILY_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
