@@ -1,8 +1,11 @@
 -- Customers per spending segment.
 -- uses: fact_sales
 SELECT
-    ['Regular', 'New', 'VIP'][2 + ifnull(sign(spent - 5000) * (months >= 12)::INT, 0)]
-        AS customer_segment,
+    CASE
+        WHEN months >= 12 AND spent > 5000 THEN 'VIP'
+        WHEN months >= 12 AND spent < 5000 THEN 'Regular'
+        ELSE 'New'
+    END AS customer_segment,
     count(customer_key) AS total_customers
 FROM (
     SELECT customer_key, sum(sales_amount) AS spent,

@@ -4,6 +4,10 @@ SELECT
     product_key,
     product_name,
     cost,
-    ['Below 100', '100-500', '500-1000', 'Above 1000']
-        [1 + (cost >= 100)::INT + (cost > 500)::INT + (cost > 1000)::INT] AS cost_range
+    CASE
+        WHEN cost < 100 THEN 'Below 100'
+        WHEN cost <= 500 THEN '100-500'
+        WHEN cost <= 1000 THEN '500-1000'
+        ELSE 'Above 1000'
+    END AS cost_range
 FROM dim_products

@@ -3,10 +3,12 @@
 SELECT
     * EXCLUDE (pm_sales),
     current_sales - avg_sales AS diff_avg,
-    ['Below Avg', 'Avg', 'Above Avg'][2 + ifnull(sign(diff_avg), 0)] AS avg_change,
+    CASE sign(diff_avg) WHEN 1 THEN 'Above Avg' WHEN -1 THEN 'Below Avg' ELSE 'Avg' END
+        AS avg_change,
     pm_sales,
     current_sales - pm_sales AS diff_pm,
-    ['Decrease', 'No Change', 'Increase'][2 + ifnull(sign(diff_pm), 0)] AS pm_change
+    CASE sign(diff_pm) WHEN 1 THEN 'Increase' WHEN -1 THEN 'Decrease' ELSE 'No Change' END
+        AS pm_change
 FROM (
     SELECT
         *,

@@ -3,7 +3,8 @@
 SELECT
     *,
     current_sales - avg_sales AS diff_avg,
-    ['Below Avg', 'Avg', 'Above Avg'][2 + ifnull(sign(diff_avg), 0)] AS avg_change
+    CASE sign(diff_avg) WHEN 1 THEN 'Above Avg' WHEN -1 THEN 'Below Avg' ELSE 'Avg' END
+        AS avg_change
 FROM (
     SELECT *, (sum(current_sales) OVER own // nullif(count(current_sales) OVER own, 0))::BIGINT
         AS avg_sales

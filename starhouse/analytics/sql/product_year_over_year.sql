@@ -3,7 +3,8 @@
 SELECT
     *,
     current_sales - py_sales AS diff_py,
-    ['Decrease', 'No Change', 'Increase'][2 + ifnull(sign(diff_py), 0)] AS py_change
+    CASE sign(diff_py) WHEN 1 THEN 'Increase' WHEN -1 THEN 'Decrease' ELSE 'No Change' END
+        AS py_change
 FROM (
     SELECT this.*, earlier.current_sales AS py_sales
     FROM product_vs_average AS this

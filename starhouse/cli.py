@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from starhouse.plans import loads, merges
+from starhouse.plans import audit, loads, merges
 from starhouse.registry import QUERIES
 from starhouse.runtime import scratch_scope, session_builder
 from starhouse.sources import feeds
@@ -43,18 +43,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, options: Namespace) -> int:
     """Load all three layers from a source folder, and run both quality suites."""
+    run_id = options.run_id or audit.new_run_id()
+    print(f"run {run_id}")
     done = loads.refresh_warehouse(
         spark,
         options.source,
         options.warehouse,
         options.as_of,
         reset=options.reset,
-        run_id=options.run_id,
+        run_id=run_id,
         typed=options.typed,
         sales_by_month=options.sales_by_month,
     )
     verdicts = done.silver_checks.union(done.gold_checks).orderBy("check_name").collect()
-    print(f"run {done.run_id}")
     for verdict in verdicts:
         print(f"{verdict.check_name:<22}{verdict.findings:>12} findings")
     return int(options.fail_on_findings and not all(verdict.passed for verdict in verdicts))

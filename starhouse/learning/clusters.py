@@ -23,8 +23,9 @@ RESTARTS = 4
 FEWEST_PARTITIONS = 4
 CUSTOMERS_PER_PARTITION = 500_000
 
+# The tolerance is in standard deviations; below it, hardly a customer changes cluster any more.
 # The default solver fails when there are fewer distinct points than clusters.
-_KMEANS_OPTIONS = {"weightCol": "weight", "maxIter": 100, "tol": 5e-3, "solver": "row"}
+_KMEANS_OPTIONS = {"weightCol": "weight", "maxIter": 100, "tol": 0.015, "solver": "row"}
 
 
 def customer_clusters(report: DataFrame, k: int = 4) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +12,6 @@ from starhouse.operators.joins import Lookup, enrich
 from starhouse.operators.ordering import surrogate_keys
 from starhouse.operators.sizing import rereadable
 from starhouse.operators.versions import current_versions
-from starhouse.runtime import in_parallel
 
 # Published column names, in order, and the cleansed column behind each.
 _CUSTOMER_SOURCES = {
@@ -49,6 +47,9 @@ _LINE_SOURCES = {
     "price": "sls_price",
 }
 
+# Each dimension's business key, and the column in which order lines carry it.
+_LINE_KEYS = {"product_number": "sls_prd_key", "customer_id": "sls_cust_id"}
+
 CUSTOMER_COLUMNS = ("customer_key", *_CUSTOMER_SOURCES)
 PRODUCT_COLUMNS = ("product_key", *_PRODUCT_SOURCES)
 FACT_COLUMNS = (
@@ -117,37 +118,20 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return surrogate_keys(product_rows(products, categories), _PRODUCT_ORDER, "product_key")
 
 
-def fact_sales(
-    sales: DataFrame,
-    products: DataFrame,
-    customers: DataFrame,
-    columns: Sequence[str] = FACT_COLUMNS,
-    summed: Sequence[str] = (),
-) -> DataFrame:
-    """One row per order line and matching product and customer; an unmatched side gives nulls.
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per order line and matching product and customer; an unmatched side's key is null."""
+    lookups = [as_lookup(dimension, FACT_COLUMNS) for dimension in (products, customers)]
+    return join_dimensions(sales, lookups, FACT_COLUMNS)
 
-    ``columns`` may name any column of the fact or of either dimension. A dimension that gives no
-    column still multiplies lines, so it is reduced to the few business keys that it repeats. Rows
-    may be merged if some of the columns are ``summed``, as in ``enrich``.
-    """
-    reductions = [
-        partial(_lookup, products, "product_number", "_product", columns),
-        partial(_lookup, customers, "customer_id", "_customer", columns),
-    ]
-    own = {name: source for name, source in _LINE_SOURCES.items() if name in columns}
-    lines = _publish(sales, {**own, "_product": "sls_prd_key", "_customer": "sls_cust_id"})
-    lookups = []
-    for link, table in in_parallel(sales.sparkSession, reductions):
-        if "_copies" in table.columns:
-            counted = enrich(lines, (link, table))
-            repeated = counted.selectExpr("*", "explode_outer(sequence(1, _copies)) AS _copy")
-            lines = repeated.drop(link, "_copies", "_copy")
-        else:
-            lookups.append((link, table))
-    return enrich(lines, *lookups, summed=summed).selectExpr(*columns)
 
+def as_lookup(dimension: DataFrame, columns: Sequence[str]) -> Lookup:
+    """Reduce a dimension to those of ``columns`` that it has, under the order lines' key for it.
 
-def _lookup(dimension: DataFrame, business_key: str, link: str, columns: Sequence[str]) -> Lookup:
+    A dimension that has none of them still multiplies lines. All that is left of it then are the
+    few business keys that it repeats, with their number of copies.
+    """
+    (business_key,) = _LINE_KEYS.keys() & dimension.columns
+    link = _LINE_KEYS[business_key]
     wanted = [name for name in dimension.columns if name in columns]
     table = dimension.selectExpr(f"{business_key} AS {link}", *wanted)
     if not wanted:
@@ -155,5 +139,22 @@ def _lookup(dimension: DataFrame, business_key: str, link: str, columns: Sequenc
     return link, rereadable(table)
 
 
+def join_dimensions(
+    sales: DataFrame, lookups: Sequence[Lookup], columns: Sequence[str], summed: Sequence[str] = ()
+) -> DataFrame:
+    """The fact's rows with any ``columns`` of the three relations. See ``enrich`` on ``summed``."""
+    own = {name: source for name, source in _LINE_SOURCES.items() if name in columns}
+    lines = _publish(sales, own | {link: link for link, _ in lookups})
+    describing = []
+    for link, table in lookups:
+        if "_copies" in table.columns:
+            counted = enrich(lines, (link, table))
+            repeated = counted.selectExpr("*", "explode_outer(sequence(1, _copies)) AS _copy")
+            lines = repeated.drop(link, "_copies", "_copy")
+        else:
+            describing.append((link, table))
+    return enrich(lines, *describing, summed=summed).selectExpr(*columns)
+
+
 def _publish(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{source} AS {name}" for name, source in sources.items()))

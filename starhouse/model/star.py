@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from starhouse.functions.sql import assign
 from starhouse.model import gold
 from starhouse.model.gold import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS
-from starhouse.operators.joins import enrich
+from starhouse.operators.joins import Lookup, enrich
 from starhouse.operators.ordering import unique_keys
 from starhouse.runtime import in_parallel
 from starhouse.sources.extracts import Tables
@@ -32,8 +32,8 @@ GRAINS = ("month", "quarter", "year")
 
 # How each dimension is built without and with its key, and from which silver tables.
 _DIMENSIONS = {
-    "customer_key": (gold.customer_rows, gold.dim_customers, (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)),
     "product_key": (gold.product_rows, gold.dim_products, (PRODUCTS, CATEGORIES)),
+    "customer_key": (gold.customer_rows, gold.dim_customers, (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)),
 }
 
 
@@ -130,9 +130,12 @@ class DerivedStar(Star):
     def _sales(
         self, columns: Sequence[str], summed: Sequence[str], dated: bool, grain: str | None
     ) -> DataFrame:
+        def lookup(key: str) -> Lookup:
+            return gold.as_lookup(self._dimension(key, columns), columns)
+
         lines = _by_date(self._silver[SALES], "sls_order_dt", dated, grain)
-        builds = [partial(self._dimension, key, columns) for key in ("product_key", "customer_key")]
-        return gold.fact_sales(lines, *in_parallel(lines.sparkSession, builds), columns, summed)
+        lookups = in_parallel(lines.sparkSession, [partial(lookup, key) for key in _DIMENSIONS])
+        return gold.join_dimensions(lines, lookups, columns, summed)
 
     def with_any_keys(self) -> Star:
         return DerivedStar(self._silver, dense_keys=False)

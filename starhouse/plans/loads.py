@@ -20,7 +20,7 @@ from starhouse.model import gold
 from starhouse.model.layers import Layers
 from starhouse.model.silver import cleanse
 from starhouse.model.star import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, DerivedStar, StoredStar
-from starhouse.plans.audit import audited_batch, new_run_id, utc_now
+from starhouse.plans.audit import audited_batch, has_started, new_run_id, utc_now
 from starhouse.quality.suites import run_gold_suite, run_silver_suite
 from starhouse.runtime import in_parallel, scratch_scope
 from starhouse.sources import feeds
@@ -54,14 +54,12 @@ def refresh_warehouse(
 ) -> Refresh:
     """Take six text feeds through bronze, silver and gold to both reports, and check the result.
 
-    Existing objects are dropped first only if ``reset`` is set. With ``typed``, the source folder
-    holds Parquet extracts instead of text feeds. For ``sales_by_month``, see ``load_silver``.
+    Existing objects are dropped only if ``reset`` is set, and only by a run's first attempt. With
+    ``typed``, the source folder holds Parquet extracts instead of text feeds. For
+    ``sales_by_month``, see ``load_silver``.
     """
-    if reset and run_id:
-        raise ValueError("A reset starts over, so it cannot continue a run.")
-    run_id = run_id or new_run_id()
-    warehouse = Warehouse(spark, warehouse_dir)
-    if reset:
+    warehouse, run_id = Warehouse(spark, warehouse_dir), run_id or new_run_id()
+    if reset and not has_started(warehouse, run_id):
         warehouse.reset()
     if typed:
         load_bronze_extracts(warehouse, read_extracts(spark, source_dir), run_id)
@@ -74,7 +72,8 @@ def refresh_warehouse(
         partial(run_silver_suite, layers, warehouse, as_of),
         partial(run_gold_suite, layers.star, warehouse),
     ]
-    return Refresh(run_id, *in_parallel(spark, suites))
+    with scratch_scope(spark):
+        return Refresh(run_id, *in_parallel(spark, suites))
 
 
 def define_tables(layer: Layer, schemas: Mapping[str, Schema]) -> None:

@@ -38,9 +38,9 @@ FEED_QUARANTINE = "feed_quarantine"
 
 def warehouse_refresh(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Build a whole warehouse from the archived feed files, and return its customer report."""
-    root = scratch_folder(spark, "warehouse")
-    loads.refresh_warehouse(spark, _unpack_feeds(spark, folder), root, as_of)
-    return Warehouse(spark, root).gold[REPORT_CUSTOMERS]
+    warehouse = Warehouse.scratch(spark)
+    loads.refresh_warehouse(spark, _unpack_feeds(spark, folder), warehouse.root, as_of)
+    return warehouse.gold[REPORT_CUSTOMERS]
 
 
 def read_feed(spark: SparkSession, folder: str, feed: str = PRODUCTS) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
@@ -34,7 +34,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def session_builder() -> SparkSession.Builder:
@@ -45,7 +45,7 @@ def session_builder() -> SparkSession.Builder:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder below the shared location that ``spark.checkpoint.dir`` points to."""
     folder = f"{_scratch_root(spark).rstrip('/')}/{label}_{uuid.uuid4().hex}"
-    _scoped_folders.get([]).append(folder)
+    at_end_of_scope(lambda: files.remove(spark, folder))
     return folder
 
 
@@ -66,14 +66,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Finish reading the block's DataFrames inside it. Folders made outside any scope stay.
     """
-    made: list[str] = []
-    outer = _scoped_folders.set(made)
-    try:
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
         yield
-    finally:
-        _scoped_folders.reset(outer)
-        for folder in made:
-            files.remove(spark, folder)
+
+
+def at_end_of_scope(cleanup: Callable[[], object]) -> None:
+    """Have the enclosing scratch scope, if there is one, run ``cleanup`` when it ends."""
+    if scope := _scope.get():
+        scope.callback(cleanup)
 
 
 def stage(rows: DataFrame) -> DataFrame:

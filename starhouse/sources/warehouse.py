@@ -15,11 +15,12 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from starhouse.functions.sql import assign, literal, named, quoted
-from starhouse.runtime import scratch_folder
+from starhouse.runtime import at_end_of_scope, scratch_folder
 from starhouse.sources import files
 from starhouse.sources.schemas import Schema, conform, ddl
 
@@ -272,8 +273,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in shared scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """A new warehouse in shared scratch space. It goes with the enclosing scratch scope."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"))
+        for layer in warehouse.layers.values():
+            at_end_of_scope(partial(spark.sql, f"DROP SCHEMA {quoted(layer.schema)} CASCADE"))
+        return warehouse
 
     @staticmethod
     def is_at(spark: SparkSession, folder: str) -> bool:

@@ -3,9 +3,11 @@
 SELECT
     *,
     date_diff('month', first_order_date, last_order_date)::INT AS customer_lifespan,
-    ['Regular', 'New', 'VIP']
-        [2 + ifnull(sign(total_sales - 5000) * (customer_lifespan >= 12)::INT, 0)]
-        AS customer_segment
+    CASE
+        WHEN customer_lifespan >= 12 AND total_sales > 5000 THEN 'VIP'
+        WHEN customer_lifespan >= 12 AND total_sales < 5000 THEN 'Regular'
+        ELSE 'New'
+    END AS customer_segment
 FROM (
     SELECT sls_cust_id AS customer_id, sum(sls_sales)::BIGINT AS total_sales,
         min(sls_order_dt) AS first_order_date, max(sls_order_dt) AS last_order_date

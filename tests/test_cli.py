@@ -59,6 +59,22 @@ def test_feeds_are_loaded_merged_streamed_and_reported(spark, tmp_path):
     assert_rows(spark.read.parquet(str(output)), [(2023, 30, 1, 3), (2024, 7, 1, 1)])
 
 
+def test_a_reset_run_that_failed_is_finished_without_being_reset_again(spark, tmp_path):
+    source, warehouse = tmp_path / "source", Warehouse(spark, str(tmp_path / "restarted"))
+    warehouse.gold.replace("outdated", spark.range(1))
+    for feed in FEEDS.keys() - {SALES}:
+        deliver(source / feed, FEEDS[feed])
+    refresh = ("refresh", source, warehouse.root, "--reset", "--run-id", "night")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run(*refresh)
+    assert list(warehouse.gold) == []
+
+    deliver(source / SALES, FEEDS[SALES])
+    assert run(*refresh) == 0
+    report = warehouse.gold["report_customers"]
+    assert_rows(report.select("customer_name", "total_sales"), [("Ann Lee", 20)])
+
+
 @pytest.mark.parametrize(
     "name",
     ["kpi_summary", "sales_cube", "segment_sales_mix", "layer_reconciliation", "table_inventory"],

@@ -8,6 +8,7 @@ import pytest
 
 from starhouse.runtime import in_parallel, scratch_folder, scratch_scope, stage
 from starhouse.sources import files
+from starhouse.sources.warehouse import Warehouse
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names():
@@ -34,6 +35,14 @@ def test_a_scope_removes_what_it_and_its_threads_staged_and_nothing_else(spark):
     assert [files.exists(spark, path) for path in (*own, earlier)] == [False, False, True]
 
 
+def test_a_scratch_warehouse_leaves_the_catalog_with_its_scope(spark):
+    with scratch_scope(spark):
+        warehouse = Warehouse.scratch(spark)
+        warehouse.gold.replace("t", spark.range(1))
+    assert not spark.catalog.databaseExists(warehouse.gold.schema)
+    assert not files.exists(spark, warehouse.root)
+
+
 def test_all_tasks_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
