@@ -44,7 +44,8 @@ def test_the_fact_is_not_shuffled_while_the_dimensions_are_small(spark, sample):
 
 def test_only_the_needed_columns_of_the_order_lines_are_read(spark, sample):
     plan = plan_of(QUERIES["revenue_by_category"](spark, sample))
-    (scanned,) = re.findall(r"FileScan parquet \[(sls_.*?)\]", plan)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    (scanned,) = (columns for columns in scans if "sls_sales" in columns)
     needed = ["sls_prd_key", "sls_cust_id", "sls_sales", "sls_quantity", "sls_price"]
     assert re.findall(r"sls_\w+", scanned) == needed
 
