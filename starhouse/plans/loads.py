@@ -92,6 +92,16 @@ def with_order_month(lines: DataFrame) -> DataFrame:
     return assign(lines, **{ORDER_MONTH: month})
 
 
+def replace_sales_by_month(warehouse: Warehouse, lines: DataFrame) -> int:
+    """Replace the silver order lines by stamped ``lines``, in monthly partitions.
+
+    Late orders put a few lines of many months into every task. Rebalancing gathers those into
+    files of a useful size, and splits the months that are too large for one task.
+    """
+    monthly = with_order_month(lines).hint("rebalance", ORDER_MONTH)
+    return warehouse.silver.replace(SALES, monthly, partition_by=ORDER_MONTH)
+
+
 def load_bronze(warehouse: Warehouse, source_dir: str, run_id: str | None = None) -> dict[str, int]:
     """Replace the raw tables by the files in ``source_dir/<table>``; return the rows per table.
 
@@ -152,7 +162,7 @@ def load_silver(
     def load(name: str) -> int:
         rows = conform(stamp_load(cleansed[name], load_time), STORED_SILVER[name])
         if name == SALES and sales_by_month:
-            return warehouse.silver.replace(name, with_order_month(rows), ORDER_MONTH)
+            return replace_sales_by_month(warehouse, rows)
         return warehouse.silver.replace(name, rows)
 
     with audited_batch(warehouse, "silver", run_id) as batch:

@@ -5,7 +5,7 @@ written to a new folder, and only then is the catalog entry pointed at it. A job
 the earlier contents whole, and a query that is running keeps the files it started with.
 
 Each switch is also noted in a small file beside the data. That lets a session without a persistent
-metastore find the tables again. One job at a time may write to a table.
+metastore find the objects again. One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -86,16 +87,20 @@ class Layer(Mapping[str, DataFrame]):
         return f"{quoted(self.schema)}.{quoted(name)}"
 
     def open(self) -> None:
-        """Create the schema unless the catalog has it, with the tables stored in its folder."""
-        if self.spark.catalog.databaseExists(self.schema):
-            found = self.spark.catalog.getDatabase(self.schema).locationUri
-            if found != self.folder:
-                raise ValueError(f"Schema {self.schema} is stored in {found}, not {self.folder}")
-            return
-        self.spark.sql(f"CREATE SCHEMA {quoted(self.schema)} LOCATION {literal(self.folder)}")
-        for name in files.names_in(self.spark, self.folder):
+        """Create the schema if need be, and register the noted objects that the catalog lacks."""
+        schema = quoted(self.schema)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(self.folder)}")
+        found = self.spark.catalog.getDatabase(self.schema).locationUri
+        if found != self.folder:
+            raise ValueError(f"Schema {self.schema} is stored in {found}, not {self.folder}")
+        missing = [name for name in files.names_in(self.spark, self.folder) if name not in self]
+        for name in missing:
             if snapshot := self.snapshot(name):
                 self._point(name, snapshot, None)
+        for name in missing:
+            # A view spells out its tables' schemas, so it is valid only under the same names.
+            if (note := self._latest_note(name)).get("schema") == self.schema:
+                self.spark.sql(f"CREATE VIEW {self.full_name(name)} AS {note['view']}")
 
     def define(self, name: str, columns: Schema) -> None:
         """Create an empty typed table unless there is one of that name."""
@@ -137,7 +142,7 @@ class Layer(Mapping[str, DataFrame]):
         previous = self.snapshot(name) if name in self else None
         try:
             self._point(name, snapshot, previous)
-            self._note(name, snapshot)
+            self._note(name, table=asdict(snapshot))
         except Exception:
             if previous:
                 self._point(name, previous, None)
@@ -175,23 +180,22 @@ class Layer(Mapping[str, DataFrame]):
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
+        self._note(name, view=query, schema=self.schema)
 
     def drop(self, name: str) -> None:
-        """Take a table or view out of the warehouse. Its files stay."""
-        if name in self.views():
-            self.spark.sql(f"DROP VIEW {self.full_name(name)}")
-        elif self.snapshot(name):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
-            self._note(name, None)
+        """Take out a table or view that the warehouse has published. Its files stay."""
+        if note := self._latest_note(name):
+            kind = "VIEW" if "view" in note else "TABLE"
+            self.spark.sql(f"DROP {kind} IF EXISTS {self.full_name(name)}")
+            self._note(name)
 
     def snapshot(self, name: str) -> Snapshot | None:
-        """What was last published under the name."""
-        notes = self._notes(name)
-        noted = json.loads(files.read_text(self.spark, notes[-1])) if notes else None
-        if noted is None:
+        """The files of the table that was last published under the name."""
+        table = self._latest_note(name).get("table")
+        if table is None:
             return None
-        partitions = {int(value): folder for value, folder in noted["partitions"].items()}
-        return Snapshot(**noted | {"partitions": partitions})
+        partitions = {int(value): folder for value, folder in table["partitions"].items()}
+        return Snapshot(**table | {"partitions": partitions})
 
     def used_folders(self) -> set[str]:
         """The data folders, in any layer, that this layer's tables read."""
@@ -218,11 +222,16 @@ class Layer(Mapping[str, DataFrame]):
         entries = files.names_in(self.spark, folder)
         return [f"{folder}/{entry}" for entry in entries if entry.endswith(".json")]
 
-    def _note(self, name: str, snapshot: Snapshot | None) -> None:
+    def _latest_note(self, name: str) -> dict[str, Any]:
+        notes = self._notes(name)
+        return json.loads(files.read_text(self.spark, notes[-1])) if notes else {}
+
+    def _note(self, name: str, **contents: Any) -> None:
+        """Record what the name stands for from now on. An empty note marks it as dropped."""
         notes = self._notes(name)
         number = int(notes[-1].rpartition("/")[2].partition("_")[0]) + 1 if notes else 0
         path = f"{self.folder}/{name}/{_NOTES}/{number:010}_{uuid.uuid4().hex[:8]}.json"
-        files.write_text(self.spark, path, json.dumps(snapshot and asdict(snapshot)))
+        files.write_text(self.spark, path, json.dumps(contents))
 
     def _point(self, name: str, new: Snapshot, old: Snapshot | None) -> None:
         """Bring the catalog entry from ``old`` to ``new``. Only a new shape recreates it."""

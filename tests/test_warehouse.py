@@ -55,6 +55,13 @@ def test_a_new_session_finds_the_latest_contents(warehouse, layer):
     assert_rows(reopened(warehouse).silver["t"], [ROWS[0], ROWS[2]])
 
 
+def test_opening_restores_what_the_catalog_has_lost(spark, warehouse, layer):
+    layer.publish_view("a_view", f"SELECT id FROM {layer.full_name('t')} WHERE id = 4")
+    spark.sql(f"DROP VIEW {layer.full_name('a_view')}")
+    spark.sql(f"DROP TABLE {layer.full_name('t')}")
+    assert_rows(Warehouse(spark, warehouse.root).silver["a_view"], [(4,)])
+
+
 def test_retyping_goes_both_ways(layer):
     maintenance.retype_column(layer, "t", "day", "date")
     assert_rows(layer["t"].select("day"), [(date(2020, 2, 29),), *[(None,)] * 3])
