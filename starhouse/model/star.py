@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -69,8 +69,8 @@ class Star(ABC):
     ) -> DataFrame:
         """The rows that ``sales`` describes."""
 
-    def with_any_keys(self) -> Star:
-        """The same star for work that counts or groups by surrogate keys but never shows them."""
+    def with_any_keys(self, shown: Collection[str] = ()) -> Star:
+        """The same star for work that only counts or groups by keys, except those ``shown``."""
         return self
 
     def tables(self) -> Tables:
@@ -114,7 +114,7 @@ class DerivedStar(Star):
     only once they are asked for, and is sorted for them only if their values matter.
     """
 
-    def __init__(self, silver: Tables, dense_keys: bool = True):
+    def __init__(self, silver: Tables, dense_keys: Collection[str] = tuple(_DIMENSIONS)):
         self._silver = silver
         self._dense_keys = dense_keys
         self._keyed: dict[str, DataFrame] = {}
@@ -137,8 +137,8 @@ class DerivedStar(Star):
         lookups = in_parallel(lines.sparkSession, [partial(lookup, key) for key in _DIMENSIONS])
         return gold.join_dimensions(lines, lookups, columns, summed)
 
-    def with_any_keys(self) -> Star:
-        return DerivedStar(self._silver, dense_keys=False)
+    def with_any_keys(self, shown: Collection[str] = ()) -> Star:
+        return DerivedStar(self._silver, dense_keys=shown)
 
     def _dimension(self, key: str, columns: Sequence[str]) -> DataFrame:
         if key not in self._keyed:
@@ -146,9 +146,8 @@ class DerivedStar(Star):
             inputs = [self._silver[name] for name in sources]
             if key not in columns:
                 return unnumbered(*inputs)
-            self._keyed[key] = (
-                numbered(*inputs) if self._dense_keys else unique_keys(unnumbered(*inputs), key)
-            )
+            dense = key in self._dense_keys
+            self._keyed[key] = numbered(*inputs) if dense else unique_keys(unnumbered(*inputs), key)
         return self._keyed[key]
 
 
