@@ -44,11 +44,16 @@ def session_builder() -> SparkSession.Builder:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder below the shared location that ``spark.checkpoint.dir`` points to."""
-    folder = f"{_scratch_root(spark).rstrip('/')}/{label}_{uuid.uuid4().hex}"
+    folder = lasting_path(spark, label)
     at_end_of_scope(lambda: files.remove(spark, folder))
     return folder
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """Name a new shared path that outlives every scope, for files that new executors must fetch."""
+    return f"{_scratch_root(spark).rstrip('/')}/{label}_{uuid.uuid4().hex}"
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_BYTES_PER_CALL = 4 * 1024 * 1024
+
 
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -48,11 +50,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears complete or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create a file that appears complete or not at all."""
     store, located = _locate(spark, path)
     draft = located.suffix(".draft")
     stream = store.create(draft, False)
     try:
-        stream.write(text.encode())
+        for start in range(0, len(data), _BYTES_PER_CALL):
+            stream.write(data[start : start + _BYTES_PER_CALL])
     finally:
         stream.close()
     if not store.rename(draft, located):
