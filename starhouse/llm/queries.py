@@ -7,8 +7,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.llm import exact_dedup, mixing, packing, quality, url_filter
+from starhouse.functions.sql import literal
+from starhouse.llm import (
+    exact_dedup,
+    lm_scoring,
+    mixing,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    substring_dedup,
+    url_filter,
+)
 from starhouse.llm.boosting import Forest
+from starhouse.llm.pii_patterns import PATTERNS
 from starhouse.runtime import literal_rows
 
 TOKENIZER = "word_bpe_49k.json"
@@ -47,13 +59,29 @@ def quality_model(docs: DataFrame, folder: str) -> Forest:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     docs = read_table(spark, folder, "documents")
-    return piece_checksums(packing.pack_documents(docs, tokenizer_file(), END_ID))
+    return packing.pack_documents(docs, tokenizer_file(), END_ID).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable each document is from the trigrams of all the others."""
+    return lm_scoring.score_documents(read_table(spark, folder, "documents"))
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a CRC-32 in place of their ids."""
-    return pieces.selectExpr(
-        *("crc32(ids) AS ids_crc32" if name == "ids" else name for name in pieces.columns)
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the pattern matches, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    matches = f"filter(spans, span -> span.kind IN ({', '.join(map(literal, PATTERNS))}))"
+    return pii.find_personal_data(docs, pii.fit_without_annotations(docs)).selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}"
+            for kind in PATTERNS
+        ),
+        f"sha2({listed.format(matches)}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
     )
 
 
@@ -64,6 +92,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages that repeat, and a digest of what is left."""
+    return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and predicted label, and whether its label was held out."""
     docs = read_table(spark, folder, "documents")
@@ -83,6 +122,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its class of near copies, by shingles of four words."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")

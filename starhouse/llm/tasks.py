@@ -44,12 +44,23 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema in Spark's notation."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def parts_for(rows: DataFrame, amount: int, per_part: int) -> int:
+    """Into how many parts to divide an amount of work: at least the session's shuffle partitions."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-amount // per_part))
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into columns, which come in the order of ``schema``."""
     ship_library(rows.sparkSession)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):

@@ -5,7 +5,7 @@ A word is a maximal run of characters other than ASCII white space.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,27 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return hashes
 
 
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash every stretch of ``width`` bytes, by joining the hashes of two shorter ones."""
+    return sliding(mix(data), width, lambda left, right: mix(left * GOLDEN + right))
+
+
+def sliding(values: np.ndarray, width: int, join: Callable[..., np.ndarray]) -> np.ndarray:
+    """Fold every window of ``width`` values in few passes. ``join`` gets two that may overlap."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = join(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def word_counts(texts: pa.Array) -> np.ndarray:
+    """The number of words in each text."""
+    data, offsets = terminated_bytes(texts)
+    return np.diff(np.searchsorted(true_runs(~is_space(data))[0], offsets))
+
+
 def word_hashes(texts: pa.Array) -> Ragged:
     """The words of each text, with A-Z lower-cased."""
     data, offsets = terminated_bytes(texts)
