@@ -8,7 +8,7 @@ shard takes its own range of every source's permuted blocks and shuffles their d
 
 Sizes are in words, and a null text has none. Documents are taken whole, so a source misses its
 target by half a document at most; one without words is never taken. Null is a source like any
-other. Rows that share source and ``doc_id`` count as one document and are taken together.
+other. Rows that agree in id, text and source count as one document of their joint size.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.sql import assign, literal, named
+from starhouse.llm.documents import LOCATOR
 from starhouse.llm.text import WORD_PATTERN
 from starhouse.operators.joins import enrich
 from starhouse.operators.ordering import rank_with_running_sum
@@ -55,9 +56,8 @@ class Mix:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` as often as drawn. Each shard lies in one partition, in its order."""
-        rows = docs.selectExpr("struct(*) AS document")
-        same = "document.doc_id <=> doc_id AND string(document.source) <=> source"
-        drawn = rows.join(self.draws, F.expr(same))
+        rows = docs.select(*named(document="struct(*)", locator=LOCATOR, key=_SOURCE_KEY))
+        drawn = rows.join(self.draws, ["locator", "key"])
         ordered = drawn.repartition("shard").sortWithinPartitions("shard", "position")
         return ordered.select("document.*")
 
@@ -92,16 +92,17 @@ def mix_sources(
     counted = docs.selectExpr(
         "bigint(doc_id) AS doc_id",
         "string(source) AS source",
+        f"{LOCATOR} AS locator",
         f"regexp_count(coalesce(text, ''), {literal(WORD_PATTERN)}) AS size",
     )
-    sizes = stage(counted.groupBy("doc_id", "source").agg(*named(size="sum(size)")))
+    sizes = stage(counted.groupBy("doc_id", "source", "locator").agg(*named(size="sum(size)")))
     sources, seen = stage_measured(
         assign(_targets(sizes, weight, budget, most_epochs), quota=f"ceil(target / {block_words})"),
         words="coalesce(sum(target), 0)",
     )
     shards = shards or max(FEWEST_SHARDS, round(seen["words"] / SHARD_WORDS))
 
-    order = ["source", F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
+    order = ["source", F.xxhash64(F.lit(seed), "locator"), "locator"]
     laid_out, _ = rank_with_running_sum(sizes, order, "size", rank="serial", running="reached")
     documents = enrich(assign(laid_out, key=_SOURCE_KEY), ("key", sources.drop("source")))
 
@@ -120,6 +121,8 @@ def mix_sources(
         "epoch",
         "shard",
         f"row_number() OVER ({shuffled}) - 1 AS position",
+        "locator",
+        "key",
     )
     described = documents.select("serial", "doc_id", "source", "size", "source_size", "target")
     return Mix(described, draws)
