@@ -18,7 +18,7 @@ import pyarrow as pa
 
 from starhouse.llm.arrays import Ragged, cut, mix, offsets_of, true_runs
 from starhouse.llm.pii_patterns import Span
-from starhouse.llm.skip_chain import CHAIN, SKIP, Graph
+from starhouse.llm.skip_chain import CHAIN, NO_FEATURE, SKIP, Graph
 from starhouse.llm.text import hash_spans, lower_case, terminated_bytes, within, word_hashes
 
 Cue = IntEnum("Cue", "NONE TITLE NAMING SECRET ACCOUNT FILLER", start=0)
@@ -36,7 +36,7 @@ CUE_WORDS = {
 }
 
 # The number of values of each feature that ``_features`` gives.
-_FEATURE_SIZES = (2 * len(Shape), len(Cue) * len(Shape), len(Cue) * len(Gap))
+_FEATURE_SIZES = (2 * len(Shape), len(Cue) * len(Shape), len(Cue) * len(Gap), len(Shape) ** 2)
 FEATURE_COUNT = sum(_FEATURE_SIZES)
 
 _LONG_NUMBER_DIGITS = 7
@@ -86,8 +86,9 @@ def find_mentions(texts: pa.Array, matches: Sequence[Sequence[Span]]) -> Mention
     groups = np.where(vague, mix(tokens), keys + mix(rows))
     chosen = np.flatnonzero(np.isin(groups, groups[signs]))
 
-    features = _features(shapes[chosen], matched[chosen], cues[chosen], gaps[chosen])
     follows = (np.diff(chosen, prepend=-2) == 1) & adjoins[chosen]
+    features = _features(shapes[chosen], matched[chosen], cues[chosen], gaps[chosen], follows)
+    features[~signs[chosen]] = NO_FEATURE
     graph = Graph(features, *_edges(follows, groups[chosen]))
     return Mentions(rows[chosen], first[chosen], last[chosen], matched[chosen], graph)
 
@@ -180,10 +181,17 @@ def _cues(
 
 
 def _features(
-    shapes: np.ndarray, matched: np.ndarray, cues: np.ndarray, gaps: np.ndarray
+    shapes: np.ndarray, matched: np.ndarray, cues: np.ndarray, gaps: np.ndarray, follows: np.ndarray
 ) -> np.ndarray:
-    values = [matched * len(Shape) + shapes, cues * len(Shape) + shapes, cues * len(Gap) + gaps]
-    return np.column_stack(values) + offsets_of(np.array(_FEATURE_SIZES))[:-1]
+    values = [
+        matched * len(Shape) + shapes,
+        cues * len(Shape) + shapes,
+        cues * len(Gap) + gaps,
+        np.roll(shapes, 1) * len(Shape) + shapes,
+    ]
+    features = np.column_stack(values) + offsets_of(np.array(_FEATURE_SIZES))[:-1]
+    features[~follows, -1] = NO_FEATURE
+    return features
 
 
 def _edges(follows: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

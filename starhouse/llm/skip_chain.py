@@ -2,6 +2,9 @@
 
 Besides the chain between neighbouring tokens, skip edges join distant mentions of the same word.
 That makes loops, so marginals come from loopy belief propagation, in training and in use alike.
+
+An edge rewards equal labels, all by the same learned amount. A mention without features therefore
+follows the others and adds no evidence of its own, however often it is repeated.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 CHAIN, SKIP = 0, 1
+NO_FEATURE = -1
 SWEEPS = 6
 
 
@@ -26,34 +30,34 @@ class Graph:
 
 @dataclass(frozen=True)
 class SkipChain:
-    """Log potentials: ``unary`` by feature and label, ``pairwise`` by edge kind and both labels."""
+    """Log potentials: ``unary`` by feature and label, and the ``agreement`` by kind of edge."""
 
     unary: np.ndarray
-    pairwise: np.ndarray
+    agreement: np.ndarray
 
     def marginals(self, graph: Graph, sweeps: int = SWEEPS) -> tuple[np.ndarray, np.ndarray]:
-        """The label probabilities of each token, and the joint ones of each edge.
+        """The label probabilities of each token, and the chance that each edge's ends agree.
 
         Every sweep updates all messages at once. Their number is fixed, so that a document's
         result does not depend on the others in its batch.
         """
-        local, edges = self.unary[graph.features].sum(axis=1), len(graph.kinds)
+        weights = np.vstack([self.unary, np.zeros_like(self.unary[:1])])
+        local, edges = weights[graph.features].sum(axis=1), len(graph.kinds)
         senders = np.concatenate([graph.sources, graph.targets])
         receivers = np.roll(senders, edges)
-        forward = np.exp(self.pairwise)[graph.kinds]
-        potentials = np.concatenate([forward, forward.transpose(0, 2, 1)])
+        bonus = np.expm1(self.agreement)[graph.kinds]
         messages, beliefs = np.zeros((2 * edges, local.shape[1])), local
 
         def without_reply() -> np.ndarray:
             return _softmax(beliefs[senders] - np.roll(messages, edges, axis=0))
 
         for _ in range(sweeps):
-            messages = np.log(np.einsum("es,esr->er", without_reply(), potentials))
+            messages = np.log1p(np.tile(bonus, 2)[:, None] * without_reply())
             received = [np.bincount(receivers, label, len(local)) for label in messages.T]
             beliefs = local + np.column_stack(received)
         ends = without_reply()
-        joint = ends[:edges, :, None] * forward * ends[edges:, None, :]
-        return _softmax(beliefs), joint / joint.sum(axis=(1, 2), keepdims=True)
+        alike = (ends[:edges] * ends[edges:]).sum(axis=1)
+        return _softmax(beliefs), alike * (1 + bonus) / (1 + alike * bonus)
 
 
 def fit_skip_chain(
@@ -65,19 +69,17 @@ def fit_skip_chain(
     ridge: float = 0.05,
 ) -> SkipChain:
     """Raise the penalised likelihood of ``labels`` by RMSProp, on observed less expected counts."""
-    model = SkipChain(np.zeros((feature_count, label_count)), np.zeros((2, label_count, label_count)))
-    truth = np.eye(label_count)[labels]
-    true_pairs = truth[graph.sources, :, None] * truth[graph.targets, None, :]
-    has_feature, has_kind = np.eye(feature_count)[graph.features].sum(axis=1), np.eye(2)[graph.kinds]
-    history = [np.zeros_like(weights) for weights in (model.unary, model.pairwise)]
-    for _ in range(steps):
-        tokens, pairs = model.marginals(graph)
-        surpluses = has_feature.T @ (truth - tokens), np.tensordot(has_kind.T, true_pairs - pairs, 1)
-        for weights, surplus, squares in zip((model.unary, model.pairwise), surpluses, history):
+    model = SkipChain(np.zeros((feature_count, label_count)), np.zeros(2))
+    truth, agree = np.eye(label_count)[labels], labels[graph.sources] == labels[graph.targets]
+    has_feature = np.eye(feature_count + 1, feature_count)[graph.features].sum(axis=1)
+    history = [np.zeros_like(weights) for weights in (model.unary, model.agreement)]
+    for step in range(steps):
+        tokens, edges = model.marginals(graph)
+        surpluses = has_feature.T @ (truth - tokens), np.bincount(graph.kinds, agree - edges, 2)
+        for weights, surplus, squares in zip((model.unary, model.agreement), surpluses, history):
             gradient = surplus - ridge * weights
-            squares *= 0.9
-            squares += gradient**2
-            weights += 0.3 * gradient / np.sqrt(squares + 1e-8)
+            squares[:] = 0.9 * squares + gradient**2
+            weights += (1 - step / steps) * gradient / np.sqrt(squares + 1e-8)
     return model
 
 
