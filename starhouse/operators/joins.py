@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from math import isqrt
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -91,12 +92,15 @@ def salted_left_join(
     hot_in_rows: Sequence[Any],
     hot_in_table: Sequence[Any] = (),
 ) -> DataFrame:
-    """A left join that spreads each hot key's rows and copies their partners to meet them."""
-    hot_in_table = [value for value in hot_in_table if value not in hot_in_rows]
+    """A left join that spreads each hot key's rows and copies their partners to meet them.
+
+    A key that is hot on both sides gets a square grid of salts. Each side is spread along one of
+    its axes and copied along the other, so every pair meets in exactly one cell.
+    """
     if not hot_in_rows and not hot_in_table:
         return rows.join(table, key, "left")
-    left = rows.withColumn("_salt", _salts(rows, key, spread=hot_in_rows, copy=hot_in_table))
-    right = table.withColumn("_salt", _salts(table, key, spread=hot_in_table, copy=hot_in_rows))
+    left = rows.withColumn("_salt", _salts(rows, key, hot_in_rows, hot_in_table, across=True))
+    right = table.withColumn("_salt", _salts(table, key, hot_in_table, hot_in_rows, across=False))
     joined = left.join(assign(right, _met="true"), [key, "_salt"], "left")
     # A key that is hot in the table has partners, so a copy that met none of them is surplus.
     return joined.where(f"_met OR NOT {_is_among(key, hot_in_table)}").drop("_salt", "_met")
@@ -113,16 +117,23 @@ def _merged(rows: DataFrame, summed: Sequence[str]) -> DataFrame:
     return rows.groupBy(*others).agg(*named(**{name: f"sum({quoted(name)})" for name in summed}))
 
 
-def _salts(side: DataFrame, key: str, spread: Sequence[Any], copy: Sequence[Any]) -> Column:
-    """One salt for a row to spread, every salt for a row to copy, and 0 for all others.
+def _salts(
+    side: DataFrame, key: str, spread: Sequence[Any], copy: Sequence[Any], across: bool
+) -> Column:
+    """One salt for a row to spread, all for a row to copy, a line of the grid for both, or else 0.
 
     A salt comes from the row and its input partition. So a retried task sends each row where the
     first attempt did, and identical rows are spread as widely as they were read.
     """
     count = max(FEWEST_SALTS, int(side.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    one = f"pmod(hash(spark_partition_id(), {', '.join(map(quoted, side.columns))}), {count})"
+    width = isqrt(count)
+    drawn = f"hash(spark_partition_id(), {', '.join(map(quoted, side.columns))})"
+    stride, step = (width, 1) if across else (1, width)
+    first = f"pmod({drawn}, {width}) * {stride}"
+    both = _is_among(key, [value for value in spread if value in copy])
     return F.expr(
-        f"explode(CASE WHEN {_is_among(key, spread)} THEN array({one})"
+        f"explode(CASE WHEN {both} THEN sequence({first}, {first} + {step * (width - 1)}, {step})"
+        f" WHEN {_is_among(key, spread)} THEN array(pmod({drawn}, {count}))"
         f" WHEN {_is_among(key, copy)} THEN sequence(0, {count - 1}) ELSE array(0) END)"
     )
 

@@ -20,10 +20,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(_plan(rows).stats().sizeInBytes()))
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The rows, staged if reading them again would repeat a shuffle."""
+    return stage(rows) if _SHUFFLING_STEP.search(_plan(rows).toString()) else rows
+
+
 def rereadable(rows: DataFrame) -> DataFrame:
     """The rows in a form that is cheap to read again: staged, if many and behind a shuffle."""
-    large = estimated_bytes(rows) > _spark_threshold(rows)
-    return stage(rows) if large and _SHUFFLING_STEP.search(_plan(rows).toString()) else rows
+    return computed_once(rows) if estimated_bytes(rows) > _spark_threshold(rows) else rows
 
 
 def fits_broadcast(table: DataFrame) -> bool:

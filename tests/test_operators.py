@@ -48,6 +48,13 @@ def test_a_hot_key_in_the_table_is_spread(shuffling_spark):
     assert largest_share(joined) < 0.2
 
 
+def test_a_key_that_is_hot_on_both_sides_meets_in_a_grid(shuffling_spark):
+    rows, table = (shuffling_spark.range(600).selectExpr("7 AS k", f"id AS {n}") for n in "ab")
+    joined = joins.salted_left_join(rows, table, "k", [7], [7])
+    assert joined.count() == joined.distinct().count() == 600 * 600
+    assert largest_share(joined) < 0.25
+
+
 def test_identical_rows_are_spread_too(shuffling_spark):
     rows = shuffling_spark.range(0, 90_000, 1, 60).selectExpr("if(id % 3 = 0, 7, id) AS k")
     table = shuffling_spark.range(100).selectExpr("id AS k", "id AS v")
