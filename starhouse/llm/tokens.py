@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -12,17 +14,19 @@ from tokenizers import Tokenizer
 
 from starhouse.llm.arrays import Ragged, offsets_of
 
-# The memory is emptied when it passes this size. An entry costs about 150 bytes beside its data.
-MEMORY_BYTES = 160 << 20
+# A full memory forgets its newer half. The older one has the frequent words, as they came first.
+MEMORY_BYTES = 64 << 20
 
-_WORDS_PER_CALL = 4096
+_TEXTS_PER_CALL = 1024
+_PUNCTUATION = ".,;:!?#$%&*)"
 
 
 class Encoder:
     """Gives the ids of a ``tokenizers`` definition, without special tokens.
 
-    A tokenizer that drops white space encodes each word on its own. Then only new words go through
-    it, which is many times faster on natural text. Any other tokenizer gets the whole texts.
+    Some tokenizers ignore case, drop white space and encode words apart from their punctuation.
+    Then only the words that are new have to go through them, which is many times faster on natural
+    text. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -30,42 +34,70 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        probe = " It's  42,\tor\n\n(so)\r\nthey\x0b\x0csay. "
-        self.by_word = np.array_equal(self._whole([probe]).values, self._whole(probe.split()).values)
+        self._memory = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = "|".join(re.escape(token.content.lower()) for token in added)
+        probe = " It's  42\tOr\n\n(so)\r\nI\x0b\x0c" + " Say".join(_PUNCTUATION)
+        words = _detach_punctuation(pc.ascii_lower(pa.array([probe]))).flatten().to_pylist()
+        self.by_word = self._units(probe) == [unit for word in words for unit in self._units(word)]
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, which must not be null."""
         if not self.by_word:
-            return self._whole(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        distinct = self._recall(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = distinct.take(coded.indices.to_numpy())
-        return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
-
-    def _recall(self, words: list[str]) -> Ragged:
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            places = new[start : start + _WORDS_PER_CALL]
-            encoded = self._whole([words[place] for place in places]).to_binary().to_pylist()
-            for place, ids in zip(places, encoded):
-                found[place] = self._known[words[place]] = ids
-                self._known_bytes += 150 + len(words[place]) + len(ids)
-        return Ragged.from_binary(pa.array(found, pa.binary()), self.dtype)
-
-    def _whole(self, texts: list[str]) -> Ragged:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return Ragged(np.fromiter(chain.from_iterable(ids), self.dtype), offsets_of(lengths))
+            return self._whole(texts)
+        lowered = pc.ascii_lower(texts)
+        # An added token is matched before case is dropped, and may hold punctuation.
+        special = pc.match_substring_regex(lowered, self._added_tokens or "$.")
+        words = pc.ascii_split_whitespace(pc.if_else(special, "", lowered))
+        ids = _from_parts(words, lambda new: _from_parts(_detach_punctuation(new), self._recall))
+        whole = self._whole(texts.filter(special)).to_binary()
+        return Ragged.from_binary(pc.replace_with_mask(ids.to_binary(), special, whole), self.dtype)
+
+    def _units(self, text: str) -> list[str]:
+        """The stretches that the tokenizer's model encodes one by one."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [unit for unit, _ in splitter.pre_tokenize_str(text)]
+
+    def _recall(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words. The memory is looked up in them, as it is the larger."""
+        while self._memory.nbytes > MEMORY_BYTES:
+            self._memory = self._memory.slice(0, len(self._memory) // 2)
+        places = pc.index_in(self._memory["word"], words)
+        known = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
+        unknown = words.take(new)
+        learned = pa.table({"word": unknown, "ids": self._whole(unknown).to_binary()})
+        found = pa.concat_tables([self._memory.filter(places.is_valid()), learned])["ids"]
+        self._memory = pa.concat_tables([self._memory, learned]).combine_chunks()
+        ids = Ragged.from_binary(found.combine_chunks(), self.dtype)
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _whole(self, texts: pa.Array) -> Ragged:
+        values, lengths = [np.zeros(0, self.dtype)], []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts.slice(start, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
+            values.append(np.fromiter(chain.from_iterable(ids), self.dtype))
+            lengths += map(len, ids)
+        return Ragged(np.concatenate(values), offsets_of(np.array(lengths, np.int64)))
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """This process's encoder, which keeps its words from one task to the next."""
     return Encoder(definition)
+
+
+def _detach_punctuation(words: pa.Array) -> pa.ListArray:
+    spaced = pc.replace_substring_regex(words, f"([a-z])([{_PUNCTUATION}])", r"\1 \2")
+    return pc.ascii_split_whitespace(spaced)
+
+
+def _from_parts(parts: pa.ListArray, encode: Callable[[pa.Array], Ragged]) -> Ragged:
+    """The ids of each list of strings, for which ``encode`` sees every distinct string once."""
+    coded = parts.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices.to_numpy())
+    return Ragged(ids.values, ids.offsets[parts.offsets.to_numpy()])
