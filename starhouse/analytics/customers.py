@@ -36,17 +36,30 @@ def segment_sales_mix(star: Star, as_of: date) -> DataFrame:
     both a customer and a product.
     """
     keys, age = ["customer_key", "product_key"], years_crossed("birthdate", literal(as_of))
-    columns = (*keys, "birthdate", "order_date", "sales_amount", "quantity")
-    aged = assign(star.with_any_keys().sales(*columns, dated=True), age_group=bands.age_group(age))
-    sales = stage(aged.drop("birthdate"))
-
-    buyers = sales.groupBy("customer_key").agg(*named(customer_segment=_SEGMENT))
-    goods = sales.groupBy("product_key").agg(
+    sales = star.with_any_keys().sales(
+        *keys, "birthdate", "order_date", dated=True, summed=["sales_amount", "quantity"]
+    )
+    totals = {"sales_amount": "sum(sales_amount)", "quantity": "sum(quantity)"}
+    purchases = stage(
+        sales.groupBy(*keys, *named(age_group=bands.age_group(age))).agg(
+            *named(**totals, first_day="min(order_date)", last_day="max(order_date)")
+        )
+    )
+    goods = purchases.groupBy("product_key").agg(
         *named(product_segments=bands.product_segment("sum(sales_amount)"))
     )
-    labelled = enrich(sales.dropna(subset=keys), ("product_key", goods), ("customer_key", buyers))
-    mix = labelled.groupBy("customer_segment", "age_group", "product_segments")
-    return mix.agg(*named(**SALES_MEASURES))
+    # A customer is down to a row per product segment here, so a window can judge them.
+    shares = (
+        enrich(purchases.where("customer_key IS NOT NULL"), ("product_key", goods))
+        .groupBy("customer_key", "age_group", "product_segments")
+        .agg(*named(**totals, first_day="min(first_day)", last_day="max(last_day)"))
+    )
+    own = "OVER (PARTITION BY customer_key)"
+    lifespan = months_crossed(f"min(first_day) {own}", f"max(last_day) {own}")
+    judged = assign(shares, lifespan=lifespan, spent=f"sum(sales_amount) {own}")
+    segment = named(customer_segment=bands.customer_segment("lifespan", "spent"))
+    mix = judged.where("product_segments IS NOT NULL")
+    return mix.groupBy(*segment, "age_group", "product_segments").agg(*named(**SALES_MEASURES))
 
 
 def customer_revenue_concentration(star: Star) -> DataFrame:

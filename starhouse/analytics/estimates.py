@@ -33,18 +33,16 @@ def monthly_activity(sales: DataFrame) -> DataFrame:
 
 def active_customers(activity: DataFrame) -> DataFrame:
     """Customers and orders per month, per year and overall, from the monthly sketches alone."""
-    periods = activity.selectExpr(
-        f"stack(3, 'month', month, 'year', {year_start('month')}, 'all', NULL)"
-        " AS (grain, period_start)",
-        "*",
+    measures = named(
+        line_count="coalesce(sum(line_count), 0)",
+        approx_customers="hll_sketch_estimate(hll_union_agg(customers))",
+        approx_orders="hll_sketch_estimate(hll_union_agg(orders))",
     )
-    return periods.groupBy("grain", "period_start").agg(
-        *named(
-            line_count="sum(line_count)",
-            approx_customers="hll_sketch_estimate(hll_union_agg(customers))",
-            approx_orders="hll_sketch_estimate(hll_union_agg(orders))",
-        )
+    periods = activity.selectExpr(
+        f"stack(2, 'month', month, 'year', {year_start('month')}) AS (grain, period_start)", "*"
     )
+    overall = activity.agg(*named(grain="'all'", period_start="date(NULL)"), *measures)
+    return periods.groupBy("grain", "period_start").agg(*measures).unionByName(overall)
 
 
 def order_value_quantiles(sales: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.analytics.trends import MEAN_PRICE
 from starhouse.functions.dates import years_crossed
 from starhouse.functions.numbers import whole_mean
 from starhouse.functions.sql import literal, named
@@ -58,11 +59,12 @@ def customer_age_range(star: Star, as_of: date) -> DataFrame:
 
 def sales_measures(star: Star) -> DataFrame:
     """Total sales, units, mean price and distinct orders, from one pass over the fact."""
-    return star.sales("order_number", "sales_amount", "quantity", "price").agg(
+    measures = ["sales_amount", "quantity", "price", "priced_lines"]
+    return star.sales("order_number", summed=measures).agg(
         *named(
             total_sales_amount="sum(sales_amount)",
             total_items_sold="sum(quantity)",
-            avg_selling_price=whole_mean("price"),
+            avg_selling_price=MEAN_PRICE,
             total_orders="count(DISTINCT order_number)",
         )
     )
@@ -71,10 +73,11 @@ def sales_measures(star: Star) -> DataFrame:
 def entity_counts(star: Star) -> DataFrame:
     """How many products and customers there are, and how many customers have ordered."""
     star = star.with_any_keys()
+    buyers = star.sales("customer_key", summed=["lines"]).select("customer_key")
     entities = {
         "total_products": star.products("product_number"),
         "total_customers": star.customers("customer_key"),
-        "ordering_customers": star.sales("customer_key").dropna().distinct(),
+        "ordering_customers": buyers.dropna().distinct(),
     }
     members = labelled_union("entity", {name: rows.select() for name, rows in entities.items()})
     return members.agg(*named(**{name: f"count_if(entity = '{name}')" for name in entities}))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starhouse.functions.dates import month_label, month_start, year_start
-from starhouse.functions.numbers import whole_mean
+from starhouse.functions.numbers import whole_mean, whole_quotient
 from starhouse.functions.sql import assign, named
 from starhouse.model.star import Star
 from starhouse.operators.summaries import so_far, trend, versus_average, versus_previous
@@ -19,13 +19,15 @@ SALES_MEASURES = {
     "total_quantity": "sum(quantity)",
 }
 
+MEAN_PRICE = whole_quotient("sum(price)", "sum(priced_lines)")
+
 YEAR = "year(order_date)"
 MONTH_OF_YEAR = "month(order_date)"
 
 
 def sales_by_day(star: Star) -> DataFrame:
     """Sales per order date."""
-    sales = star.sales("order_date", "sales_amount", dated=True)
+    sales = star.sales("order_date", dated=True, summed=["sales_amount"])
     return trend(sales, {"order_date": "order_date"}, total_sales="sum(sales_amount)")
 
 
@@ -97,15 +99,15 @@ def product_month_over_month(star: Star) -> DataFrame:
 
 
 def _monthly_sales(star: Star) -> DataFrame:
-    sales = star.sales("order_date", "sales_amount", dated=True)
+    sales = star.sales("order_date", dated=True, summed=["sales_amount"])
     months = sales.groupBy(*named(order_date=month_start("order_date")))
     return months.agg(*named(total_sales="sum(sales_amount)"))
 
 
 def _yearly_progress(star: Star) -> DataFrame:
-    sales = star.sales("order_date", "sales_amount", "price", dated=True)
+    sales = star.sales("order_date", dated=True, summed=["sales_amount", "price", "priced_lines"])
     years = sales.groupBy(*named(order_date=year_start("order_date"))).agg(
-        *named(total_sales="sum(sales_amount)", avg_price=whole_mean("price"))
+        *named(total_sales="sum(sales_amount)", avg_price=MEAN_PRICE)
     )
     return assign(
         years,

@@ -29,6 +29,11 @@ def literal(value: str | int | float | date | None) -> str:
     return str(value)
 
 
+def never_null(value: str) -> str:
+    """A value as text in which null is one more value, for a join that lets nulls match."""
+    return f"coalesce('=' || {value}, '')"
+
+
 def first_match(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
     """The first label whose condition holds. A condition that is unknown does not hold."""
     branches = " ".join(f"WHEN {test} THEN {literal(label)}" for label, test in conditions.items())

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starhouse.functions.sql import named
+from starhouse.functions.sql import assign
 from starhouse.operators.cleansing import prefer_source
 from starhouse.operators.joins import Lookup, enrich
 from starhouse.operators.ordering import surrogate_keys
 from starhouse.operators.sizing import rereadable
 from starhouse.operators.versions import current_versions
+from starhouse.sources.extracts import Tables
+from starhouse.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS
 
 # Published column names, in order, and the cleansed column behind each.
 _CUSTOMER_SOURCES = {
@@ -47,8 +50,15 @@ _LINE_SOURCES = {
     "price": "sls_price",
 }
 
-# Each dimension's business key, and the column in which order lines carry it.
-_LINE_KEYS = {"product_number": "sls_prd_key", "customer_id": "sls_cust_id"}
+# Terms for ``summed``, by which counts and means of fact rows become sums as well.
+TERMS = {
+    "lines": "1L",
+    "numbered_lines": "bigint(order_number IS NOT NULL)",
+    "valued_lines": "bigint(sales_amount IS NOT NULL)",
+    "priced_lines": "bigint(price IS NOT NULL)",
+    "unit_price": "try_divide(sales_amount, quantity)",
+    "unit_priced_lines": "bigint(try_divide(sales_amount, quantity) IS NOT NULL)",
+}
 
 CUSTOMER_COLUMNS = ("customer_key", *_CUSTOMER_SOURCES)
 PRODUCT_COLUMNS = ("product_key", *_PRODUCT_SOURCES)
@@ -107,54 +117,95 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     return _publish(enrich(current, ("cat_id", lookup)), _PRODUCT_SOURCES)
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """The customer dimension, numbered from 1 by customer id."""
-    rows = customer_rows(customers, demographics, locations)
-    return surrogate_keys(rows, _CUSTOMER_ORDER, "customer_key")
+@dataclass(frozen=True)
+class Dimension:
+    """How a dimension is built and keyed. Order lines carry its ``business_key`` as ``link``."""
+
+    key: str
+    business_key: str
+    link: str
+    order: Sequence[str]
+    build: Callable[..., DataFrame]
+    sources: Sequence[str]
+
+    def rows(self, silver: Tables) -> DataFrame:
+        """Its rows, not yet numbered."""
+        return self.build(*(silver[name] for name in self.sources))
 
+    def numbered(self, silver: Tables) -> DataFrame:
+        """Its rows, numbered from 1 in its order."""
+        return surrogate_keys(self.rows(silver), self.order, self.key)
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The product dimension, numbered from 1 by start date and product number."""
-    return surrogate_keys(product_rows(products, categories), _PRODUCT_ORDER, "product_key")
+
+PRODUCT = Dimension(
+    key="product_key",
+    business_key="product_number",
+    link="sls_prd_key",
+    order=_PRODUCT_ORDER,
+    build=product_rows,
+    sources=(PRODUCTS, CATEGORIES),
+)
+CUSTOMER = Dimension(
+    key="customer_key",
+    business_key="customer_id",
+    link="sls_cust_id",
+    order=_CUSTOMER_ORDER,
+    build=customer_rows,
+    sources=(CUSTOMERS, DEMOGRAPHICS, LOCATIONS),
+)
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order line and matching product and customer; an unmatched side's key is null."""
-    lookups = [as_lookup(dimension, FACT_COLUMNS) for dimension in (products, customers)]
+    lookups = [
+        as_lookup(PRODUCT, products, FACT_COLUMNS),
+        as_lookup(CUSTOMER, customers, FACT_COLUMNS),
+    ]
     return join_dimensions(sales, lookups, FACT_COLUMNS)
 
 
-def as_lookup(dimension: DataFrame, columns: Sequence[str]) -> Lookup:
+def as_lookup(dimension: Dimension, rows: DataFrame, columns: Sequence[str]) -> Lookup:
     """Reduce a dimension to those of ``columns`` that it has, under the order lines' key for it.
 
     A dimension that has none of them still multiplies lines. All that is left of it then are the
     few business keys that it repeats, with their number of copies.
     """
-    (business_key,) = _LINE_KEYS.keys() & dimension.columns
-    link = _LINE_KEYS[business_key]
-    wanted = [name for name in dimension.columns if name in columns]
-    table = dimension.selectExpr(f"{business_key} AS {link}", *wanted)
+    link, wanted = dimension.link, [name for name in rows.columns if name in columns]
+    table = rows.selectExpr(f"{dimension.business_key} AS {link}", *wanted)
     if not wanted:
-        table = table.groupBy(link).agg(*named(_copies="count(*)")).where("_copies > 1")
+        table = table.groupBy(link).count().where("count > 1").toDF(link, _copies(link))
     return link, rereadable(table)
 
 
 def join_dimensions(
     sales: DataFrame, lookups: Sequence[Lookup], columns: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:
-    """The fact's rows with any ``columns`` of the three relations. See ``enrich`` on ``summed``."""
-    own = {name: source for name, source in _LINE_SOURCES.items() if name in columns}
-    lines = _publish(sales, own | {link: link for link, _ in lookups})
-    describing = []
-    for link, table in lookups:
-        if "_copies" in table.columns:
-            counted = enrich(lines, (link, table))
-            repeated = counted.selectExpr("*", "explode_outer(sequence(1, _copies)) AS _copy")
-            lines = repeated.drop(link, "_copies", "_copy")
-        else:
-            describing.append((link, table))
+    """The fact's rows with any ``columns`` of the three relations.
+
+    Given measures that are only ``summed``, a line is weighted by its copies and not repeated.
+    """
+    links = {link: link for link, _ in lookups}
+    lines = fact_columns(_publish(sales, _LINE_SOURCES | links), [*columns, *links])
+    counting = {link: table for link, table in lookups if _copies(link) in table.columns}
+    if counting:
+        copies = " * ".join(f"coalesce({_copies(link)}, 1)" for link in counting)
+        weighted = {name: f"{name} * {copies}" for name in summed}
+        lines = enrich(lines, *counting.items())
+        lines = assign(lines, **weighted or {"_copy": f"explode(sequence(1, {copies}))"})
+        lines = lines.drop("_copy", *counting, *map(_copies, counting))
+    describing = (lookup for lookup in lookups if lookup[0] not in counting)
     return enrich(lines, *describing, summed=summed).selectExpr(*columns)
 
 
+def fact_columns(fact: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Those of the wanted columns and terms that come from the fact's own rows."""
+    terms = (f"{term} AS {name}" for name, term in TERMS.items() if name in wanted)
+    return fact.selectExpr(*(name for name in fact.columns if name in wanted), *terms)
+
+
+def _copies(link: str) -> str:
+    return f"{link}_copies"
+
+
 def _publish(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{source} AS {name}" for name, source in sources.items()))

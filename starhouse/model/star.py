@@ -10,19 +10,12 @@ from pyspark.sql import DataFrame
 
 from starhouse.functions.sql import assign
 from starhouse.model import gold
-from starhouse.model.gold import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS
+from starhouse.model.gold import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS, Dimension
 from starhouse.operators.joins import Lookup, enrich
 from starhouse.operators.ordering import unique_keys
 from starhouse.runtime import in_parallel
 from starhouse.sources.extracts import Tables
-from starhouse.sources.schemas import (
-    CATEGORIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-)
+from starhouse.sources.schemas import SALES
 
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
@@ -30,16 +23,15 @@ FACT_SALES = "fact_sales"
 
 GRAINS = ("month", "quarter", "year")
 
-# How each dimension is built without and with its key, and from which silver tables.
-_DIMENSIONS = {
-    "product_key": (gold.product_rows, gold.dim_products, (PRODUCTS, CATEGORIES)),
-    "customer_key": (gold.customer_rows, gold.dim_customers, (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)),
-}
+DIMENSIONS = {DIM_PRODUCTS: gold.PRODUCT, DIM_CUSTOMERS: gold.CUSTOMER}
 
 
 class Star(ABC):
     """The fact and its dimensions. Callers name the columns they need, or none to get all."""
 
+    # Whether the fact might hold a key that its dimension lacks.
+    keys_can_dangle = True
+
     @abstractmethod
     def customers(self, *columns: str) -> DataFrame:
         """The customer dimension."""
@@ -57,9 +49,10 @@ class Star(ABC):
     ) -> DataFrame:
         """The fact rows, or only the ``dated`` ones, with any columns of the three relations.
 
-        ``summed`` adds measures that will only be summed, which allows rows to be merged ahead of
-        a costly join. A ``grain`` of month, quarter or year moves each order date to the start of
-        its period, so that more of them merge.
+        ``summed`` adds measures, or ``gold.TERMS``, that will only be summed. Equal rows may then
+        come as one, which spares a costly join and the copying of lines; count them with the term
+        ``lines``. A ``grain`` of month, quarter or year moves each order date to the start of its
+        period, so that more of them merge.
         """
         return self._sales((*columns, *summed) or FACT_COLUMNS, summed, dated, grain)
 
@@ -103,8 +96,7 @@ class StoredStar(Star):
                 lookups.append((key, read(key, *wanted)))
         needed = {*columns, *(key for key, _ in lookups)}
         fact = _by_date(self._tables[FACT_SALES], "order_date", dated, grain)
-        fact = fact.selectExpr(*(name for name in FACT_COLUMNS if name in needed))
-        return enrich(fact, *lookups, summed=summed).selectExpr(*columns)
+        return enrich(gold.fact_columns(fact, needed), *lookups, summed=summed).selectExpr(*columns)
 
 
 class DerivedStar(Star):
@@ -114,40 +106,45 @@ class DerivedStar(Star):
     only once they are asked for, and is sorted for them only if their values matter.
     """
 
-    def __init__(self, silver: Tables, dense_keys: Collection[str] = tuple(_DIMENSIONS)):
+    keys_can_dangle = False
+
+    def __init__(
+        self, silver: Tables, dense_keys: Collection[str] = (gold.PRODUCT.key, gold.CUSTOMER.key)
+    ):
         self._silver = silver
         self._dense_keys = dense_keys
         self._keyed: dict[str, DataFrame] = {}
 
     def customers(self, *columns: str) -> DataFrame:
         columns = columns or CUSTOMER_COLUMNS
-        return self._dimension("customer_key", columns).selectExpr(*columns)
+        return self._dimension(gold.CUSTOMER, columns).selectExpr(*columns)
 
     def products(self, *columns: str) -> DataFrame:
         columns = columns or PRODUCT_COLUMNS
-        return self._dimension("product_key", columns).selectExpr(*columns)
+        return self._dimension(gold.PRODUCT, columns).selectExpr(*columns)
 
     def _sales(
         self, columns: Sequence[str], summed: Sequence[str], dated: bool, grain: str | None
     ) -> DataFrame:
-        def lookup(key: str) -> Lookup:
-            return gold.as_lookup(self._dimension(key, columns), columns)
+        def lookup(dimension: Dimension) -> Lookup:
+            return gold.as_lookup(dimension, self._dimension(dimension, columns), columns)
 
         lines = _by_date(self._silver[SALES], "sls_order_dt", dated, grain)
-        lookups = in_parallel(lines.sparkSession, [partial(lookup, key) for key in _DIMENSIONS])
-        return gold.join_dimensions(lines, lookups, columns, summed)
+        tasks = [partial(lookup, dimension) for dimension in DIMENSIONS.values()]
+        return gold.join_dimensions(lines, in_parallel(lines.sparkSession, tasks), columns, summed)
 
     def with_any_keys(self, shown: Collection[str] = ()) -> Star:
         return DerivedStar(self._silver, dense_keys=shown)
 
-    def _dimension(self, key: str, columns: Sequence[str]) -> DataFrame:
+    def _dimension(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
+        key = dimension.key
         if key not in self._keyed:
-            unnumbered, numbered, sources = _DIMENSIONS[key]
-            inputs = [self._silver[name] for name in sources]
             if key not in columns:
-                return unnumbered(*inputs)
-            dense = key in self._dense_keys
-            self._keyed[key] = numbered(*inputs) if dense else unique_keys(unnumbered(*inputs), key)
+                return dimension.rows(self._silver)
+            if key in self._dense_keys:
+                self._keyed[key] = dimension.numbered(self._silver)
+            else:
+                self._keyed[key] = unique_keys(dimension.rows(self._silver), key)
         return self._keyed[key]
 
 

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starhouse.functions.sql import literal, named, quoted, where_computed
 from starhouse.functions.text import NOT_AVAILABLE, ascii_upper, is_padded
 from starhouse.operators.joins import flag_matches
+from starhouse.runtime import in_parallel, stage_measured
 
 # The range of plausible yyyymmdd integers, and the earliest plausible birthdate.
 EARLIEST_INT_DATE = 19000101
@@ -124,13 +126,27 @@ def check_references(
     return missing.selectExpr("string(_key) AS missing_key", "row_count")
 
 
-def check_orphan_facts(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The fact rows that miss a dimension, with ``missing_customer`` and ``missing_product``."""
-    keys = {
-        "_product": products.select("product_key"),
-        "_customer": customers.select("customer_key"),
+def check_orphan_facts(
+    fact: DataFrame, customers: DataFrame, products: DataFrame, keys_can_dangle: bool = True
+) -> DataFrame:
+    """The fact rows that miss a dimension, with ``missing_customer`` and ``missing_product``.
+
+    Only the fact's distinct keys are compared with the dimensions. Unless one of them dangles, a
+    null key is the whole test and no fact row is moved.
+    """
+    dimensions = {"customer": customers, "product": products}
+
+    def dangling(name: str) -> tuple[DataFrame, dict[str, int]]:
+        used = fact.select(f"{name}_key").dropna().distinct()
+        absent = used.join(dimensions[name], f"{name}_key", "left_anti")
+        return stage_measured(absent, keys="count(*)")
+
+    searches = [partial(dangling, name) for name in dimensions if keys_can_dangle]
+    found = zip(dimensions, in_parallel(fact.sparkSession, searches))
+    flags = {f"_{name}": keys for name, (keys, seen) in found if seen["keys"]}
+    missing = {
+        f"missing_{name}": f"{name}_key IS NULL" + (f" OR _{name}" if f"_{name}" in flags else "")
+        for name in dimensions
     }
-    orphans = flag_matches(fact, keys).where("NOT (_customer AND _product)")
-    return orphans.selectExpr(
-        *fact.columns, "NOT _customer AS missing_customer", "NOT _product AS missing_product"
-    )
+    judged = flag_matches(fact, flags).select(*fact.columns, *named(**missing))
+    return judged.where(" OR ".join(missing))

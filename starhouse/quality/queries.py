@@ -146,7 +146,8 @@ def check_join_fanout(spark: SparkSession, location: str) -> DataFrame:
 def check_orphan_facts(spark: SparkSession, location: str) -> DataFrame:
     """Fact rows that do not reach the customer or the product dimension."""
     star = open_star(spark, location)
-    return checks.check_orphan_facts(star.sales(), star.customers(), star.products())
+    fact, customers, products = star.sales(), star.customers(), star.products()
+    return checks.check_orphan_facts(fact, customers, products, star.keys_can_dangle)
 
 
 def profile_domain(spark: SparkSession, location: str) -> DataFrame:

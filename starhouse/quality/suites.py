@@ -8,14 +8,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starhouse.functions.sql import named
+from starhouse.functions.sql import named, where_computed
 from starhouse.model.layers import Layers
 from starhouse.model.silver import SALES_DATES
 from starhouse.model.star import Star
+from starhouse.operators.sizing import computed_once
 from starhouse.operators.summaries import labelled_union
 from starhouse.quality import checks
 from starhouse.quality.profiles import profile_domain
-from starhouse.runtime import in_parallel, literal_rows
+from starhouse.runtime import in_parallel, literal_rows, stage
+from starhouse.sources.extracts import Tables
 from starhouse.sources.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -40,9 +42,8 @@ STANDARDISED = {
 }
 
 
-def silver_checks(layers: Layers, as_of: date) -> dict[str, DataFrame]:
-    """The offending rows of each check on the cleansed tables."""
-    silver = layers.silver
+def silver_checks(silver: Tables, raw_sales: DataFrame, as_of: date) -> dict[str, DataFrame]:
+    """The offending rows of each check on the cleansed tables, and on the raw due dates."""
     customers, products, sales = silver[CUSTOMERS], silver[PRODUCTS], silver[SALES]
     ordered, *later = SALES_DATES
     leading_spaces = partial(checks.check_whitespace, trailing=False)
@@ -54,7 +55,7 @@ def silver_checks(layers: Layers, as_of: date) -> dict[str, DataFrame]:
         "product_cost": checks.check_non_negative(products, "prd_cost"),
         "product_dates": checks.check_validity_range(products, "prd_start_dt", "prd_end_dt"),
         "due_dates": checks.check_int_dates(
-            layers.bronze[SALES], ["sls_due_dt"], keep=["sls_ord_num", "sls_prd_key"]
+            raw_sales, ["sls_due_dt"], keep=["sls_ord_num", "sls_prd_key"]
         ),
         "sales_dates": checks.check_date_order(sales, ordered, later),
         "sales_amounts": checks.check_sales_consistency(sales),
@@ -73,7 +74,7 @@ def gold_checks(star: Star) -> dict[str, DataFrame]:
         "product_key_unique": checks.check_unique(products, ["product_key"]),
         "customer_fanout": checks.check_join_fanout(customers, "customer_id"),
         "product_fanout": checks.check_join_fanout(products, "product_number"),
-        "orphan_facts": checks.check_orphan_facts(fact, customers, products),
+        "orphan_facts": checks.check_orphan_facts(fact, customers, products, star.keys_can_dangle),
     }
 
 
@@ -89,16 +90,14 @@ def run_suite(layer: Layer, table: str, offenders: Mapping[str, DataFrame]) -> D
 
 def run_silver_suite(layers: Layers, warehouse: Warehouse, as_of: date) -> DataFrame:
     """Check the cleansed tables, and keep the findings and value lists in the control layer."""
-    values = {
-        table: profile_domain(layers.silver[table], [column])
-        for table, column in STANDARDISED.items()
-    }
+    silver = _read_once(layers.silver)
+    values = {table: profile_domain(silver[table], [name]) for table, name in STANDARDISED.items()}
     domains = labelled_union("table_name", values).withColumnRenamed("raw_value", "value")
-    control = warehouse.control
+    control, offenders = warehouse.control, silver_checks(silver, layers.bronze[SALES], as_of)
     verdicts, _ = in_parallel(
         warehouse.spark,
         [
-            partial(run_suite, control, SILVER_FINDINGS, silver_checks(layers, as_of)),
+            partial(run_suite, control, SILVER_FINDINGS, offenders),
             partial(control.replace, SILVER_DOMAINS, domains),
         ],
     )
@@ -108,3 +107,18 @@ def run_silver_suite(layers: Layers, warehouse: Warehouse, as_of: date) -> DataF
 def run_gold_suite(star: Star, warehouse: Warehouse) -> DataFrame:
     """Check the star schema, and keep the findings in the control layer."""
     return run_suite(warehouse.control, GOLD_FINDINGS, gold_checks(star))
+
+
+def _read_once(silver: Tables) -> Tables:
+    """The tables, made cheap for several checks to read.
+
+    Customers and products are cleansed once. One pass keeps just the order lines that fail a check.
+    """
+    sales, (ordered, *later) = silver[SALES], SALES_DATES
+    suspect = f"{checks.out_of_order(ordered, later)} OR {checks.AMOUNTS_DISAGREE}"
+    passes = {
+        CUSTOMERS: partial(computed_once, silver[CUSTOMERS]),
+        PRODUCTS: partial(computed_once, silver[PRODUCTS]),
+        SALES: partial(stage, where_computed(sales, suspect)),
+    }
+    return {**silver, **dict(zip(passes, in_parallel(sales.sparkSession, passes.values())))}

@@ -21,7 +21,7 @@ def dated_lines(spark, folder):
 
 
 def test_active_customers_and_orders_are_within_five_percent(spark, folder, dated_lines):
-    periods = defaultdict(list)
+    periods = defaultdict(list, {("all", None): []})
     for line in dated_lines:
         month = line.sls_order_dt.replace(day=1)
         for period in (("month", month), ("year", month.replace(month=1)), ("all", None)):

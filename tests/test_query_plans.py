@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starhouse.registry import QUERIES
 from tests.support import in_order, plan_of
@@ -50,6 +51,41 @@ def test_only_the_needed_columns_of_the_order_lines_are_read(spark, sample):
     assert re.findall(r"sls_\w+", scanned) == needed
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sales_measures",
+        "kpi_summary",
+        "sales_by_day",
+        "running_sales_monthly",
+        "running_sales_partitioned",
+        "running_sales_yearly",
+        "moving_average_price",
+        "entity_counts",
+        "revenue_by_category",
+        "sales_by_year",
+    ],
+)
+def test_sums_weigh_a_line_instead_of_copying_it(spark, odd, name):
+    assert "explode(sequence(" not in plan_of(QUERIES[name](spark, odd))
+
+
+@pytest.mark.parametrize(
+    "name", ["check_orphan_facts", "gold_quality_suite", "segment_sales_mix", "sales_by_day"]
+)
+def test_order_lines_are_not_staged_beside_large_dimensions(shuffling_spark, odd, name, monkeypatch):
+    staged, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        if "/stage_" in path:
+            staged.extend(writer._df.columns)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    QUERIES[name](shuffling_spark, odd)
+    assert staged and "order_date" not in staged
+
+
 @pytest.mark.parametrize(
     "name",
     [
