@@ -9,6 +9,8 @@ shard takes its own range of every source's permuted blocks and shuffles their d
 Sizes are in words, and a null text has none. Documents are taken whole, so a source misses its
 target by half a document at most; one without words is never taken. Null is a source like any
 other. Rows that agree in id, text and source count as one document of their joint size.
+
+A source may be of any size. The list of sources, a row for each, has to fit in one task.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.functions.sql import assign, literal, named
+from starhouse.functions.sql import assign, literal, named, never_null
 from starhouse.llm.documents import LOCATOR
 from starhouse.llm.text import WORD_PATTERN
 from starhouse.operators.joins import enrich
@@ -32,8 +34,8 @@ FEWEST_SHARDS = 256
 
 # A prime above every quota, so that multiplying by it permutes a source's blocks.
 _PRIME = 2**61 - 1
-# Tells a null source from every named one, in joins where null would match nothing.
-_SOURCE_KEY = "coalesce('=' || source, '')"
+_SOURCE_KEY = never_null("source")
+_DOCUMENT_KEY = f"{LOCATOR} || {_SOURCE_KEY}"
 
 
 @dataclass(frozen=True)
@@ -55,9 +57,10 @@ class Mix:
         return assign(joined, copies="coalesce(copies, 0)", taken="size * coalesce(copies, 0)")
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` as often as drawn. Each shard lies in one partition, in its order."""
-        rows = docs.select(*named(document="struct(*)", locator=LOCATOR, key=_SOURCE_KEY))
-        drawn = rows.join(self.draws, ["locator", "key"])
+        """The rows of ``docs`` as often as drawn. Each shard lies in one partition, in order."""
+        rows = docs.select(*named(document="struct(*)", locator=_DOCUMENT_KEY))
+        places = self.draws.select("locator", "shard", "position")
+        drawn = enrich(rows, ("locator", places)).where("shard IS NOT NULL")
         ordered = drawn.repartition("shard").sortWithinPartitions("shard", "position")
         return ordered.select("document.*")
 
@@ -92,7 +95,7 @@ def mix_sources(
     counted = docs.selectExpr(
         "bigint(doc_id) AS doc_id",
         "string(source) AS source",
-        f"{LOCATOR} AS locator",
+        f"{_DOCUMENT_KEY} AS locator",
         f"regexp_count(coalesce(text, ''), {literal(WORD_PATTERN)}) AS size",
     )
     sizes = stage(counted.groupBy("doc_id", "source", "locator").agg(*named(size="sum(size)")))
@@ -122,7 +125,6 @@ def mix_sources(
         "shard",
         f"row_number() OVER ({shuffled}) - 1 AS position",
         "locator",
-        "key",
     )
     described = documents.select("serial", "doc_id", "source", "size", "source_size", "target")
     return Mix(described, draws)
