@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from starhouse.model.layers import REPORTING_DATE, open_star
 from starhouse.model.queries import silver_sales
 from starhouse.model.star import FACT_SALES, StoredStar
 from starhouse.runtime import literal_rows, stage
-from tests.support import assert_rows, data_folder, in_order
+from tests.support import assert_rows, data_folder, in_order, write_extracts
 
 CUTOFF = date(2024, 1, 1)
 
@@ -133,34 +133,29 @@ def test_every_customer_with_history_is_scored_however_little_there_is(spark, od
     assert_rows(scores.where("probability BETWEEN 0 AND 1").drop("probability"), expected)
 
 
-def purchases(star):
-    """For each customer, the first day on which they bought each product."""
-    owned, sales = defaultdict(dict), star.sales("customer_key", "product_number", "order_date")
-    for customer, product, day in sales.collect():
-        if None not in (customer, product):
-            owned[customer][product] = min(day or date.max, owned[customer].get(product, date.max))
-    return dict(owned)
+def products_per(star, holder):
+    """The products of each customer or order."""
+    held = defaultdict(set)
+    for key, product in star.sales(holder, "product_number").dropna().collect():
+        held[key].add(product)
+    return dict(held)
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_suggestions_equal_those_from_scoring_the_whole_catalogue(spark, request, data):
     star = stored_star(spark, request.getfixturevalue(data))
-    owned = purchases(star)
+    owned = products_per(star, "customer_key")
     buyers = Counter(product for own in owned.values() for product in own)
     numbers = {number for (number,) in star.products("product_number").dropna().collect()}
     catalogue = sorted(numbers, key=lambda number: (-buyers[number], number))
-    together = Counter()
-    for own in owned.values():
-        history = sorted(own, key=lambda product: (own[product], product))
-        for at, product in enumerate(history):
-            for other in history[at + 1 : at + 1 + recommendations.NEARBY]:
-                together.update([(product, other), (other, product)])
-    rules = {}
+    orders = products_per(star, "order_number").values()
+    alone = Counter(product for order in orders for product in order)
+    together, rules = Counter(pair for order in orders for pair in permutations(order, 2)), {}
     for (q, other), count in together.items():
-        by_chance = 2 * recommendations.NEARBY * (buyers[other] / buyers.total())
-        uplift = (count - recommendations.DOUBT * count**0.5) / buyers[q] - by_chance
+        credited = max(0, count**0.5 - recommendations.DOUBT / 2) ** 2
+        uplift = credited / alone[q] - alone[other] / len(orders)
         if uplift >= recommendations.MIN_UPLIFT:
-            rules[q, other] = uplift
+            rules[q, other] = recommendations.RULE_WEIGHT * uplift
     expected = []
     for (key,) in star.customers("customer_key").collect():
         own = owned.get(key, {})
@@ -176,6 +171,33 @@ def test_suggestions_equal_those_from_scoring_the_whole_catalogue(spark, request
     assert_rows(found.select("customer_key", "rank", "product_number", "score"), expected)
 
 
+def test_no_size_setting_changes_a_suggestion(spark, sample):
+    star = stored_star(spark, sample)
+    usual = recommendations.product_recommendations(star).collect()
+    assert_rows(recommendations.product_recommendations(star, slice_size=7, block_size=9), usual)
+
+
+def test_a_pair_far_apart_in_large_orders_is_learned_though_it_is_no_best_seller(spark, tmp_path):
+    fillers, popular = [f"M{n:03}" for n in range(300)], [f"P{n}" for n in range(8)]
+    orders = [["A", *fillers[15 * n : 15 * n + 15], "Z"] for n in range(20)]
+    orders += [[popular[n % 8]] for n in range(400)] + [["A"]]
+    folder = write_extracts(
+        tmp_path,
+        crm_cust_info=[(n, *[None] * 6) for n in range(len(orders) + 1)],
+        crm_prd_info=[(1, f"AA-BB-{name}", *[None] * 5) for name in ("A", "Z", *fillers, *popular)],
+        crm_sales_details=[
+            (f"O{n}", name, n, 20240101, 0, 0, 1, 1, 1)
+            for n, order in enumerate(orders)
+            for name in order
+        ],
+    )
+    found = recommendations.product_recommendations(open_star(spark, folder), block_size=8)
+    suggested = found.orderBy("rank").select("product_number", "because_of")
+    owner, newcomer = (suggested.where(f"customer_key = {len(orders) + n}") for n in (0, 1))
+    assert tuple(owner.first()) == ("Z", "A")
+    assert_rows(newcomer, [(name, None) for name in popular[:5]])
+
+
 def hits_against_best_sellers(star, known, **options):
     """Held-out purchases that the suggestions find, per one that plain best sellers find."""
 
