@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from starhouse.model.silver import cleanse
 from starhouse.model.star import DerivedStar, Star, StoredStar
 from starhouse.sources.extracts import LazyTables, Tables, read_extracts
-from starhouse.sources.schemas import SILVER, business_columns
+from starhouse.sources.schemas import BRONZE, SILVER, business_columns
 from starhouse.sources.warehouse import Warehouse
 
 # Ages, recency and what counts as the future hang on a stated day and not on the clock, so that a
@@ -35,8 +35,9 @@ class Layers:
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> Layers:
         """The layers that a warehouse has loaded."""
+        bronze = LazyTables(BRONZE, lambda name: business_columns(warehouse.bronze[name]))
         silver = LazyTables(SILVER, lambda name: business_columns(warehouse.silver[name]))
-        return cls(warehouse.bronze, silver, StoredStar(warehouse.gold))
+        return cls(bronze, silver, StoredStar(warehouse.gold))
 
 
 def open_layers(spark: SparkSession, location: str, as_of: date = REPORTING_DATE) -> Layers:

@@ -25,11 +25,12 @@ from starhouse.quality.suites import run_gold_suite, run_silver_suite
 from starhouse.runtime import in_parallel, scratch_scope
 from starhouse.sources import feeds
 from starhouse.sources.extracts import Tables, read_extracts
+from starhouse.sources.layout import write_by_month
 from starhouse.sources.schemas import BRONZE, LOAD_TIME, SALES, STORED_SILVER, Schema, conform
 from starhouse.sources.warehouse import Layer, Snapshot, Warehouse
 
 REJECTED_LINES = "rejected_lines"
-ORDER_MONTH = "dwh_order_month"
+RETIRED_KEYS = "retired_keys"
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ def refresh_warehouse(
     else:
         load_bronze(warehouse, source_dir, run_id)
     load_silver(warehouse, as_of, run_id=run_id, sales_by_month=sales_by_month)
-    load_gold(warehouse, as_of, run_id)
+    load_gold(warehouse, as_of, run_id, sales_by_month)
     layers = Layers.stored_in(warehouse)
     suites = [
         partial(run_silver_suite, layers, warehouse, as_of),
@@ -86,22 +87,6 @@ def stamp_load(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
     return assign(rows, **{LOAD_TIME: literal(load_time or utc_now())})
 
 
-def with_order_month(lines: DataFrame) -> DataFrame:
-    """End each cleansed order line with its partition: the month as yyyymm, or 0 if undated."""
-    month = "coalesce(year(sls_order_dt) * 100 + month(sls_order_dt), 0)"
-    return assign(lines, **{ORDER_MONTH: month})
-
-
-def replace_sales_by_month(warehouse: Warehouse, lines: DataFrame) -> int:
-    """Replace the silver order lines by stamped ``lines``, in monthly partitions.
-
-    Late orders put a few lines of many months into every task. Rebalancing gathers those into
-    files of a useful size, and splits the months that are too large for one task.
-    """
-    monthly = with_order_month(lines).hint("rebalance", ORDER_MONTH)
-    return warehouse.silver.replace(SALES, monthly, partition_by=ORDER_MONTH)
-
-
 def load_bronze(warehouse: Warehouse, source_dir: str, run_id: str | None = None) -> dict[str, int]:
     """Replace the raw tables by the files in ``source_dir/<table>``; return the rows per table.
 
@@ -161,9 +146,11 @@ def load_silver(
 
     def load(name: str) -> int:
         rows = conform(stamp_load(cleansed[name], load_time), STORED_SILVER[name])
-        if name == SALES and sales_by_month:
-            return replace_sales_by_month(warehouse, rows)
-        return warehouse.silver.replace(name, rows)
+        if name != SALES or not sales_by_month:
+            return warehouse.silver.replace(name, rows)
+        monthly = write_by_month(warehouse.silver, name, rows, "sls_order_dt")
+        warehouse.silver.publish(name, monthly)
+        return monthly.rows_written
 
     with audited_batch(warehouse, "silver", run_id) as batch:
         define_tables(warehouse.silver, STORED_SILVER)
@@ -173,19 +160,26 @@ def load_silver(
 
 
 def load_gold(
-    warehouse: Warehouse, as_of: date | None = None, run_id: str | None = None
+    warehouse: Warehouse,
+    as_of: date | None = None,
+    run_id: str | None = None,
+    sales_by_month: bool = False,
 ) -> dict[str, int]:
     """Publish the star schema over the silver layer and, given ``as_of``, both reports.
 
     Surrogate keys can shift between loads, and an old fact under new dimensions would be silently
     wrong. So every object is written before any is published, and a restart writes them all again.
+    ``sales_by_month`` stores the fact in monthly partitions.
     """
     silver = Layers.stored_in(warehouse).silver
     snapshots: dict[str, Snapshot] = {}
     written: dict[str, DataFrame] = {}
 
     def write(name: str, build: Callable[[], DataFrame]) -> int:
-        snapshots[name] = warehouse.gold.write(name, build())
+        if name == FACT_SALES and sales_by_month:
+            snapshots[name] = write_by_month(warehouse.gold, name, build(), "order_date")
+        else:
+            snapshots[name] = warehouse.gold.write(name, build())
         written[name] = snapshots[name].read(warehouse.spark)
         return snapshots[name].rows_written
 
@@ -201,4 +195,5 @@ def load_gold(
             batch.load({name: partial(write, name, build) for name, build in step.items()})
         for name, snapshot in snapshots.items():
             warehouse.gold.publish(name, snapshot)
+        warehouse.control.drop(RETIRED_KEYS)
     return batch.row_counts

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 _BYTES_PER_CALL = 4 * 1024 * 1024
@@ -56,7 +58,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Create a file that appears complete or not at all."""
     store, located = _locate(spark, path)
-    draft = located.suffix(".draft")
+    draft = located.suffix(f".{uuid.uuid4().hex}.draft")
     stream = store.create(draft, False)
     try:
         for start in range(0, len(data), _BYTES_PER_CALL):
@@ -67,6 +69,14 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder that this run made a new path in the same store. That must be free."""
+    store, located = _locate(spark, target)
+    store.mkdirs(located.getParent())
+    if store.exists(located) or not store.rename(_locate(spark, path)[1], located):
+        raise OSError(f"Could not move {path} to {target}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder and its contents. Meant for scratch folders that this run made."""
     store, located = _locate(spark, path)

@@ -22,6 +22,16 @@ PRODUCT_DELIVERY = "crm_prd_delta"
 SALES_DELIVERY = "crm_sales_delta"
 FEED_LINES = "feed_lines"
 
+# The deliveries that follow the first load, in order: for each feed, the name of its extract.
+DELIVERIES = tuple(
+    {
+        CUSTOMERS: CUSTOMER_DELIVERY + suffix,
+        PRODUCTS: PRODUCT_DELIVERY + suffix,
+        SALES: SALES_DELIVERY + suffix,
+    }
+    for suffix in ("", "_2", "_3")
+)
+
 TECHNICAL_PREFIX = "dwh_"
 LOAD_TIME = "dwh_create_date"
 
@@ -86,12 +96,10 @@ STORED_SILVER: Mapping[str, Schema] = {
     name: {**schema, LOAD_TIME: "timestamp_ntz"} for name, schema in SILVER.items()
 }
 
-# Everything a folder of extracts may hold: the feeds, their next delivery and archived feed files.
+# Everything a folder of extracts may hold: the feeds, later deliveries and archived feed files.
 EXTRACTS: Mapping[str, Schema] = {
     **BRONZE,
-    CUSTOMER_DELIVERY: BRONZE[CUSTOMERS],
-    PRODUCT_DELIVERY: BRONZE[PRODUCTS],
-    SALES_DELIVERY: BRONZE[SALES],
+    **{name: BRONZE[feed] for delivery in DELIVERIES for feed, name in delivery.items()},
     FEED_LINES: {
         "file_path": "string",
         "line_no": "bigint",

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -154,13 +155,17 @@ class Layer(Mapping[str, DataFrame]):
         self.publish(name, snapshot)
         return snapshot.rows_written
 
-    def replace_partitions(self, name: str, rows: DataFrame, values: Iterable[int]) -> None:
-        """Replace the partitions ``values`` by ``rows`` and keep the files of all others."""
+    def write_partitions(self, name: str, rows: DataFrame, values: Iterable[int]) -> Snapshot:
+        """Write ``rows`` to stand for the partitions ``values``, beside the files of all others."""
         current = self.snapshot(name)
         written = self.write(name, conform(rows, current.columns), current.partition_by)
         untouched = current.partitions.keys() - set(values)
         partitions = {value: current.partitions[value] for value in untouched} | written.partitions
-        self.publish(name, replace(written, location=current.location, partitions=partitions))
+        return replace(written, location=current.location, partitions=partitions)
+
+    def replace_partitions(self, name: str, rows: DataFrame, values: Iterable[int]) -> None:
+        """Replace the partitions ``values`` by ``rows`` and keep the files of all others."""
+        self.publish(name, self.write_partitions(name, rows, values))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows beside a table's files, binding columns by name; create it if need be."""
@@ -217,20 +222,28 @@ class Layer(Mapping[str, DataFrame]):
         listing = self.spark.sql(f"SHOW {kind} IN {quoted(self.schema)}").collect()
         return sorted(name for _, name, temporary in listing if not temporary)
 
-    def _notes(self, name: str) -> list[str]:
-        folder = f"{self.folder}/{name}/{_NOTES}"
-        entries = files.names_in(self.spark, folder)
-        return [f"{folder}/{entry}" for entry in entries if entry.endswith(".json")]
+    def _note_path(self, name: str, number: int) -> str:
+        return f"{self.folder}/{name}/{_NOTES}/{number:010}.json"
+
+    def _note_count(self, name: str) -> int:
+        """Notes are numbered without gaps, so a binary search counts them without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._note_path(name, number))
+
+        fewest = most = 0
+        while not is_missing(most):
+            fewest, most = most + 1, 2 * most + 1
+        return bisect_left(range(most), True, fewest, key=is_missing)
 
     def _latest_note(self, name: str) -> dict[str, Any]:
-        notes = self._notes(name)
-        return json.loads(files.read_text(self.spark, notes[-1])) if notes else {}
+        if count := self._note_count(name):
+            return json.loads(files.read_text(self.spark, self._note_path(name, count - 1)))
+        return {}
 
     def _note(self, name: str, **contents: Any) -> None:
         """Record what the name stands for from now on. An empty note marks it as dropped."""
-        notes = self._notes(name)
-        number = int(notes[-1].rpartition("/")[2].partition("_")[0]) + 1 if notes else 0
-        path = f"{self.folder}/{name}/{_NOTES}/{number:010}_{uuid.uuid4().hex[:8]}.json"
+        path = self._note_path(name, self._note_count(name))
         files.write_text(self.spark, path, json.dumps(contents))
 
     def _point(self, name: str, new: Snapshot, old: Snapshot | None) -> None:
@@ -294,13 +307,24 @@ class Warehouse:
         return all(files.exists(spark, f"{folder}/{name}") for name in DATA_LAYERS)
 
     def reset(self) -> None:
-        """Drop the objects of the three data layers. The control layer keeps its history."""
+        """Drop the objects of the three data layers. The control layer keeps its history.
+
+        Streams get new checkpoints, so they rebuild their tables from all files that have landed.
+        """
+        files.make_folder(self.spark, f"{self.root}/streams/{self._resets() + 1}")
         for layer in (self.gold, self.silver, self.bronze):
             for name in layer:
                 layer.drop(name)
 
+    def checkpoint(self, stream: str) -> str:
+        """Where a stream keeps its progress until the warehouse is reset."""
+        return f"{self.root}/streams/{self._resets()}/{stream}"
+
     def unused_folders(self) -> list[str]:
         """Data folders that no table reads, to be expired once no job is running on them."""
         used = set().union(*(layer.used_folders() for layer in self.layers.values()))
         found = (folder for layer in self.layers.values() for folder in layer.data_folders())
         return [folder for folder in found if folder not in used]
+
+    def _resets(self) -> int:
+        return max(map(int, files.names_in(self.spark, f"{self.root}/streams")), default=0)

@@ -5,44 +5,66 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from starhouse.functions.sql import assign
 from starhouse.operators.sizing import estimated_bytes
-from starhouse.sources import feeds
-from starhouse.sources.schemas import BRONZE
+from starhouse.runtime import scratch_folder
+from starhouse.sources import feeds, files
+from starhouse.sources.schemas import BRONZE, ddl
 from starhouse.streaming.jobs import Job, stream_rows
 
 JobOnStream = Callable[[DataFrame], Job]
 
-DEFAULT_WAVES = 3
-HISTORY_BYTES_PER_PARTITION = 128 * 1024 * 1024
+FEWEST_WAVES = 3
+BATCH_BYTES = 64 * 1024**3
+HISTORY_BYTES_PER_PARTITION = 128 * 1024**2
+
+
+def backfill_in_place(
+    spark: SparkSession, job: JobOnStream, folder: str, table: str, batch_bytes: int = BATCH_BYTES
+) -> None:
+    """Feed a folder of many Parquet files to a job where they lie, about ``batch_bytes`` a time."""
+    history = spark.read.schema(ddl(BRONZE[table])).parquet(folder)
+    limit = max(1, min(batch_bytes, estimated_bytes(history) // FEWEST_WAVES))
+    _sized(job(stream_rows(spark, folder, table, maxBytesPerTrigger=limit)), history).drain()
 
 
 def backfill_rows(
-    job: JobOnStream, history: DataFrame, table: str, landing: str, waves: int = DEFAULT_WAVES
+    job: JobOnStream, history: DataFrame, table: str, landing: str, batch_bytes: int = BATCH_BYTES
 ) -> None:
     """Feed all raw rows of ``history`` to a job that watches ``landing`` for Parquet files.
 
-    The rows land in ``waves``, which bounds the size of a batch. The job stops after each wave and
-    resumes from its checkpoint for the next, just as it will for the live files that follow.
+    This is for history that does not lie in many files yet. The rows land in waves of about
+    ``batch_bytes``. The job stops after each wave and resumes from its checkpoint for the next,
+    just as it will for the live files that follow.
     """
-    for number, wave in enumerate(_split(history, waves)):
-        wave.write.parquet(f"{landing}/history_{number}")
-        _sized(job(stream_rows(history.sparkSession, landing, table)), history).drain()
+    spark = history.sparkSession
+    for number, wave in enumerate(_waves(history, batch_bytes)):
+        files.move(spark, wave, f"{landing}/history_{number}")
+        _sized(job(stream_rows(spark, landing, table)), history).drain()
 
 
 def backfill_lines(
-    job: JobOnStream, history: DataFrame, feed: str, landing: str, waves: int = DEFAULT_WAVES
+    job: JobOnStream, history: DataFrame, feed: str, landing: str, batch_bytes: int = BATCH_BYTES
 ) -> None:
     """Like ``backfill_rows``, for archived lines and a job that watches for text files."""
-    for number, wave in enumerate(_split(history, waves)):
-        feeds.write_feed(wave, f"{landing}/history_{number}", BRONZE[feed])
-        _sized(job(feeds.stream_lines(history.sparkSession, landing)), history).drain()
+    spark = history.sparkSession
+    for number, wave in enumerate(_waves(history, batch_bytes)):
+        lines = spark.read.schema(history.schema).parquet(wave)
+        feeds.write_feed(lines, f"{landing}/history_{number}", BRONZE[feed])
+        _sized(job(feeds.stream_lines(spark, landing)), history).drain()
 
 
-def _split(rows: DataFrame, waves: int) -> list[DataFrame]:
-    """Parts that together hold every row exactly once."""
-    return [rows.where(f"pmod(xxhash64(*), {waves}) = {wave}") for wave in range(waves)]
+def _waves(rows: DataFrame, batch_bytes: int) -> list[str]:
+    """New scratch folders that together hold every row exactly once, written in one pass."""
+    spark, count = rows.sparkSession, max(FEWEST_WAVES, estimated_bytes(rows) // batch_bytes)
+    root = scratch_folder(spark, "waves")
+    assign(rows, _wave=f"pmod(xxhash64(*), {count})").write.parquet(root, partitionBy="_wave")
+    folders = [f"{root}/_wave={wave}" for wave in range(count)]
+    for folder in folders:
+        files.make_folder(spark, folder)
+    return folders
 
 
 def _sized(job: Job, history: DataFrame) -> Job:

@@ -1,7 +1,7 @@
 """The streaming jobs. They share their cleansing and modelling rules with the batch loads.
 
 Start a job to run it continuously, or drain it from a scheduler. Checkpoints live in the warehouse,
-so a restarted job resumes where it stopped.
+so a restarted job resumes where it stopped, and starts over once the warehouse has been reset.
 
 No job sets a watermark. Orders arrive more than a year late and must still count, so state is kept
 for good: one row per day or per customer, reduced in every task before it is shuffled.
@@ -24,9 +24,10 @@ from starhouse.model.gold import fact_sales
 from starhouse.model.silver import silver_customers, silver_sales
 from starhouse.model.star import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from starhouse.plans.loads import stamp_load
+from starhouse.plans.merges import keeps_raw_rows
 from starhouse.runtime import scratch_scope
 from starhouse.sources import feeds
-from starhouse.sources.schemas import BRONZE, SALES, STORED_SILVER, ddl
+from starhouse.sources.schemas import BRONZE, SALES, ddl
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming import sinks
 
@@ -77,16 +78,17 @@ def stream_rows(spark: SparkSession, folder: str, table: str, **options: str | i
 
 
 def ingest_sales(warehouse: Warehouse, lines: DataFrame) -> Job:
-    """Append cleansed text ``lines`` to the silver order lines, and quarantine malformed ones."""
+    """Append text ``lines`` to the raw and cleansed order lines, and quarantine malformed ones."""
     parsed = feeds.parse_lines(lines, BRONZE[SALES])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        cleansed = stamp_load(silver_sales(batch))
-        accepted, rejected = warehouse.silver.write_split(SALES, cleansed, feeds.IS_REJECTED)
-        accepted = accepted.only(STORED_SILVER[SALES])
-        rejected = rejected.only(feeds.REJECT_COLUMNS)
+        accepted, rejected = warehouse.bronze.write_split(SALES, batch, feeds.IS_REJECTED)
+        accepted, rejected = accepted.only(BRONZE[SALES]), rejected.only(feeds.REJECT_COLUMNS)
+        cleansed = stamp_load(silver_sales(accepted.read(warehouse.spark)))
         sinks.publish_batch(warehouse.control, STREAM_REJECTS, rejected, batch_id)
-        sinks.publish_batch(warehouse.silver, SALES, accepted, batch_id)
+        if keeps_raw_rows(warehouse, SALES):
+            sinks.publish_batch(warehouse.bronze, SALES, accepted, batch_id)
+        sinks.append_batch(warehouse.silver, SALES, cleansed, batch_id)
 
     return _job(warehouse, SALES, parsed, "append", store)
 
@@ -159,5 +161,5 @@ def _job(
     store: Callable[[DataFrame, int], None],
     state_partitions: int | None = None,
 ) -> Job:
-    writer = rows.writeStream.option("checkpointLocation", f"{warehouse.root}/streams/{target}")
+    writer = rows.writeStream.option("checkpointLocation", warehouse.checkpoint(target))
     return Job(rows.sparkSession, writer.outputMode(mode).foreachBatch(store), state_partitions)

@@ -1,6 +1,7 @@
 """Each streaming job backfilled from a folder of extracts, returning the table that it maintains.
 
-The job works in a scratch warehouse, and is stopped and resumed between its batches.
+The job works in a scratch warehouse. A table of many files is streamed where it lies. Any other
+lands in waves, and the job is stopped and resumed between them.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from starhouse.sources.extracts import read_extract
 from starhouse.sources.feeds import archived_lines
 from starhouse.sources.schemas import CUSTOMERS, FEED_LINES, SALES, business_columns
 from starhouse.sources.warehouse import Warehouse
-from starhouse.streaming import jobs
-from starhouse.streaming.backfill import JobOnStream, backfill_lines, backfill_rows
+from starhouse.streaming import backfill, jobs
 
 
 def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +25,7 @@ def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     lines = archived_lines(read_extract(spark, folder, FEED_LINES), SALES)
     job = partial(jobs.ingest_sales, warehouse)
-    backfill_lines(job, lines, SALES, scratch_folder(spark, "landing"))
+    backfill.backfill_lines(job, lines, SALES, scratch_folder(spark, "landing"))
     return business_columns(warehouse.silver[SALES])
 
 
@@ -62,5 +62,9 @@ def stream_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.gold[jobs.CUSTOMER_SEGMENTS]
 
 
-def _backfill(spark: SparkSession, folder: str, table: str, job: JobOnStream) -> None:
-    backfill_rows(job, read_extract(spark, folder, table), table, scratch_folder(spark, "landing"))
+def _backfill(spark: SparkSession, folder: str, table: str, job: backfill.JobOnStream) -> None:
+    history = read_extract(spark, folder, table)
+    if len(history.inputFiles()) >= backfill.FEWEST_WAVES:
+        backfill.backfill_in_place(spark, job, f"{folder}/{table}.parquet", table)
+    else:
+        backfill.backfill_rows(job, history, table, scratch_folder(spark, "landing"))

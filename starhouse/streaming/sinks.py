@@ -2,6 +2,9 @@
 
 After a crash, Spark hands over the unfinished batch again under the same id. Each batch is stored
 as the table partition of that id, so a second delivery replaces the first and doubles nothing.
+
+Old batches are folded together as a new one comes. The fold takes the id before the new one's, so
+that a second delivery cannot replace it.
 """
 
 from __future__ import annotations
@@ -10,38 +13,37 @@ from pyspark.sql import DataFrame
 
 from starhouse.functions.sql import assign, quoted
 from starhouse.operators.versions import keep_latest
+from starhouse.sources.layout import BEFORE_STREAM, PARTITION
 from starhouse.sources.warehouse import Layer, Snapshot
 
-BATCH_ID = "dwh_batch_id"
-
-# The partition of the rows that a table held before its stream began.
-BEFORE_STREAM = -1
-
-# How many batches of changes an upserted table gathers before they are folded into one.
+# How many batches a table gathers before they are folded into one.
 FOLD_AFTER = 16
 
 
-def publish_batch(layer: Layer, name: str, written: Snapshot, batch_id: int) -> None:
-    """Add a written batch to a table, which is created by the first batch if need be."""
+def publish_batch(
+    layer: Layer, name: str, written: Snapshot, batch_id: int, fold_after: int = FOLD_AFTER
+) -> None:
+    """Add a written batch to a table, which is created by the first batch if need be.
+
+    Every ``fold_after`` batches become one, every so many of those become one, and so on. Both the
+    partitions and the rewrites of a row thus grow with the logarithm of the batches.
+    """
+    span = 1
+    while batch_id and batch_id % (span * fold_after) == 0:
+        span *= fold_after
     current = layer.snapshot(name)
-    if current is None:
-        location, batches = written.location, {}
-    elif current.partition_by is None:
-        location, batches = current.location, {BEFORE_STREAM: current.location}
-    elif current.partition_by == BATCH_ID:
-        location, batches = current.location, current.partitions
-    else:
-        raise ValueError(f"{name} is partitioned by {current.partition_by}, not by batch")
-    if batch_id < max(batches, default=batch_id):
-        raise ValueError(f"{name} is ahead of batch {batch_id}; is the stream's checkpoint lost?")
-    columns = {**written.columns, BATCH_ID: "bigint"}
-    partitions = {**batches, batch_id: written.location}
-    layer.publish(name, Snapshot(columns, location, BATCH_ID, partitions, written.rows_written))
+    due = [old for old in (current.partitions if current else ()) if 0 < batch_id - old <= span]
+    if len(due) > 1:
+        rows = layer[name].where(f"{PARTITION} BETWEEN {min(due)} AND {max(due)}").hint("rebalance")
+        layer.replace_partitions(name, assign(rows, **{PARTITION: f"{batch_id - 1}L"}), due)
+    _add_batch(layer, name, written, batch_id)
 
 
-def append_batch(layer: Layer, name: str, rows: DataFrame, batch_id: int) -> None:
+def append_batch(
+    layer: Layer, name: str, rows: DataFrame, batch_id: int, fold_after: int = FOLD_AFTER
+) -> None:
     """Append one batch's rows to a table."""
-    publish_batch(layer, name, layer.write(name, rows), batch_id)
+    publish_batch(layer, name, layer.write(name, rows), batch_id, fold_after)
 
 
 def upsert_batch(
@@ -54,12 +56,30 @@ def upsert_batch(
     """
     table = f"{name}_rows"
     current = layer.snapshot(table)
+    if current is None and batch_id > 0:
+        raise ValueError(f"{table} is gone, and batch {batch_id} holds only the rows that changed.")
     if current and len(current.partitions) >= fold_after and batch_id > max(current.partitions):
-        # The fold takes the previous id, so that a second delivery of this batch cannot replace it.
-        earlier = keep_latest(layer[table], [key], [BATCH_ID])
-        layer.replace(table, assign(earlier, **{BATCH_ID: f"{batch_id - 1}L"}), BATCH_ID)
-    append_batch(layer, table, rows, batch_id)
+        earlier = keep_latest(layer[table], [key], [PARTITION])
+        layer.replace(table, assign(earlier, **{PARTITION: f"{batch_id - 1}L"}), PARTITION)
+    _add_batch(layer, table, layer.write(table, rows), batch_id)
     if name not in layer:
-        row = f"max_by(struct({', '.join(map(quoted, rows.columns))}), {BATCH_ID})"
+        row = f"max_by(struct({', '.join(map(quoted, rows.columns))}), {PARTITION})"
         latest_rows = f"SELECT {row} AS latest FROM {layer.full_name(table)} GROUP BY {quoted(key)}"
         layer.publish_view(name, f"SELECT latest.* FROM ({latest_rows})")
+
+
+def _add_batch(layer: Layer, name: str, written: Snapshot, batch_id: int) -> None:
+    current = layer.snapshot(name)
+    if current is None:
+        location, earlier = written.location, {}
+    elif current.partition_by is None:
+        location, earlier = current.location, {BEFORE_STREAM: current.location}
+    elif current.partition_by == PARTITION:
+        location, earlier = current.location, current.partitions
+    else:
+        raise ValueError(f"{name} is partitioned by {current.partition_by}, not by {PARTITION}")
+    if batch_id < max(earlier, default=batch_id):
+        raise ValueError(f"{name} is ahead of batch {batch_id}; is the stream's checkpoint lost?")
+    columns = {**written.columns, PARTITION: "bigint"}
+    partitions = {**earlier, batch_id: written.location}
+    layer.publish(name, Snapshot(columns, location, PARTITION, partitions, written.rows_written))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime
+from itertools import pairwise
 
 from starhouse.sources import schemas
 
@@ -82,17 +83,24 @@ DAMAGE += ["2021-01-01T10:00:00", "a\rb", "😀" * 50, "é" * 51, "1\r", "\ufeff
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every extract, drawn from the values above, with some rows repeated exactly."""
     chance = random.Random(seed)
-    tables = {}
-    for name, size in SIZES.items():
-        columns = [VALUES[column] for column in schemas.EXTRACTS[name]]
-        rows = [tuple(map(chance.choice, columns)) for _ in range(size)]
-        tables[name] = rows + rows[: size // 5]
+    tables = {name: _rows(name, size, chance) for name, size in SIZES.items()}
     tables[schemas.CUSTOMER_DELIVERY] += [(n, "K9", "Eve", None, "S", "F", None) for n in (77, -5)]
     tables[schemas.CUSTOMER_DELIVERY] += tables[schemas.CUSTOMERS][:5]
     lines = [line for feed in schemas.BRONZE for line in _feed_lines(feed, tables[feed], chance)]
+    for earlier, delivery in pairwise(schemas.DELIVERIES):
+        for feed, name in delivery.items():
+            resent = tables[earlier[feed]][:3]
+            tables[name] = _rows(name, SIZES[schemas.DELIVERIES[0][feed]], chance) + resent
+    tables[schemas.DELIVERIES[1][schemas.CUSTOMERS]] += [(99, "K1", "Late", None, "S", "F", None)]
     return {**tables, schemas.FEED_LINES: [*lines, ("other.csv", 2, "another_feed", "a,b")]}
 
 
+def _rows(name: str, size: int, chance: random.Random) -> list[tuple]:
+    columns = [VALUES[column] for column in schemas.EXTRACTS[name]]
+    rows = [tuple(map(chance.choice, columns)) for _ in range(size)]
+    return rows + rows[: size // 5]
+
+
 def _feed_lines(feed: str, rows: list[tuple], chance: random.Random) -> list[tuple]:
     header = ",".join(schemas.BRONZE[feed])
     texts = ["", "\r", " ", header, header + "\r\r"]

@@ -106,13 +106,17 @@ def test_orders_merge_after_a_failure_and_twice_alike(spark, warehouse, odd, sto
     with pytest.raises(Exception, match="made-up fault"):
         merges.merge_sales_orders(warehouse, failing(delivery, "sls_prd_key"))
     assert_rows(warehouse.silver[SALES], before)
+    assert merges.SALES_SET_ASIDE not in warehouse.control
 
     stray = raw_rows(spark, SALES, [(None, "P-1", 1, 20240101, 0, 0, 5, 1, 5)])
     for _ in range(2):
         merges.merge_sales_orders(warehouse, delivery.union(stray))
     merged = business_columns(warehouse.silver[SALES])
     assert_matches_sql(merged, definition("merge_sales_orders"), odd)
-    assert stray.first() in business_columns(warehouse.control[merges.SALES_SET_ASIDE]).collect()
+    unplaced = delivery.union(stray).where("sls_ord_num IS NULL").collect()
+    assert_rows(business_columns(warehouse.control[merges.SALES_SET_ASIDE]), unplaced)
+    merges.merge_sales_orders(warehouse, stray)
+    assert warehouse.control[merges.SALES_SET_ASIDE].count() == len(unplaced) + 1
 
 
 def test_versions_merge_after_a_failure_and_twice_alike(spark, warehouse, sample):
@@ -129,7 +133,8 @@ def test_versions_merge_after_a_failure_and_twice_alike(spark, warehouse, sample
     history = warehouse.silver[PRODUCTS]
     assert_matches_sql(business_columns(history), definition("merge_product_versions"), sample)
     assert len(set(before) & set(history.collect())) > len(before) / 2
-    assert stray.first() in business_columns(warehouse.control[merges.PRODUCTS_SET_ASIDE]).collect()
+    unplaced = delivery.union(stray).where("prd_id IS NULL").collect()
+    assert_rows(business_columns(warehouse.control[merges.PRODUCTS_SET_ASIDE]), unplaced)
 
 
 @pytest.mark.parametrize("fully_loaded", [False, True])

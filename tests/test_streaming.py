@@ -8,15 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starhouse.definitions import definition
-from starhouse.model.layers import open_star
-from starhouse.plans.merges import append_sales
+from starhouse.model.layers import REPORTING_DATE, open_star
+from starhouse.plans import loads
+from starhouse.plans.merges import append_sales, merge_sales_orders
 from starhouse.runtime import literal_rows
 from starhouse.sources import feeds
 from starhouse.sources.extracts import read_extract
 from starhouse.sources.schemas import CUSTOMERS, SALES, business_columns
 from starhouse.sources.warehouse import Layer
-from starhouse.streaming import jobs, sinks
-from tests.support import assert_matches_sql, assert_rows, raw_rows
+from starhouse.streaming import jobs, queries, sinks
+from tests.support import assert_matches_sql, assert_rows, raw_rows, write_extracts
 
 JOBS = {
     "fact_sales": (jobs.extend_fact, SALES, "gold", "fact_sales"),
@@ -76,6 +77,59 @@ def test_ingested_lines_join_a_loaded_table_exactly_once(spark, warehouse, tmp_p
     assert_rows(rejects, [("cut short a", "field_count"), ("cut short b", "field_count")])
 
 
+@pytest.mark.parametrize("name", ["customer_segments", "latest_customers"])
+def test_no_customer_is_forgotten_after_a_reset(spark, warehouse, odd, tmp_path, name):
+    job, feed, layer, table = JOBS[name]
+    rows, landing = read_extract(spark, odd, feed).collect(), str(tmp_path / "landing")
+    raw_rows(spark, feed, rows[2:]).write.parquet(f"{landing}/first")
+    job(warehouse, jobs.stream_rows(spark, landing, feed)).drain()
+    warehouse.reset()
+    raw_rows(spark, feed, rows[:2]).write.parquet(f"{landing}/second")
+    job(warehouse, jobs.stream_rows(spark, landing, feed)).drain()
+    assert_matches_sql(warehouse.layers[layer][table], definition(f"stream_{name}"), odd)
+
+
+def test_changes_are_refused_if_their_table_is_gone(spark, warehouse):
+    with pytest.raises(ValueError, match="t_rows is gone"):
+        sinks.upsert_batch(warehouse.gold, "t", "id", spark.range(1), batch_id=3)
+
+
+def test_a_monthly_table_takes_streams_and_merges_in_turn(spark, warehouse, tmp_path):
+    def line(order, day, quantity):
+        return order, "P", 1, day, 0, 0, None, quantity, 10
+
+    def ingest(order):
+        (landing / f"{order}.csv").write_text(f"header\n{order},P,1,20240101,0,0,,1,10\n")
+        jobs.ingest_sales(warehouse, feeds.stream_lines(spark, str(landing))).drain()
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    loaded = write_extracts(tmp_path, **{SALES: [line("kept", 20230101, 1), line("old", 0, 1)]})
+    loads.refresh_warehouse(
+        spark, loaded, warehouse.root, REPORTING_DATE, typed=True, sales_by_month=True
+    )
+    ingest("first")
+    resent = [line("old", 20240102, 2), line("first", 20240201, 3)]
+    merge_sales_orders(warehouse, raw_rows(spark, SALES, resent))
+    ingest("second")
+    expected = [("kept", 1), ("old", 2), ("first", 3), ("second", 1)]
+    for layer in (warehouse.bronze, warehouse.silver):
+        assert_rows(layer[SALES].select("sls_ord_num", "sls_quantity"), expected)
+
+
+def test_appended_batches_are_compacted_and_still_count_once(spark, warehouse):
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5, 6):
+        rows = spark.range(batch_id, batch_id + 1)
+        sinks.append_batch(warehouse.gold, "t", rows, batch_id, fold_after=2)
+    assert_rows(warehouse.gold["t"], [(0, 3), (1, 3), (2, 3), (3, 3), (4, 5), (5, 5), (6, 6)])
+
+
+def test_history_in_many_files_is_streamed_where_it_lies(spark, odd, tmp_path):
+    read_extract(spark, odd, SALES).repartition(6).write.parquet(f"{tmp_path}/{SALES}.parquet")
+    days = queries.stream_daily_sales(spark, str(tmp_path))
+    assert_matches_sql(days, definition("stream_daily_sales"), odd)
+
+
 def test_folding_an_upserted_table_keeps_the_latest_rows(spark, warehouse):
     for batch_id in (0, 1, 2, 2, 3):
         changes = literal_rows(spark, [(-1, batch_id), (batch_id, None)], "k int, v int")
