@@ -7,9 +7,9 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.plans import audit, loads, merges
+from starhouse.plans import audit, incremental, loads
 from starhouse.registry import QUERIES
 from starhouse.runtime import scratch_scope, session_builder
 from starhouse.sources import feeds
@@ -17,12 +17,9 @@ from starhouse.sources.schemas import BRONZE, CUSTOMERS, PRODUCTS, SALES, ddl
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming import jobs
 
+MERGED_FEEDS = {"customers": CUSTOMERS, "products": PRODUCTS, "orders": SALES}
+
 # Each job with the feed whose rows it takes.
-MERGES = {
-    "customers": (merges.upsert_customers, CUSTOMERS),
-    "products": (merges.merge_product_versions, PRODUCTS),
-    "orders": (merges.merge_sales_orders, SALES),
-}
 ROW_STREAMS = {
     "fact": (jobs.extend_fact, SALES),
     "daily-sales": (jobs.track_daily_sales, SALES),
@@ -62,18 +59,24 @@ def _refresh(spark: SparkSession, options: Namespace) -> int:
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the gold layer from silver, for instance after a merge."""
+    """Rebuild the gold layer from silver, with newly numbered keys."""
     loads.load_gold(Warehouse(spark, options.warehouse), options.as_of)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
-    """Apply a delivery to the stored tables. A malformed line stops it."""
-    merge, feed = MERGES[options.kind]
-    if options.typed:
-        delivery = spark.read.schema(ddl(BRONZE[feed])).parquet(options.source)
+    """Apply a delivery to all layers, keeping gold's keys. A malformed line stops it."""
+
+    def read(feed: str, folder: str) -> DataFrame:
+        if options.typed:
+            return spark.read.schema(ddl(BRONZE[feed])).parquet(folder)
+        return feeds.read_feed(spark, folder, BRONZE[feed], strict=True)
+
+    if options.kind == "all":
+        folders = {feed: f"{options.source}/{feed}" for feed in MERGED_FEEDS.values()}
     else:
-        delivery = feeds.read_feed(spark, options.source, BRONZE[feed], strict=True)
-    merge(Warehouse(spark, options.warehouse), delivery)
+        folders = {MERGED_FEEDS[options.kind]: options.source}
+    delivery = {feed: read(feed, folder) for feed, folder in folders.items()}
+    incremental.apply_delivery(Warehouse(spark, options.warehouse), delivery, options.as_of)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -94,8 +97,13 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query, and show its first rows or write it all to a new Parquet folder."""
     query = QUERIES[options.name]
-    dated = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    result = query(spark, options.location, **dated)
+    accepted = inspect.signature(query).parameters
+    arguments = {"as_of": options.as_of} if "as_of" in accepted else {}
+    if options.store:
+        if "warehouse" not in accepted or not Warehouse.is_at(spark, options.location):
+            raise SystemExit("--store needs a query that stores tables, and a loaded warehouse.")
+        arguments["warehouse"] = Warehouse(spark, options.location)
+    result = query(spark, options.location, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -122,7 +130,7 @@ def _parser() -> ArgumentParser:
         _add_command(commands, run)
         for run in (_refresh, _publish, _merge, _stream, _query, _unused, _list)
     )
-    merge.add_argument("kind", choices=MERGES)
+    merge.add_argument("kind", choices=[*MERGED_FEEDS, "all"], help="all: a folder per CRM feed")
     stream.add_argument("job", choices=["ingest", *ROW_STREAMS])
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("location", help="a loaded warehouse or a folder of extracts")
@@ -131,7 +139,7 @@ def _parser() -> ArgumentParser:
     for command in (refresh, publish, merge, stream, unused):
         command.add_argument("warehouse", help="the warehouse's folder")
 
-    for command in (refresh, publish, query):
+    for command in (refresh, publish, merge, query):
         command.add_argument(
             "--as-of", type=date.fromisoformat, default=date.today(), help="the reporting day"
         )
@@ -144,6 +152,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch this often, as in '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, default=1000)
     query.add_argument("--output", help="a new folder for the whole result")
+    query.add_argument("--store", action="store_true", help="keep its tables in the warehouse")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 

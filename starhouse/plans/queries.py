@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.analytics.reports import REPORT_CUSTOMERS
 from starhouse.functions.sql import named
 from starhouse.functions.text import NOT_AVAILABLE
-from starhouse.model.layers import REPORTING_DATE, open_layers
+from starhouse.model.gold import FACT_COLUMNS
+from starhouse.model.layers import REPORTING_DATE, Layers, open_layers
 from starhouse.model.silver import silver_sales
 from starhouse.operators.summaries import labelled_union
-from starhouse.plans import audit, loads, maintenance, merges
+from starhouse.plans import audit, incremental, loads, maintenance, merges
 from starhouse.quality import profiles
 from starhouse.runtime import scratch_folder
 from starhouse.sources import feeds
@@ -24,6 +25,7 @@ from starhouse.sources.schemas import (
     BRONZE,
     CUSTOMER_DELIVERY,
     CUSTOMERS,
+    DELIVERIES,
     FEED_LINES,
     PRODUCT_DELIVERY,
     PRODUCTS,
@@ -212,6 +214,24 @@ def merge_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
     return business_columns(warehouse.silver[SALES])
 
 
+def refresh_gold_incrementally(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = REPORTING_DATE,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load all layers once, apply each later delivery, and return the fact under stable keys."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    loads.load_bronze_extracts(warehouse, read_extracts(spark, folder))
+    loads.load_silver(warehouse, as_of, sales_by_month=True)
+    loads.load_gold(warehouse, as_of, sales_by_month=True)
+    for extracts in DELIVERIES:
+        delivery = {feed: read_extract(spark, folder, name) for feed, name in extracts.items()}
+        incremental.apply_delivery(warehouse, delivery, as_of)
+    described = ("customer_id", "last_name", "country", "product_id", "product_number", "cost")
+    return Layers.stored_in(warehouse).star.sales(*FACT_COLUMNS, *described)
+
+
 def _unpack_feeds(spark: SparkSession, folder: str) -> str:
     source_dir = scratch_folder(spark, "feeds")
     feeds.unpack_archive(read_extract(spark, folder, FEED_LINES), source_dir)

@@ -51,7 +51,9 @@ def test_feeds_are_loaded_merged_streamed_and_reported(spark, tmp_path):
     assert_rows(rejected, [(SALES, "damaged")])
     assert spark.table("shop_control.load_audit").select("run_id").distinct().count() == 2
 
-    run("merge", "orders", deliver(tmp_path / "resent", "O1,P,1,20230105,0,0,,3,10"), root)
+    resent = deliver(tmp_path / "resent", "O1,P,1,20230105,0,0,,3,10")
+    run("merge", "orders", resent, root, "--as-of", "2026-01-01")
+    assert_rows(spark.sql(report), [("Ann Lee", 36, 30)])
     run("stream", "ingest", deliver(tmp_path / "landing", "O2,P,1,20240105,0,0,,1,7"), root)
     run("publish", root, "--as-of", "2030-01-01")
     assert_rows(spark.sql(report), [("Ann Lee", 40, 37)])
@@ -88,6 +90,29 @@ def test_the_published_tables_hold_what_their_queries_return(spark, odd, loaded,
     assert_matches_sql(business_columns(Warehouse(spark, loaded).gold[name]), definition(name), odd)
 
 
+@pytest.mark.parametrize(
+    ("name", "layer", "table"),
+    [
+        ("sales_cube", "gold", "sales_cube"),
+        ("approx_active_customers", "gold", "monthly_activity"),
+        ("sales_quarantine", "control", "quarantined_sales"),
+    ],
+)
+def test_a_query_stores_its_tables_in_the_warehouse_if_asked(spark, loaded, name, layer, table):
+    warehouse = Warehouse(spark, loaded)
+    run("query", name, loaded)
+    assert table not in warehouse.layers[layer]
+    run("query", name, loaded, "--store")
+    assert not warehouse.layers[layer][table].isEmpty()
+    warehouse.layers[layer].drop(table)
+    warehouse.silver.drop("trusted_sales")
+
+
+def test_nothing_is_stored_among_extracts(spark, odd):
+    with pytest.raises(SystemExit, match="loaded warehouse"):
+        run("query", "sales_cube", odd, "--store")
+
+
 def test_a_stored_fact_is_read_without_the_dimensions_that_a_query_does_not_use(spark, loaded):
     plan = plan_of(QUERIES["sales_by_day"](spark, loaded))
     assert "Join" not in plan
