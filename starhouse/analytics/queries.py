@@ -9,9 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.analytics import customers, estimates, exploration, products, reports, trends
+from starhouse.analytics import customers, estimates, exploration, orders, products, reports, trends
 from starhouse.model.layers import REPORTING_DATE, open_layers, open_star
-from starhouse.sources.schemas import CUSTOMERS, PRODUCTS, SALES
+from starhouse.model.silver import silver_sales
+from starhouse.sources.extracts import read_extract
+from starhouse.sources.schemas import CUSTOMERS, DELIVERIES, PRODUCTS, SALES
 from starhouse.sources.warehouse import Warehouse
 
 
@@ -232,6 +234,20 @@ def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
     return customers.customer_identity_groups(open_layers(spark, location).bronze[CUSTOMERS])
 
 
+def open_order_backlog(
+    spark: SparkSession, location: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """For every day and category, what had been ordered but not yet shipped."""
+    return orders.open_order_backlog(open_star(spark, location, as_of), as_of)
+
+
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each delivery in a folder of extracts changes monthly sales, past months included."""
+    names = (SALES, *(delivery[SALES] for delivery in DELIVERIES))
+    stored, *deliveries = (silver_sales(read_extract(spark, folder, name)) for name in names)
+    return orders.sales_restatements(stored, deliveries)
+
+
 def report_customers(
     spark: SparkSession,
     location: str,
