@@ -10,10 +10,13 @@ stage does with nulls, ties and repeated rows is stated with its operator.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.llm import exact_dedup, mixing, near_dedup, packing, quality, queries
-from starhouse.runtime import stage
+from starhouse.runtime import scratch_scope, session_builder, stage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +35,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, or not at all, so that the sources meet their weights."""
+    """Take each document zero to three times, so that the sources meet their weights."""
     return mixing.mix_sources(docs, mixing.repeating_weights(queries.SOURCE_WEIGHTS)).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the mix and cut it into the pieces of training sequences, with repeats kept apart."""
+    """Tokenise the mix and cut it into pieces of training sequences, keeping repeats apart."""
     pieces = packing.pack_documents(
         docs, queries.tokenizer_file(), queries.END_ID, separate_repeats=True
     )
@@ -59,3 +62,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its padded training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(argv)
+    spark = session_builder().getOrCreate()
+    with scratch_scope(spark):
+        sequences = packing.assemble_sequences(run(spark, options.tables), pad_id=queries.END_ID)
+        sequences.write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
