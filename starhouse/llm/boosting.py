@@ -66,9 +66,9 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
         chances = _sigmoid(margins)
         gradients, hessians = chances - labels, chances * (1 - chances)
         usable = random.permutation(len(binned))[:offered]
-        node = np.zeros(len(rows), np.int64)
+        node, columns = np.zeros(len(rows), np.int64), binned[usable]
         for level in range(settings.depth):
-            chosen, cuts = _best_splits(binned[usable], node, 2**level, gradients, hessians, settings)
+            chosen, cuts = _best_splits(columns, node, 2**level, gradients, hessians, settings)
             features, places = usable[chosen], slice(2**level - 1, 2 ** (level + 1) - 1)
             forest.features[tree, places] = features
             forest.thresholds[tree, places] = edges[features, cuts]

@@ -65,7 +65,7 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def misra_gries(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[Columns]:
-    """At most ``counters`` digests, with counts that fall short by ``rows / (counters + 1)`` at most.
+    """At most ``counters`` digests, each undercounted by up to ``rows / (counters + 1)``.
 
     Batches are merged in as by Agarwal et al., "Mergeable Summaries" (2012).
     """

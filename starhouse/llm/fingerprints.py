@@ -91,7 +91,8 @@ class OnePermutationHash:
             f"get({binned}, pmod(hash(bin, {attempt}), {self.bins}))"
             for attempt in range(_DIRECT_PROBES)
         )
-        ranks = f"transform({minima}, hashed -> struct(xxhash64(bin, {self._bin('hashed')}), hashed))"
+        rank = f"xxhash64(bin, {self._bin('hashed')})"
+        ranks = f"transform({minima}, hashed -> struct({rank}, hashed))"
         return f"coalesce(get({binned}, bin), {probes}, array_min({ranks}).hashed)"
 
     def _packed(self, binned: str, minima: str) -> str:
@@ -99,7 +100,8 @@ class OnePermutationHash:
         per_long = 64 // self.bits
         low_bits = f"xxhash64(bin, {self._densified(binned, minima)}) & {2**self.bits - 1}"
         bins = f"sequence(head, head + {per_long - 1})"
-        packed = f"aggregate({bins}, 0L, (held, bin) -> shiftleft(held, {self.bits}) | ({low_bits}))"
+        append = f"(held, bin) -> shiftleft(held, {self.bits}) | ({low_bits})"
+        packed = f"aggregate({bins}, 0L, {append})"
         return f"transform(sequence(0, {self.bins - 1}, {per_long}), head -> {packed})"
 
 

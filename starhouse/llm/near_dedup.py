@@ -43,6 +43,7 @@ _LATER_LEVELS = 5
 # Most trees find a small group again. Those that share their first set are confirmed together.
 _MERGED_GROUP_SIZE = 64
 _LINKS_PER_TASK = 2_000_000
+_BY_ID = "doc_id IS NULL, doc_id"
 
 
 def near_duplicates(
@@ -83,7 +84,7 @@ def _classify(docs: DataFrame, shingle_words: int, trees: ChosenPath, leaf_size:
     sketch = partial(_sketches, width=shingle_words, trees=trees)
     rows = unique_keys(map_slices(texts, sketch, schema), "row")
 
-    first = "min(struct(doc_id IS NULL, doc_id, row, locator, sketch))"
+    first = f"min(struct({_BY_ID}, row, locator, sketch))"
     sets = stage(
         rows.where("n_shingles > 0")
         .groupBy("digest")
@@ -94,7 +95,7 @@ def _classify(docs: DataFrame, shingle_words: int, trees: ChosenPath, leaf_size:
 
     labelled = assign(sets.join(classes, "id", "left"), label="coalesce(label, id)")
     labelled = stage(labelled.select("digest", "doc_id", "id", "label"))
-    leaders = labelled.groupBy("label").agg(*named(leader="min(struct(doc_id IS NULL, doc_id, id))"))
+    leaders = labelled.groupBy("label").agg(*named(leader=f"min(struct({_BY_ID}, id))"))
     led = labelled.join(stage(leaders), "label").select("digest", "leader")
     return rows.join(led, "digest", "left").selectExpr(
         "doc_id",
@@ -140,7 +141,8 @@ class _Join:
                 members = assign(known, label="coalesce(label, id)")
             else:
                 grouped = members.groupBy("id", "label", "locator", "sketch")
-                members = self._branch(grouped.agg(*named(nodes="collect_list(node)")), _LATER_LEVELS)
+                in_nodes = grouped.agg(*named(nodes="collect_list(node)"))
+                members = self._branch(in_nodes, _LATER_LEVELS)
             members = stage(members.select("node", "id", "label", "locator", "sketch"))
             census, seen = stage_measured(
                 _census(members), large=f"count_if(size - main_size > {self._leaf_size})"
@@ -160,7 +162,7 @@ class _Join:
         return map_slices(members, descend, f"node bigint, {schema}")
 
     def _leaves(self, members: DataFrame, size: str, in_every_chunk: str) -> DataFrame:
-        """Deal ``size`` members of each node into random chunks, and copy the others to them all."""
+        """Deal ``size`` members of each node into random chunks, and copy the rest to all."""
         chunks = f"ceil({size} / {self._leaf_size})"
         own = f"array(pmod(xxhash64(node, id), {chunks}))"
         chunk = f"explode(if({in_every_chunk}, sequence(0, {chunks} - 1), {own}))"

@@ -86,7 +86,8 @@ def pack_documents(
         curve=curve,
     )
     schema = "doc_id bigint, key bigint, doc_tokens bigint, ids binary"
-    tokens = unique_keys(map_slices(ids_and_texts(docs), tokenise, schema, _TEXT_SLICE_BYTES), "row")
+    tokenised = map_slices(ids_and_texts(docs), tokenise, schema, _TEXT_SLICE_BYTES)
+    tokens = unique_keys(tokenised, "row")
 
     repeat = "row_number() OVER (PARTITION BY doc_id, key ORDER BY row)"
     layout, _ = rank_with_running_sum(
@@ -104,7 +105,7 @@ def pack_documents(
 def assemble_sequences(
     pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
-    """Per ``sequence_id``: its padded ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its padded ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     grouped = pieces.groupBy("sequence_id").agg(
         *named(parts="sort_array(collect_list(struct(offset, doc_id, ids)))")
     )

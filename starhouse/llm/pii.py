@@ -61,12 +61,12 @@ def fit_without_annotations(
 
 
 def find_personal_data(docs: DataFrame, tagger: SkipChain) -> DataFrame:
-    """Per row: ``doc_id`` and its ``spans`` in code points, by start and then pattern kinds first."""
+    """Per row: ``doc_id`` and its ``spans`` in code points, by start and then by kind."""
     return map_slices(ids_and_texts(docs), partial(_spans, tagger=tagger), _SPANS)
 
 
 def redact(docs: DataFrame, tagger: SkipChain) -> DataFrame:
-    """The rows with each span of ``text`` replaced by its kind, as in '[email]'. Null stays null."""
+    """The rows with each span of ``text`` replaced by its kind, as in '[email]'. Nulls stay."""
     ship_library(docs.sparkSession)
 
     @F.arrow_udf("string")

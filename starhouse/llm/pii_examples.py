@@ -51,7 +51,8 @@ def _person(random: Random) -> Iterator[Phrase]:
 
 def _secret(random: Random) -> Iterator[Phrase]:
     secret = _code(random, random.choice((8, 12, 24, 40)))
-    yield _cue(random, Cue.SECRET) + random.choice((' = "', ": ", "=", " ", " is ")), secret, "secret"
+    cue = _cue(random, Cue.SECRET) + random.choice((' = "', ": ", "=", " ", " is "))
+    yield cue, secret, "secret"
     yield from [("", secret, "secret")] * random.randint(0, 2)
 
 

@@ -163,14 +163,14 @@ def _gaps(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _cues(
-    lowered: np.ndarray, starts: np.ndarray, ends: np.ndarray, tokens: np.ndarray, before: np.ndarray
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, tokens: np.ndarray, before: np.ndarray
 ) -> np.ndarray:
-    """The cue right before each of ``tokens``, which have ``before`` others in their text."""
+    """The cue ahead of each of the lower-case ``tokens``, which have ``before`` others ahead."""
 
     def cue_at(distance: int) -> np.ndarray:
         at, following = np.maximum(tokens - distance, 0), np.maximum(tokens - distance + 1, 0)
         near = (before >= distance) & (starts[following] - ends[at] <= _LONGEST_CUE_GAP)
-        hashes = hash_spans(lowered, starts[at], ends[at] - starts[at])
+        hashes = hash_spans(data, starts[at], ends[at] - starts[at])
         found = [near & np.isin(hashes, lexicon.at(row)) for row in range(lexicon.size)]
         return np.select(found, list(CUE_WORDS), Cue.NONE)
 

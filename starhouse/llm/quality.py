@@ -71,9 +71,9 @@ def drop_low_quality(docs: DataFrame, forest: Forest, threshold: float = THRESHO
 def document_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     """Measures of length, character mix and repetition by name, with a value per text."""
     data, offsets = terminated_bytes(texts)
-    spaces, sizes = is_space(data), np.diff(offsets) - 1
+    spaces, breaks, sizes = is_space(data), data == ord("\n"), np.diff(offsets) - 1
     words, word_sizes = _units(lower_case(data), offsets, ~spaces)
-    lines, line_sizes = _units(data, offsets, data != ord("\n"))
+    lines, line_sizes = _units(data, offsets, ~breaks)
     distinct_words, word_counts = words.tally()
     _, pairs, _, _, fives = (Ragged(ngrams, words.offsets) for ngrams in ngram_hashes(words, 5))
     distinct_pairs, pair_counts = pairs.tally()
@@ -114,7 +114,7 @@ def document_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "mean_line_bytes": _share(line_sizes.reduce(), lines.lengths),
         "short_line_share": _share(line_sizes.keep(line_sizes.values < 30).lengths, lines.lengths),
         "distinct_line_share": _share(lines.tally()[0].lengths, lines.lengths),
-        "lines_ending_in_a_stop": _share(count(stops[:-1] & (data[1:] == ord("\n"))), lines.lengths),
+        "lines_ending_in_a_stop": _share(count(stops[:-1] & breaks[1:]), lines.lengths),
     }
 
 

@@ -60,7 +60,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     docs = read_table(spark, folder, "documents")
     return packing.pack_documents(docs, tokenizer_file(), END_ID).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 
@@ -72,7 +78,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the pattern matches, and all spans."""
     docs = read_table(spark, folder, "documents")
-    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    listed = "array_join(transform({}, one -> concat_ws(':', one.kind, one.start, one.end)), ',')"
     matches = f"filter(spans, span -> span.kind IN ({', '.join(map(literal, PATTERNS))}))"
     return pii.find_personal_data(docs, pii.fit_without_annotations(docs)).selectExpr(
         "doc_id",

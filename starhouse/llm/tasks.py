@@ -50,7 +50,7 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 
 def parts_for(rows: DataFrame, amount: int, per_part: int) -> int:
-    """Into how many parts to divide an amount of work: at least the session's shuffle partitions."""
+    """Into how many parts to divide some work: at least the session's shuffle partitions."""
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(usual, -(-amount // per_part))
 

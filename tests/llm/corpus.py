@@ -20,7 +20,7 @@ CLASHING = (
 ).split()
 
 
-def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
+def prose(seed: float, words: int, vocabulary: int = 5000) -> str:
     """Random words, the same for the same seed."""
     random = Random(seed)
     return " ".join(f"w{random.randrange(vocabulary)}" for _ in range(words))

@@ -23,8 +23,9 @@ def likenesses(spark, scheme, pairs):
 @pytest.mark.parametrize("shingles", [2, 30, 1500])
 def test_likeness_is_unbiased_however_many_bins_are_empty(spark, bits, shingles):
     """Half of each text's shingles are shared, which makes a similarity of one third."""
+    half = shingles // 2
     pairs = [
-        tuple(f"{prose(n, shingles // 2 + 4)} {prose(n + own, shingles // 2)}" for own in (1e6, 2e6))
+        tuple(f"{prose(n, half + 4)} {prose(n + own, half)}" for own in (1e6, 2e6))
         for n in range(150)
     ]
     found = likenesses(spark, OnePermutationHash(bits=bits), pairs)
@@ -67,7 +68,9 @@ def test_odd_rows_get_fingerprints_of_one_size_without_python(spark):
     assert fingerprint_documents(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("settings", [{"bins": 100}, {"bits": 3}, {"bins": 8}, {"shingle_words": 0}])
+@pytest.mark.parametrize(
+    "settings", [{"bins": 100}, {"bits": 3}, {"bins": 8}, {"shingle_words": 0}]
+)
 def test_impossible_schemes_are_refused(settings):
     with pytest.raises(ValueError):
         OnePermutationHash(**settings)

@@ -81,7 +81,8 @@ def test_messages_give_the_marginals_exactly_on_a_tree_and_nearly_on_a_loop(edge
 
 
 def test_one_cue_labels_every_distant_mention_and_only_through_skip_edges(tagger):
-    text = f"Élodie Vantrop spoke. {'größer und größer. ' * 5000}We met Dr. Élodie Vantrop, and VANTROP won."
+    between = "größer und größer. " * 5000
+    text = f"Élodie Vantrop spoke. {between}We met Dr. Élodie Vantrop, and VANTROP won."
     names = ["Élodie Vantrop", "Élodie Vantrop", "VANTROP"]
     assert found_in(text, tagger) == [("name", name) for name in names]
     chain_only = tagger.agreement.copy()
@@ -104,10 +105,11 @@ def test_secrets_and_other_spellings_are_added_to_the_pattern_matches(tagger):
 
 
 def test_clean_text_is_left_alone_and_nothing_leaks_between_documents(tagger):
-    texts = ["we thank Mr. Marsh", "Marsh birds nest in May 2021.", "The key Findings: 42 of 365. Dr"]
-    texts += ["Who knows", "mail x@y.org Today", "What is your name. Tell me."]
-    spans = pii.tag(pa.array(texts), tagger)
-    assert [[span.kind for span in found] for found in spans] == [["name"], [], [], [], ["email"], []]
+    texts = ["we thank Mr. Marsh", "Marsh birds nest in May 2021."]
+    texts += ["The key Findings: 42 of 365. Dr", "Who knows"]
+    texts += ["mail x@y.org Today", "What is your name. Tell me."]
+    kinds = [[span.kind for span in found] for found in pii.tag(pa.array(texts), tagger)]
+    assert kinds == [["name"], [], [], [], ["email"], []]
 
 
 def test_examples_that_were_not_learned_from_are_tagged_well(tagger):
@@ -142,7 +144,8 @@ def test_an_empty_table_still_trains_a_tagger(spark):
 
 
 def test_the_sample_corpus(spark, larger_sample):
-    texts = dict(queries.read_table(spark, larger_sample, "documents").select("doc_id", "text").collect())
+    docs = queries.read_table(spark, larger_sample, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     rows = queries.personal_data(spark, larger_sample).collect()
     assert len(rows) == len(texts)
     for row in rows:

@@ -43,6 +43,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_odd_and_empty_corpora_run_to_the_end(spark, tmp_path, rows):
-    pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [(None, None)]))
-    packed = {row.doc_id for row in pieces.select("doc_id").collect()}
+    folder = write_tables(spark, tmp_path, rows, [(None, None)])
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    sequences = spark.read.parquet(f"{folder}/sequences").collect()
+    assert all(len(row.ids) == 4 * 2048 for row in sequences)
+    packed = {doc_id for row in sequences for doc_id in row.doc_ids}
     assert packed <= {row[0] for row in rows} and bool(packed) == bool(rows)

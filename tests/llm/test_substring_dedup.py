@@ -24,7 +24,9 @@ BYTES = st.lists(st.sampled_from([b"\0", b"\1", b"a", b"\xff", b"ab" * 9, b"\0"
 
 def plain_removal(rows, length):
     texts = [(text or "").encode() for _, text, _ in rows]
-    windows = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    windows = Counter(
+        text[at : at + length] for text in texts for at in range(len(text) - length + 1)
+    )
     for (doc_id, _, _), text in zip(rows, texts):
         covered = bytearray(len(text))
         for at in range(len(text) - length + 1):
@@ -72,7 +74,8 @@ def test_planted_passages_go_and_one_byte_less_stays(spark):
 
 
 @pytest.mark.parametrize(
-    ("session", "length", "bucket_pieces"), [("spark", 2, 256), ("spark", 13, 256), ("shuffling_spark", 13, 3)]
+    ("session", "length", "bucket_pieces"),
+    [("spark", 2, 256), ("spark", 13, 256), ("shuffling_spark", 13, 3)],
 )
 def test_dense_repeats_with_and_without_overfull_buckets(request, session, length, bucket_pieces):
     random = Random(length)
@@ -82,7 +85,8 @@ def test_dense_repeats_with_and_without_overfull_buckets(request, session, lengt
 
 
 def test_a_passage_in_a_third_of_all_documents(spark):
-    texts = (f"{prose(n, 9)} {prose(-1 if n % 3 == 0 else n + 1e6, 90)} {prose(-n, 9)}" for n in range(900))
+    middles = (prose(n + 1000 if n % 3 else 0.5, 90) for n in range(900))
+    texts = (f"{prose(n, 9)} {middle} {prose(n + 2000, 9)}" for n, middle in enumerate(middles))
     assert_removes_plainly(spark, numbered(texts), 400, bucket_pieces=50)
 
 
@@ -97,7 +101,8 @@ def test_nothing_goes_where_there_is_no_window(spark, texts):
 
 
 def test_the_sample_corpus(spark, sample):
-    rows = queries.read_table(spark, sample, "documents").select("doc_id", "text", "source").collect()
+    docs = queries.read_table(spark, sample, "documents")
+    rows = docs.select("doc_id", "text", "source").collect()
     expected = [
         (doc_id, size, size - len(kept), len(removed), sha256(kept).hexdigest())
         for doc_id, size, removed, kept in plain_removal(rows, 400)

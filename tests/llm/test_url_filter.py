@@ -26,7 +26,8 @@ RULES = [
 
 
 def index_of(spark, rules, **options):
-    return build_index(literal_rows(spark, rules, "host string, path string, verdict string"), **options)
+    table = literal_rows(spark, rules, "host string, path string, verdict string")
+    return build_index(table, **options)
 
 
 def pages(spark, rows):
