@@ -38,12 +38,17 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(packed, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = files.qualified(spark, lasting_path(spark, "library") + ".zip")
-    files.write_bytes(spark, path, packed.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(_stored(spark, "library", ".zip", packed.getvalue()))
     _supplied.add(spark.sparkContext)
 
 
+def share_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
+    """Have every executor, present and future, fetch a file. Gives its name for ``SparkFiles``."""
+    path = _stored(spark, label, suffix, content)
+    spark.sparkContext.addFile(path)
+    return path.rpartition("/")[2]
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in Spark's notation."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -124,6 +129,12 @@ def slices(
         yield batch.slice(start, end - start)
 
 
+def _stored(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
+    path = files.qualified(spark, lasting_path(spark, label) + suffix)
+    files.write_bytes(spark, path, content)
+    return path
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Re-cut sorted batches so that no group lies in two of them."""
     held: list[pa.RecordBatch] = []

@@ -2,8 +2,11 @@
 
 A rule is a ``host``, a ``path`` and a ``verdict``. It fits its host and all subdomains if the URL's
 path starts with its own. Of the rules that fit, the longest wins, then the one with the longer
-host. Spark hashes and sorts the rules into one Arrow file. Each executor fetches that file once and
-all its workers map it, so a list of millions costs one copy per machine and no shuffle of pages.
+host.
+
+Spark hashes the rules and range-sorts them into segments, each an uncompressed Arrow file. Every
+executor fetches those once and all its workers map them, so a list of many millions costs one copy
+per machine and no shuffle of pages.
 """
 
 from __future__ import annotations
@@ -21,11 +24,11 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.sql import named, quoted
 from starhouse.llm.arrays import ranges
-from starhouse.llm.tasks import ship_library
-from starhouse.runtime import lasting_path, stage_measured
-from starhouse.sources import files
+from starhouse.llm.tasks import Columns, map_partitions, share_file
+from starhouse.runtime import stage_measured
 
-MOST_INDEX_BYTES = 512 << 20
+MOST_INDEX_BYTES = 8 << 30
+SEGMENT_BYTES = 32 << 20
 
 # The seed of Spark's xxhash64, which the probes have to share.
 _SEED = 42
@@ -35,38 +38,39 @@ _LOWER_CASE = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrst
 
 
 class DigestArray:
-    """Entries sorted by ``digest``, each with the ``key`` that was hashed."""
+    """Consecutive segments of entries sorted by ``digest``, with the ``key`` that was hashed."""
 
-    def __init__(self, entries: pa.RecordBatch):
-        self.entries = entries
-        self._digests = entries["digest"].to_numpy()
+    def __init__(self, segments: Sequence[pa.RecordBatch]):
+        self._segments = segments
+        self._lasts = np.array([segment["digest"][-1].as_py() for segment in segments], np.int64)
 
-    def find(self, keys: Sequence[str]) -> np.ndarray:
-        """Each key's position, or -1. All entries with its digest are compared with it in full."""
+    def verdicts(self, keys: Sequence[str]) -> list[str | None]:
+        """Each key's verdict, or None. All entries with its digest are compared with it in full."""
         hashed = (xxhash.xxh64_intdigest(key.encode(), _SEED) for key in keys)
         digests = np.fromiter(hashed, np.uint64, len(keys)).view(np.int64)
-        first = np.searchsorted(self._digests, digests, "left")
-        counts = np.searchsorted(self._digests, digests, "right") - first
-        asked, slots = np.repeat(np.arange(len(keys)), counts), ranges(first, counts)
-        same = pc.equal(self.entries["key"].take(slots), pa.array(keys, pa.string()).take(asked))
-        confirmed = same.to_numpy(zero_copy_only=False)
-        found = np.full(len(keys), -1)
-        found[asked[confirmed]] = slots[confirmed]
-        return found
+        strings, homes = pa.array(keys, pa.string()), np.searchsorted(self._lasts, digests)
+        found = np.full(len(keys), None)
+        for home, segment in enumerate(self._segments):
+            here, stored = np.flatnonzero(homes == home), segment["digest"].to_numpy()
+            first, end = (np.searchsorted(stored, digests[here], at) for at in ("left", "right"))
+            asked, entries = np.repeat(here, end - first), segment.take(ranges(first, end - first))
+            same = np.flatnonzero(pc.equal(entries["key"], strings.take(asked)))
+            found[asked[same]] = entries["verdict"].take(same).to_pylist()
+        return found.tolist()
 
 
 @dataclass(frozen=True)
 class UrlIndex:
     """A compiled rule list that the executors of the session can map."""
 
-    file_name: str
+    file_names: tuple[str, ...]
     most_labels: int
     path_lengths: tuple[int, ...]
 
     def best_rules(self, hosts: pa.Array, paths: pa.Array) -> pa.StructArray:
         """The winning ``rule`` and its ``verdict`` for each URL; both null if none fits."""
-        mapped = pa.memory_map(SparkFiles.get(self.file_name))
-        array = DigestArray(pa.ipc.open_file(mapped).get_batch(0))
+        mapped = (pa.memory_map(SparkFiles.get(name)) for name in self.file_names)
+        array = DigestArray([pa.ipc.open_file(file).get_batch(0) for file in mapped])
         coded = hosts.dictionary_encode()
         domains = self._domains_with_rules(array, coded.dictionary.to_pylist())
         probes = [
@@ -76,22 +80,20 @@ class UrlIndex:
             for length in self.path_lengths
             if length <= len(path)
         ]
-        slots = array.find([key for _, key in probes])
-        best, longest = np.full(len(hosts), -1), np.zeros(len(hosts), int)
-        for hit in np.flatnonzero(slots >= 0):
-            row, key = probes[hit]
-            if len(key) >= longest[row]:
-                best[row], longest[row] = slots[hit], len(key)
-        chosen = array.entries.take(pa.array(best, mask=best < 0))
-        return pa.StructArray.from_arrays([chosen["key"], chosen["verdict"]], ["rule", "verdict"])
+        best: list[tuple[str | None, str | None]] = [(None, None)] * len(hosts)
+        for (row, rule), verdict in zip(probes, array.verdicts([rule for _, rule in probes])):
+            if verdict is not None and len(rule) >= len(best[row][0] or ""):
+                best[row] = rule, verdict
+        return pa.array(best, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
 
     def _domains_with_rules(self, array: DigestArray, hosts: list[str]) -> list[list[str]]:
         """For each host, those of itself and its parents that any rule names, shortest first."""
         probes = [(at, domain) for at, host in enumerate(hosts) for domain in self._domains(host)]
+        marks = array.verdicts([domain + _HAS_RULES for _, domain in probes])
         found: list[list[str]] = [[] for _ in hosts]
-        for hit in np.flatnonzero(array.find([name + _HAS_RULES for _, name in probes]) >= 0):
-            at, domain = probes[hit]
-            found[at].append(domain)
+        for (at, domain), mark in zip(probes, marks):
+            if mark is not None:
+                found[at].append(domain)
         return found
 
     def _domains(self, host: str) -> Iterator[str]:
@@ -100,7 +102,9 @@ class UrlIndex:
             yield ".".join(labels[-count:])
 
 
-def build_index(rules: DataFrame, most_bytes: int = MOST_INDEX_BYTES) -> UrlIndex:
+def build_index(
+    rules: DataFrame, most_bytes: int = MOST_INDEX_BYTES, segment_bytes: int = SEGMENT_BYTES
+) -> UrlIndex:
     """Compile a table of ``host``, ``path`` and ``verdict``. A larger index than allowed raises.
 
     A rule without a host or verdict is ignored, a null path fits every path, and a path gets a
@@ -114,7 +118,7 @@ def build_index(rules: DataFrame, most_bytes: int = MOST_INDEX_BYTES) -> UrlInde
     )
     keyed = usable.selectExpr(
         "inline(array(named_struct('key', host || path, 'verdict', verdict),"
-        f" named_struct('key', host || '{_HAS_RULES}', 'verdict', string(NULL))))",
+        f" named_struct('key', host || '{_HAS_RULES}', 'verdict', '')))",
         "size(split(host, '[.]')) AS labels",
         "length(path) AS path_length",
     )
@@ -128,13 +132,14 @@ def build_index(rules: DataFrame, most_bytes: int = MOST_INDEX_BYTES) -> UrlInde
     )
     if seen["size"] > most_bytes:
         raise ValueError(f"The rules need {seen['size']} bytes; at most {most_bytes} are allowed.")
-    ordered = entries.selectExpr("xxhash64(key) AS digest", "key", "verdict").orderBy("digest")
-    path = files.qualified(spark, lasting_path(spark, "url_rules") + ".arrow")
-    files.write_bytes(spark, path, _as_one_batch(ordered.toArrow()))
-    spark.sparkContext.addFile(path)
-    ship_library(spark)
-    path_lengths = tuple(map(int, seen["path_lengths"].split()))
-    return UrlIndex(path.rpartition("/")[2], seen["labels"], path_lengths)
+    ordered = (
+        entries.selectExpr("xxhash64(key) AS digest", "key", "verdict")
+        .repartitionByRange(1 + seen["size"] // segment_bytes, "digest")
+        .sortWithinPartitions("digest")
+    )
+    segments = map_partitions(ordered, _as_arrow_file, "content binary").toLocalIterator()
+    names = tuple(share_file(spark, "url_rules", ".arrow", row.content) for row in segments)
+    return UrlIndex(names, seen["labels"], tuple(map(int, seen["path_lengths"].split())))
 
 
 def judge_urls(pages: DataFrame, index: UrlIndex, default: str = "allow") -> DataFrame:
@@ -171,10 +176,10 @@ def _best_rule(index: UrlIndex, host: Column, path: Column) -> Column:
     return best_rule(host, path)
 
 
-def _as_one_batch(table: pa.Table) -> bytes:
-    """An uncompressed Arrow file in which every column is contiguous."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, table.schema) as writer:
-        columns = [column.combine_chunks() for column in table.columns]
-        writer.write_batch(pa.record_batch(columns, schema=table.schema))
-    return sink.getvalue().to_pybytes()
+def _as_arrow_file(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A partition as one file in which every column is contiguous; nothing if it is empty."""
+    if parts := list(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_file(sink, parts[0].schema) as writer:
+            writer.write_batch(pa.concat_batches(parts))
+        yield [[sink.getvalue().to_pybytes()]]

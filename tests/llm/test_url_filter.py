@@ -36,7 +36,7 @@ def pages(spark, rows):
 
 @pytest.fixture(scope="module")
 def index(spark):
-    return index_of(spark, RULES)
+    return index_of(spark, RULES, segment_bytes=100)
 
 
 def test_the_longest_fitting_rule_wins(spark, index):
@@ -95,6 +95,15 @@ def test_odd_rules(spark):
 
 def test_a_digest_that_collides_is_told_apart_by_its_string():
     digest = np.uint64(xxhash.xxh64_intdigest(b"wanted", 42)).view(np.int64)
-    for keys, position in ((["other", "wanted", "third"], 1), (["other"], -1)):
-        array = DigestArray(pa.record_batch({"digest": [digest] * len(keys), "key": keys}))
-        assert array.find(["wanted", "absent"]).tolist() == [position, -1]
+    for keys, verdict in ((["other", "wanted", "third"], "wanted"), (["other"], None)):
+        segment = pa.record_batch({"digest": [digest] * len(keys), "key": keys, "verdict": keys})
+        assert DigestArray([segment]).verdicts(["wanted", "absent"]) == [verdict, None]
+
+
+def test_a_long_list_is_compiled_in_segments(spark):
+    even = spark.range(0, 200_000, 2)
+    rules = even.selectExpr("id || '.test' host", "'/' path", "'block' verdict")
+    index = build_index(rules, segment_bytes=1 << 20)
+    urls = spark.range(20_000).selectExpr("id", "'http://www.' || id || '.test/a' AS url")
+    assert len(index.file_names) > 5
+    assert_rows(drop_blocked(urls, index).select("id"), [(n,) for n in range(1, 20_000, 2)])
