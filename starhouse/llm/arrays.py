@@ -57,6 +57,14 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """Each value's position among the sorted distinct ones, in less memory than ``np.unique``."""
+    order = np.argsort(values)
+    ranks = np.empty(len(values), np.int32)
+    ranks[order] = np.cumsum(changes(values[order]), dtype=np.int32) - 1
+    return ranks
+
+
 class Ragged(NamedTuple):
     """Lists of numbers: list ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
 

@@ -13,16 +13,18 @@ A frequent key costs one entry per block, so no partition is hot.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starhouse.llm.arrays import Ragged, offsets_of
+from starhouse.llm.arrays import Ragged, dense_ranks, offsets_of
 from starhouse.llm.tasks import Columns, arrow_schema, ship_library
 
+Counts = Callable[[int, np.ndarray], np.ndarray]
+
 _REQUESTS = "block bigint, table int, part int, keys binary, counts binary"
 _REPLIES = "asker bigint, table int, part int, totals binary"
 
@@ -30,7 +32,7 @@ _REPLIES = "asker bigint, table int, part int, totals binary"
 def join_counts(
     rows: DataFrame,
     explode: Callable[[pa.Table], Iterable[np.ndarray]],
-    finish: Callable[[pa.Table, Iterator[tuple[np.ndarray, np.ndarray]]], Columns],
+    finish: Callable[[pa.Table, Counts], Columns],
     schema: str,
     partitions: int,
     key_bits: int = 64,
@@ -38,10 +40,9 @@ def join_counts(
     """Count the keys of all rows, and let ``finish`` turn each block into columns of ``schema``.
 
     ``rows`` has an integer ``block`` that depends only on the row and divides the table into parts
-    that fit in memory. ``explode`` gives a block's keys, an array for each count table. For each of
-    those, ``finish`` gets two arrays in the keys' order: a number that only equal keys of the block
-    share, and the key's count over all blocks. Keys are uniform hashes of ``key_bits`` bits, and
-    every table is split by them into ``partitions``.
+    that fit in memory. ``explode`` gives a block's keys, an array for each count table. ``finish``
+    gets a function that turns a table's number and those same keys into their counts in all blocks.
+    Keys are uniform hashes of ``key_bits`` bits, by which each table is split into ``partitions``.
     """
     ship_library(rows.sparkSession)
     requests, replies, result = map(arrow_schema, (_REQUESTS, _REPLIES, schema))
@@ -58,14 +59,11 @@ def join_counts(
         return pa.table([cells["block"], cells["table"], cells["part"], totals], schema=replies)
 
     def finish_block(block: pa.Table, cells: pa.Table) -> pa.Table:
-        def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for table, keys in enumerate(explode(block)):
-                answers = cells.filter(pc.field("table") == table).sort_by("part")
-                totals = _unpack(answers["totals"].combine_chunks(), np.int64).values
-                numbers = np.unique(keys, return_inverse=True)[1]
-                yield numbers, totals[numbers]
+        def counts(table: int, keys: np.ndarray) -> np.ndarray:
+            answers = cells.filter(pc.equal(cells["table"], table)).sort_by("part")
+            return _spread(keys, answers["totals"].combine_chunks())
 
-        return pa.table(list(finish(block, counted())), schema=result)
+        return pa.table(list(finish(block, counts)), schema=result)
 
     asked = rows.groupBy("block").applyInArrow(add_up_block, _REQUESTS)
     answered = asked.groupBy("table", "part").applyInArrow(count_and_join, _REPLIES)
@@ -94,13 +92,18 @@ def _totals(packed_keys: pa.Array, packed_counts: pa.Array) -> Ragged:
     gaps = _unpack(packed_keys, np.uint64)
     keys = np.cumsum(gaps.values)
     keys -= np.repeat((keys - gaps.values)[gaps.offsets[:-1]], gaps.lengths)
-    entry = np.unique(keys, return_inverse=True)[1]
+    entry = dense_ranks(keys)
     count_table = np.bincount(entry, _unpack(packed_counts, np.uint32).values).astype(np.int64)
     return Ragged(count_table[entry], gaps.offsets)
 
 
+def _spread(keys: np.ndarray, packed_totals: pa.Array) -> np.ndarray:
+    """Give each key its count, from the counts of the distinct keys in their order."""
+    return _unpack(packed_totals, np.int64).values[dense_ranks(keys)]
+
+
 def _pack(lists: Ragged) -> pa.Array:
-    """Store each list byte plane by byte plane, so that the shuffle compresses unused bytes away."""
+    """Store each list by byte planes, so that the shuffle compresses unused bytes away."""
     width = lists.values.itemsize
     by_plane = lists.values.view(np.uint8).reshape(-1, width).T.ravel()
     planes = Ragged(by_plane, offsets_of(np.tile(lists.lengths, width))).to_binary()
@@ -110,7 +113,8 @@ def _pack(lists: Ragged) -> pa.Array:
 
 def _unpack(cells: pa.Array, dtype: type) -> Ragged:
     packed, width = Ragged.from_binary(cells), np.dtype(dtype).itemsize
-    planes = Ragged(packed.values, offsets_of(np.repeat(packed.lengths // width, width))).to_binary()
+    plane_offsets = offsets_of(np.repeat(packed.lengths // width, width))
+    planes = Ragged(packed.values, plane_offsets).to_binary()
     by_plane = planes.take(np.arange(len(planes)).reshape(packed.size, width).T.ravel())
     values = Ragged.from_binary(by_plane).values.reshape(width, -1).T.ravel().view(dtype)
     return Ragged(values, packed.offsets // width)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,10 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from starhouse.functions.sql import assign
-from starhouse.llm.arrays import Ragged
-from starhouse.llm.counting import join_counts
+from starhouse.llm.arrays import Ragged, dense_ranks, offsets_of
+from starhouse.llm.counting import Counts, join_counts
 from starhouse.llm.documents import ids_and_texts
-from starhouse.llm.tasks import Columns, map_slices, parts_for
+from starhouse.llm.tasks import Columns, map_slices, parts_for, slices
 from starhouse.llm.text import ngram_hashes, word_counts, word_hashes
 
 BLOCK_BYTES = 12 << 20
@@ -55,7 +56,7 @@ def score_documents(
     scores = join_counts(
         blocks,
         explode=partial(_ngram_keys, order=order),
-        finish=partial(_score, corpus_words=words, backoff=backoff),
+        finish=partial(_score, order=order, corpus_words=words, backoff=backoff),
         schema=_SCORES,
         partitions=parts_for(docs, words, _PARTITION_WORDS),
         key_bits=KEY_BITS,
@@ -75,48 +76,50 @@ def _compress(batch: pa.RecordBatch) -> Columns:
 
 
 def _words(block: pa.Table) -> Ragged:
-    decompress = zstandard.ZstdDecompressor().decompress
-    texts = pa.array([decompress(text) for text in block["text"].to_pylist()], pa.binary())
-    return word_hashes(texts.view(pa.string()))
+    """A block's words. They are found slice by slice, as that takes much working memory."""
+    decompress, parts = zstandard.ZstdDecompressor().decompress, []
+    for part in chain.from_iterable(map(slices, block.to_batches())):
+        texts = pa.array([decompress(text) for text in part["text"].to_pylist()], pa.binary())
+        parts.append(word_hashes(texts.view(pa.string())))
+    lengths = np.concatenate([part.lengths for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
+
+def _complete_ngrams(words: Ragged, order: int) -> Iterator[tuple[np.ndarray, Ragged]]:
+    """For each length: which words end an n-gram that long, and each document's keys of those."""
+    complete = np.ones(len(words.values), bool)
+    for context, ngrams in enumerate(ngram_hashes(words, order)):
+        offsets = offsets_of(np.maximum(words.lengths - context, 0))
+        yield complete, Ragged(ngrams[complete] >> 64 - KEY_BITS, offsets)
+        complete[words.offsets[:-1][words.lengths > context] + context] = False
 
 
 def _ngram_keys(block: pa.Table, order: int) -> Iterator[np.ndarray]:
-    words = _words(block)
-    places = words.places()
-    for context, ngrams in enumerate(ngram_hashes(words, order)):
-        yield ngrams[places >= context] >> 64 - KEY_BITS
+    return (keys.values for _, keys in _complete_ngrams(_words(block), order))
 
 
 def _score(
-    block: pa.Table,
-    counted: Iterator[tuple[np.ndarray, np.ndarray]],
-    corpus_words: int,
-    backoff: float,
+    block: pa.Table, corpus_counts: Counts, order: int, corpus_words: int, backoff: float
 ) -> Columns:
     """Go from short n-grams to long ones: a seen one sets the score, an unseen one discounts it."""
-    words = _words(block)
-    owners, places = words.owners(), words.places()
-    context_counts = (corpus_words - words.lengths)[owners]
+    words, misses = _words(block), []
+    context_counts = np.repeat(corpus_words - words.lengths, words.lengths)
     scores = 1 / (context_counts + 1)
-    misses = []
-    for context, (numbers, totals) in enumerate(counted):
-        tried = places >= context
-        counts = np.zeros(len(places), np.int64)
-        counts[tried] = totals - _own_counts(numbers, owners[tried])
+    for table, (tried, keys) in enumerate(_complete_ngrams(words, order)):
+        counts = np.zeros(len(scores), np.int64)
+        counts[tried] = _less_own(corpus_counts(table, keys.values), keys)
         missed = tried & (counts == 0)
-        scores[missed] *= backoff
+        np.multiply(scores, backoff, out=scores, where=missed)
         np.divide(counts, np.maximum(context_counts, counts), out=scores, where=counts > 0)
-        misses.append(np.bincount(owners[missed], minlength=words.size))
-        context_counts = np.roll(counts, 1)
+        misses.append(Ragged(missed, words.offsets).reduce(dtype=np.int64))
+        context_counts[1:] = counts[:-1]
     total = Ragged(np.log10(scores), words.offsets).reduce()
     return block["doc_id"], words.lengths, sum(misses), misses[0], total
 
 
-def _own_counts(numbers: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """How often each n-gram occurs in the document that it is in."""
-    counts = np.ones(len(numbers), np.int64)
-    repeated = np.flatnonzero(np.bincount(numbers)[numbers] > 1)
-    pairs = owners[repeated] * len(numbers) + numbers[repeated]
-    _, pair, sizes = np.unique(pairs, return_inverse=True, return_counts=True)
-    counts[repeated] = sizes[pair]
+def _less_own(counts: np.ndarray, keys: Ragged) -> np.ndarray:
+    """Take from each n-gram's count, in place, how often its own document has it."""
+    for start, end in pairwise(keys.offsets.tolist()):
+        ranks = dense_ranks(keys.values[start:end])
+        counts[start:end] -= np.bincount(ranks)[ranks]
     return counts

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from starhouse.functions.sql import assign, named
 from starhouse.llm.arrays import Ragged, changes, cut, offsets_of, ranges, true_runs
-from starhouse.llm.counting import join_counts
+from starhouse.llm.counting import Counts, join_counts
 from starhouse.llm.documents import LOCATOR, ids_and_texts
 from starhouse.llm.suffix_array import common_prefixes, suffix_array
 from starhouse.llm.tasks import Columns, map_groups, map_slices, parts_for
@@ -81,7 +81,7 @@ def _fetch_distinct(texts: DataFrame, suspects: DataFrame, length: int) -> DataF
     )
     holders = enrich(texts, ("locator", stage(wanted))).where("wanted IS NOT NULL")
     schema = "digest binary, anchor bigint, copies bigint, content binary"
-    fetched = map_slices(holders.select("text", "wanted"), partial(_contents, length=length), schema)
+    fetched = map_slices(holders.drop("doc_id"), partial(_contents, length=length), schema)
     return stage(fetched.distinct())
 
 
@@ -166,11 +166,9 @@ def _window_keys(pieces: pa.Table, length: int) -> Iterator[np.ndarray]:
     yield window_hashes(contents.values, length)[np.flatnonzero(_window_starts(contents, length))]
 
 
-def _counted_repeats(
-    pieces: pa.Table, counted: Iterator[tuple[np.ndarray, np.ndarray]], length: int
-) -> Columns:
+def _counted_repeats(pieces: pa.Table, counts: Counts, length: int) -> Columns:
     contents = Ragged.from_binary(pieces["content"].combine_chunks())
-    starts, (_, totals) = _window_starts(contents, length), next(counted)
+    starts, totals = _window_starts(contents, length), counts(0, *_window_keys(pieces, length))
     repeated = starts & np.repeat(pieces["copies"].to_numpy() > 1, contents.lengths)
     repeated[starts] |= totals > 1
     return _as_runs(pieces["digest"], contents, repeated)
