@@ -85,12 +85,12 @@ def _digests(docs: DataFrame) -> DataFrame:
 
 
 def _verified_winners(digests: DataFrame, counters: int) -> DataFrame:
-    """The exact size and winner of at most ``counters`` groups, the largest ones among them."""
+    """The exact size and winner of each frequent group. There are fewer than ``counters``."""
     summaries = map_partitions(
         digests.select("digest"), partial(misra_gries, counters=counters), "digest binary, n bigint"
     )
-    merged = summaries.groupBy("digest").agg(*named(n="sum(n)")).where("n > 1")
-    nominees = merged.orderBy(F.desc("n"), "digest").limit(counters).select("digest")
+    merged = summaries.groupBy("digest").agg(*named(n="sum(n)"))
+    nominees = merged.where(f"n > {max(1, digests.count() // counters)}").select("digest")
     groups = (
         digests.join(F.broadcast(nominees), "digest")
         .groupBy("digest")
