@@ -73,7 +73,7 @@ def test_sums_weigh_a_line_instead_of_copying_it(spark, odd, name):
 @pytest.mark.parametrize(
     "name", ["check_orphan_facts", "gold_quality_suite", "segment_sales_mix", "sales_by_day"]
 )
-def test_order_lines_are_not_staged_beside_large_dimensions(shuffling_spark, odd, name, monkeypatch):
+def test_no_lines_are_staged_beside_large_dimensions(shuffling_spark, odd, name, monkeypatch):
     staged, write = [], DataFrameWriter.parquet
 
     def noting(writer, path, **options):
