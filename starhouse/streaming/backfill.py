@@ -63,7 +63,9 @@ def _waves(rows: DataFrame, batch_bytes: int) -> list[str]:
     assign(rows, _wave=f"pmod(xxhash64(*), {count})").write.parquet(root, partitionBy="_wave")
     folders = [f"{root}/_wave={wave}" for wave in range(count)]
     for folder in folders:
-        files.make_folder(spark, folder)
+        # An empty wave gets a file too, since a job creates its table only with its first batch.
+        if not files.exists(spark, folder):
+            rows.limit(0).write.parquet(folder)
     return folders
 
 
