@@ -36,13 +36,15 @@ from starhouse.runtime import stage, stage_measured
 
 SHINGLE_WORDS = 5
 LEAF_SIZE = 256
+LINKS_PER_TASK = 2_000_000
 
 # Nodes near the root hold much of the corpus, so several levels are taken between two shuffles.
 _FIRST_LEVELS = 3
 _LATER_LEVELS = 5
+# Linking reads the texts again and branching does not, so it is done less often.
+_TURNS_PER_LINKING = 3
 # Most trees find a small group again. Those that share their first set are confirmed together.
 _MERGED_GROUP_SIZE = 64
-_LINKS_PER_TASK = 2_000_000
 _BY_ID = "doc_id IS NULL, doc_id"
 
 
@@ -135,7 +137,7 @@ class _Join:
         """Link and branch large nodes in turn until all are leaves. Gives those and the links."""
         leaves, links = [], []
         for turn in count():
-            if turn % 2 == 0:
+            if turn % _TURNS_PER_LINKING == 0:
                 links.append(self._compare(self._leaves(members, "size", in_every_chunk="false")))
                 known = members.drop("label").join(_components(links), "id", "left")
                 members = assign(known, label="coalesce(label, id)")
@@ -188,11 +190,11 @@ def _census(members: DataFrame) -> DataFrame:
 
 
 def _components(parts: list[DataFrame]) -> DataFrame:
-    """Label the linked ids. Each task first contracts its share, which saves most of the passes."""
+    """Label the linked ids. Tasks contract bounded shares to stars, which are then joined up."""
     links = reduce(DataFrame.union, parts)
-    shares = links.repartition(1 + links.count() // _LINKS_PER_TASK)
-    stars = map_partitions(shares, _contract, "id bigint, label bigint")
-    return connected_components(stars).toDF("id", "label")
+    shares = 1 + links.count() // LINKS_PER_TASK
+    stars = stage(map_partitions(links.repartition(shares), _contract, "id bigint, label bigint"))
+    return connected_components(stars).toDF("id", "label") if shares > 1 else stars
 
 
 def _sketch_rows(batch: pa.RecordBatch) -> np.ndarray:

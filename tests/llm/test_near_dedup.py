@@ -77,7 +77,8 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     assert_rows(near_duplicates(documents(spark, rows)), expected)
 
 
-def test_large_nodes_of_copies_and_of_a_shared_passage_lose_no_link(shuffling_spark):
+def test_large_nodes_of_copies_and_of_a_shared_passage_lose_no_link(shuffling_spark, monkeypatch):
+    monkeypatch.setattr("starhouse.llm.near_dedup.LINKS_PER_TASK", 100)
     crowd = [edited(prose(40, 150), seed % 7, seed) for seed in range(150)]
     sharing = [f"{prose(41, 100)} {prose(50 + seed // 2, 40)} {seed}" for seed in range(120)]
     rows = numbered(crowd + sharing + [prose(42, 30)] * 130)
