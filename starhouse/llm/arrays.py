@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -80,6 +81,12 @@ class Ragged(NamedTuple):
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def joined(cls, parts: Iterable[Ragged]) -> Ragged:
+        """The lists of one or more parts, in their order."""
+        values, lengths = zip(*((part.values, part.lengths) for part in parts))
+        return cls(np.concatenate(values), offsets_of(np.concatenate(lengths)))
+
     def to_binary(self) -> pa.Array:
         """One Arrow binary value per list."""
         data = pa.py_buffer(np.ascontiguousarray(self.values))

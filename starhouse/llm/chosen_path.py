@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from starhouse.llm.arrays import Ragged, mix
+from starhouse.llm.arrays import Ragged, dense_ranks, mix
 
 
 @dataclass(frozen=True)
@@ -102,10 +102,10 @@ class ChosenPath:
 
         A search spreads from each unlabelled set, and compares only with those still unreached.
         """
-        distinct, numbers = np.unique(sets.values, return_inverse=True)
+        numbers = dense_ranks(sets.values)
         coded, sizes = Ragged(numbers, sets.offsets), sets.lengths
         shared = coded.keep(np.bincount(numbers)[numbers] > 1)
-        labels, member = np.arange(sets.size), np.zeros(len(distinct), bool)
+        labels, member = np.arange(sets.size), np.zeros(len(numbers), bool)
         # A set that has too much all to itself is similar to none.
         unreached = np.flatnonzero(100 * shared.lengths >= self.percent * sizes)
         rest, frontier = shared.take(unreached), []

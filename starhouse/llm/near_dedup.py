@@ -24,10 +24,10 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from starhouse.functions.sql import assign, named
-from starhouse.llm.arrays import Ragged, run_offsets
+from starhouse.llm.arrays import Ragged, mix, ranges, run_offsets
 from starhouse.llm.chosen_path import ChosenPath, unite
 from starhouse.llm.documents import LOCATOR, ids_and_texts
-from starhouse.llm.tasks import Columns, map_groups, map_partitions, map_slices
+from starhouse.llm.tasks import Columns, map_groups, map_partitions, map_slices, slices
 from starhouse.llm.text import shingle_sets
 from starhouse.operators.components import connected_components
 from starhouse.operators.joins import enrich
@@ -35,7 +35,10 @@ from starhouse.operators.ordering import unique_keys
 from starhouse.runtime import stage, stage_measured
 
 SHINGLE_WORDS = 5
+
+# What one task holds at most: sets in a leaf, shingles in a part of a group, and links.
 LEAF_SIZE = 256
+GROUP_SHINGLES = 1_000_000
 LINKS_PER_TASK = 2_000_000
 
 # Nodes near the root hold much of the corpus, so several levels are taken between two shuffles.
@@ -45,6 +48,7 @@ _LATER_LEVELS = 5
 _TURNS_PER_LINKING = 3
 # Most trees find a small group again. Those that share their first set are confirmed together.
 _MERGED_GROUP_SIZE = 64
+_MEMBER = ("id", "locator", "n_shingles", "sketch")
 _BY_ID = "doc_id IS NULL, doc_id"
 
 
@@ -86,14 +90,14 @@ def _classify(docs: DataFrame, shingle_words: int, trees: ChosenPath, leaf_size:
     sketch = partial(_sketches, width=shingle_words, trees=trees)
     rows = unique_keys(map_slices(texts, sketch, schema), "row")
 
-    first = f"min(struct({_BY_ID}, row, locator, sketch))"
+    first = f"min(struct({_BY_ID}, row AS id, locator, n_shingles, sketch))"
     sets = stage(
         rows.where("n_shingles > 0")
         .groupBy("digest")
         .agg(*named(first=first))
-        .selectExpr("digest", "first.doc_id", "first.row AS id", "first.locator", "first.sketch")
+        .select("digest", "first.doc_id", *(f"first.{name}" for name in _MEMBER))
     )
-    classes = _Join(texts, shingle_words, trees, leaf_size).classes(sets.drop("digest", "doc_id"))
+    classes = _Join(texts, shingle_words, trees, leaf_size).classes(sets.select(*_MEMBER))
 
     labelled = assign(sets.join(classes, "id", "left"), label="coalesce(label, id)")
     labelled = stage(labelled.select("digest", "doc_id", "id", "label"))
@@ -109,7 +113,7 @@ def _classify(docs: DataFrame, shingle_words: int, trees: ChosenPath, leaf_size:
 
 
 class _Join:
-    """The distributed steps of the join. A member is a set's ``id``, ``locator`` and ``sketch``."""
+    """The distributed steps of the join. A member is a set, without its text, in a node."""
 
     def __init__(self, texts: DataFrame, shingle_words: int, trees: ChosenPath, leaf_size: int):
         self._texts = texts.select("locator", "text")
@@ -127,7 +131,7 @@ class _Join:
         members = stage(placed.join(sizes, "node").join(sets, "id"))
 
         small = members.where(f"size <= {self._leaf_size}")
-        leaves, links = [small.selectExpr("node AS leaf", "id", "locator", "sketch")], []
+        leaves, links = [small.selectExpr("node AS leaf", *_MEMBER)], []
         if seen["large"]:
             more_leaves, links = self._divide(members.where(f"size > {self._leaf_size}"))
             leaves += more_leaves
@@ -142,10 +146,10 @@ class _Join:
                 known = members.drop("label").join(_components(links), "id", "left")
                 members = assign(known, label="coalesce(label, id)")
             else:
-                grouped = members.groupBy("id", "label", "locator", "sketch")
+                grouped = members.groupBy("label", *_MEMBER)
                 in_nodes = grouped.agg(*named(nodes="collect_list(node)"))
                 members = self._branch(in_nodes, _LATER_LEVELS)
-            members = stage(members.select("node", "id", "label", "locator", "sketch"))
+            members = stage(members.select("node", "label", *_MEMBER))
             census, seen = stage_measured(
                 _census(members), large=f"count_if(size - main_size > {self._leaf_size})"
             )
@@ -158,7 +162,7 @@ class _Join:
 
     def _branch(self, members: DataFrame, levels: int) -> DataFrame:
         """Move members from their ``nodes`` to the ``node``s so many levels further down."""
-        carried = ["id", "label", "locator", "sketch"] if "label" in members.columns else ["id"]
+        carried = ["label", *_MEMBER] if "label" in members.columns else ["id"]
         schema = ", ".join(f"{name} {kind}" for name, kind in members.select(carried).dtypes)
         descend = partial(_descend, trees=self._trees, levels=levels, carried=carried)
         return map_slices(members, descend, f"node bigint, {schema}")
@@ -169,11 +173,11 @@ class _Join:
         own = f"array(pmod(xxhash64(node, id), {chunks}))"
         chunk = f"explode(if({in_every_chunk}, sequence(0, {chunks} - 1), {own}))"
         dealt = assign(members, chunk=chunk)
-        return dealt.selectExpr("xxhash64(node, chunk) AS leaf", "id", "locator", "sketch")
+        return dealt.selectExpr("xxhash64(node, chunk) AS leaf", *_MEMBER)
 
     def _compare(self, leaves: DataFrame) -> DataFrame:
         """Links that span the similar sets of each leaf. Only texts that look alike are moved."""
-        screen = partial(_screen, trees=self._trees)
+        screen = partial(_screen, trees=self._trees, group_shingles=GROUP_SHINGLES)
         alike = map_groups(leaves, "leaf", screen, "group bigint, id bigint, locator string")
         wanted = stage(alike.groupBy("locator", "id").agg(*named(groups="collect_set(group)")))
         fetched = enrich(self._texts, ("locator", wanted)).where("id IS NOT NULL").distinct()
@@ -215,17 +219,24 @@ def _descend(batch: pa.RecordBatch, trees: ChosenPath, levels: int, carried: lis
     return nodes, *batch.select(carried).take(owners[paths]).columns
 
 
-def _screen(batch: pa.RecordBatch, trees: ChosenPath) -> Columns:
+def _screen(batch: pa.RecordBatch, trees: ChosenPath, group_shingles: int) -> Columns:
+    """Group the sets of a leaf that look alike. A heavy group is cut up, and its parts paired."""
     batch = batch.sort_by([("leaf", "ascending"), ("id", "ascending")])
     leaves, ids = batch["leaf"].to_numpy(), batch["id"].to_numpy()
     labels = trees.screen(leaves, _sketch_rows(batch))
-    sizes = np.bincount(labels)[labels]
-    groups = np.where(sizes <= _MERGED_GROUP_SIZE, ids[labels], ids[labels] ^ leaves)
-    return groups[sizes > 1], ids[sizes > 1], batch["locator"].filter(sizes > 1)
+    sizes, weights = np.bincount(labels)[labels], np.bincount(labels, batch["n_shingles"])[labels]
+    parts = np.minimum(np.ceil(weights / group_shingles).astype(np.int64), sizes - 1)
+    groups = np.where((sizes <= _MERGED_GROUP_SIZE) & (parts == 1), 0, leaves) ^ ids[labels]
+
+    rows, other = np.repeat(np.arange(len(ids)), parts), ranges(0, parts)
+    own = np.argsort(np.argsort(labels, kind="stable"))[rows] % parts[rows]
+    pairing = np.minimum(own, other) * parts[rows] + np.maximum(own, other)
+    return groups[rows] ^ mix(pairing).view(np.int64), ids[rows], batch["locator"].take(rows)
 
 
 def _confirm(batch: pa.RecordBatch, width: int, trees: ChosenPath) -> Columns:
-    sets, ids = shingle_sets(batch["text"], width), batch["id"].to_numpy()
+    sets = Ragged.joined(shingle_sets(part["text"], width) for part in slices(batch))
+    ids = batch["id"].to_numpy()
     labels = ids.copy()
     for start, end in pairwise(run_offsets(batch["group"].to_numpy())):
         labels[start:end] = ids[start + trees.confirm(sets.take(np.arange(start, end)))]

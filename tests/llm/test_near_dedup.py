@@ -67,7 +67,9 @@ def test_pairs_right_at_the_threshold_meet_and_pass_the_screen(levels, recall):
     assert len(set(trees.screen(np.arange(2 * pairs) // 2, sketches))) == pairs
 
 
-def test_odd_rows_chains_and_the_exact_threshold(spark):
+@pytest.mark.parametrize("group_shingles", [1_000_000, 60])
+def test_odd_rows_chains_and_the_exact_threshold(spark, monkeypatch, group_shingles):
+    monkeypatch.setattr("starhouse.llm.near_dedup.GROUP_SHINGLES", group_shingles)
     words = prose(30, 400, 10**9).split()
     at_threshold, just_below = (words[:104], words[:84]), (words[200:304], words[200:283])
     chain = (prose(31, 400, 10**9).split()[start : start + 104] for start in range(0, 200, 10))
