@@ -127,6 +127,8 @@ def slices(
         cuts = np.unique(allowed[np.searchsorted(allowed, cuts)])
     for start, end in pairwise(cuts.tolist()):
         yield batch.slice(start, end - start)
+        # Arrow keeps what it has freed, and a worker lives on from task to task.
+        pa.default_memory_pool().release_unused()
 
 
 def _stored(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
