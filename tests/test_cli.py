@@ -51,9 +51,15 @@ def test_feeds_are_loaded_merged_streamed_and_reported(spark, tmp_path):
     assert_rows(rejected, [(SALES, "damaged")])
     assert spark.table("shop_control.load_audit").select("run_id").distinct().count() == 2
 
-    resent = deliver(tmp_path / "resent", "O1,P,1,20230105,0,0,,3,10")
+    resent = deliver(tmp_path / "next" / SALES, "O1,P,1,20230105,0,0,,3,10")
     run("merge", "orders", resent, root, "--as-of", "2026-01-01")
     assert_rows(spark.sql(report), [("Ann Lee", 36, 30)])
+    deliver(resent.with_name("crm_cust_info"), "0,K0,Bo,Ray,S,M,2025-01-01")
+    deliver(resent.with_name("crm_prd_info"), "2,AB-CD-P,Dome,6,M,2025-01-01,")
+    run("merge", "all", resent.parent, root)
+    keys = "SELECT customer_key, customer_id FROM shop_gold.dim_customers"
+    assert_rows(spark.sql(keys), [(1, 1), (2, 0)])
+    assert_rows(spark.table("shop_gold.report_products").select("product_name"), [("Dome",)])
     run("stream", "ingest", deliver(tmp_path / "landing", "O2,P,1,20240105,0,0,,1,7"), root)
     run("publish", root, "--as-of", "2030-01-01")
     assert_rows(spark.sql(report), [("Ann Lee", 40, 37)])
