@@ -25,8 +25,8 @@ from starhouse.llm.tasks import Columns, arrow_schema, ship_library
 
 Counts = Callable[[int, np.ndarray], np.ndarray]
 
-_REQUESTS = "block bigint, table int, part int, keys binary, counts binary"
-_REPLIES = "asker bigint, table int, part int, totals binary"
+_REQUESTS = "block int, table int, part int, keys binary, counts binary"
+_REPLIES = "asker int, table int, part int, totals binary"
 
 
 def join_counts(
@@ -34,12 +34,13 @@ def join_counts(
     explode: Callable[[pa.Table], Iterable[np.ndarray]],
     finish: Callable[[pa.Table, Counts], Columns],
     schema: str,
+    blocks: int,
     partitions: int,
     key_bits: int = 64,
 ) -> DataFrame:
     """Count the keys of all rows, and let ``finish`` turn each block into columns of ``schema``.
 
-    ``rows`` has an integer ``block`` that depends only on the row and divides the table into parts
+    ``rows`` has an int ``block`` that depends only on the row and divides the table into ``blocks``
     that fit in memory. ``explode`` gives a block's keys, an array for each count table. ``finish``
     gets a function that turns a table's number and those same keys into their counts in all blocks.
     Keys are uniform hashes of ``key_bits`` bits, by which each table is split into ``partitions``.
@@ -65,9 +66,12 @@ def join_counts(
 
         return pa.table(list(finish(block, counts)), schema=result)
 
-    asked = rows.groupBy("block").applyInArrow(add_up_block, _REQUESTS)
-    answered = asked.groupBy("table", "part").applyInArrow(count_and_join, _REPLIES)
-    both = rows.groupBy("block").cogroup(answered.groupBy("asker"))
+    # Hashing would deal so few groups unevenly, so each gets the partition of its own number.
+    dealt = rows.repartitionById(blocks, "block")
+    asked = dealt.groupBy("block").applyInArrow(add_up_block, _REQUESTS)
+    shares = asked.repartitionById(partitions, "part").groupBy("part", "table")
+    answered = shares.applyInArrow(count_and_join, _REPLIES).repartitionById(blocks, "asker")
+    both = dealt.groupBy("block").cogroup(answered.groupBy("asker"))
     return both.applyInArrow(finish_block, schema)
 
 

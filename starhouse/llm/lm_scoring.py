@@ -49,15 +49,14 @@ def score_documents(
     texts = ids_and_texts(docs)
     measured = map_slices(texts.select("text"), _measure, "size bigint, words bigint")
     size, words = measured.selectExpr("coalesce(sum(size), 0)", "coalesce(sum(words), 0)").first()
-    block = f"pmod(xxhash64(doc_id, text), {parts_for(docs, size, block_bytes)})"
-    blocks = map_slices(
-        assign(texts, block=block), _compress, "block bigint, doc_id bigint, text binary"
-    )
+    blocks = parts_for(docs, size, block_bytes)
+    dealt = assign(texts, block=f"int(pmod(xxhash64(doc_id, text), {blocks}))")
     scores = join_counts(
-        blocks,
+        map_slices(dealt, _compress, "block int, doc_id bigint, text binary"),
         explode=partial(_ngram_keys, order=order),
         finish=partial(_score, order=order, corpus_words=words, backoff=backoff),
         schema=_SCORES,
+        blocks=blocks,
         partitions=parts_for(docs, words, _PARTITION_WORDS),
         key_bits=KEY_BITS,
     )
@@ -81,8 +80,7 @@ def _words(block: pa.Table) -> Ragged:
     for part in chain.from_iterable(map(slices, block.to_batches())):
         texts = pa.array([decompress(text) for text in part["text"].to_pylist()], pa.binary())
         parts.append(word_hashes(texts.view(pa.string())))
-    lengths = np.concatenate([part.lengths for part in parts])
-    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+    return Ragged.joined(parts)
 
 
 def _complete_ngrams(words: Ragged, order: int) -> Iterator[tuple[np.ndarray, Ragged]]:

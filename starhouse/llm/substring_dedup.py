@@ -96,10 +96,11 @@ def _find_repeats(pieces: DataFrame, length: int, bucket_pieces: int) -> DataFra
     sized = enrich(pieces, ("anchor", crowded))
     blocks = parts_for(pieces, seen["pieces"] * length, _BLOCK_WINDOWS)
     overflow = join_counts(
-        assign(sized.where("count IS NOT NULL"), block=f"pmod(xxhash64(digest), {blocks})"),
+        assign(sized.where("count IS NOT NULL"), block=f"pmod(hash(digest), {blocks})"),
         explode=partial(_window_keys, length=length),
         finish=partial(_counted_repeats, length=length),
         schema=_REPEATS,
+        blocks=blocks,
         partitions=blocks,
     )
     buckets = sized.where("count IS NULL")

@@ -9,7 +9,7 @@ import pytest
 
 from starhouse.llm.lm_scoring import score_documents
 from tests.llm.corpus import documents, numbered, odd_documents, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def plain_scores(rows, order, backoff=0.4):
@@ -50,6 +50,13 @@ def test_a_score_worked_out_by_hand(spark):
     assert first.log10_score == pytest.approx(log10(2 / 6 * 1 / 2 * 0.4**3 / 7))
 
 
+def test_the_texts_are_shuffled_once_and_the_counts_there_and_back(spark):
+    scores = score_documents(spark.range(50).selectExpr("id AS doc_id", "'a b ' || id AS text"))
+    scores.collect()
+    final = plan_of(scores).partition("Initial Plan")[0]
+    assert (final.count("- Exchange "), final.count("- ReusedExchange ")) == (3, 1)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""], ["all alone, all alone"]])
 def test_a_corpus_with_nothing_to_learn_from(spark, texts):
     rows = numbered(texts)
