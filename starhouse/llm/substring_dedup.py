@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from starhouse.functions.sql import assign, named
-from starhouse.llm.arrays import Ragged, changes, cut, offsets_of, ranges, true_runs
+from starhouse.llm.arrays import Ragged, changes, offsets_of, ranges, true_runs
 from starhouse.llm.counting import Counts, join_counts
 from starhouse.llm.documents import LOCATOR, ids_and_texts
 from starhouse.llm.suffix_array import common_prefixes, suffix_array
@@ -145,9 +145,9 @@ def _pieces(batch: pa.RecordBatch, length: int) -> Columns:
 def _contents(batch: pa.RecordBatch, length: int) -> Columns:
     texts, wanted = Ragged.from_binary(batch["text"]), batch["wanted"]
     digests, anchors, copies, starts, windows = wanted.flatten().flatten()
-    bases = np.repeat(texts.offsets[:-1], wanted.value_lengths().to_numpy())
-    contents = cut(texts.values, bases + starts.to_numpy(), windows.to_numpy() + length - 1)
-    return digests, anchors, copies, contents.to_binary()
+    starts = starts.to_numpy() + np.repeat(texts.offsets[:-1], wanted.value_lengths().to_numpy())
+    ends, data = starts + windows.to_numpy() + length - 1, texts.values.tobytes()
+    return digests, anchors, copies, [data[start:end] for start, end in zip(starts, ends)]
 
 
 def _search_suffix_array(pieces: pa.RecordBatch, length: int) -> Columns:
@@ -192,7 +192,8 @@ def _cut_out(batch: pa.RecordBatch) -> Columns:
 
     owners = np.searchsorted(spaced, starts, "right") - 1
     kept = np.ones(len(texts.values), bool)
-    kept[ranges(starts - owners, ends - starts)] = False
+    for start, end in zip(starts - owners, ends - owners):
+        kept[start:end] = False
     lost = np.bincount(owners, ends - starts, texts.size).astype(np.int64)
     edges = [pa.array(edge - spaced[owners], pa.int32()) for edge in (starts, ends)]
     removed = pa.ListArray.from_arrays(
