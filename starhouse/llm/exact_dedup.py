@@ -6,7 +6,8 @@ table is broadcast. Only the other digests are shuffled, and none of them holds
 ``2 / counters`` of the rows.
 
 Texts are equal if they are identical, with null as empty. The row with the largest ``doc_id``
-stays, a null id being the smallest. If that id is repeated, exactly one of its rows stays.
+stays, a null id being the smallest. If that id is repeated, exactly one of its rows stays. Texts
+are compared to their end, no other column matters, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -108,7 +108,11 @@ class OnePermutationHash:
 def fingerprint_documents(
     docs: DataFrame, scheme: OnePermutationHash = OnePermutationHash()
 ) -> DataFrame:
-    """Per row: ``doc_id`` and the ``fingerprint`` of its text."""
+    """Per row: ``doc_id`` and the ``fingerprint`` of its whole text.
+
+    Repeated rows and null ids stay as they are, other columns are ignored, and an empty table gives
+    an empty result.
+    """
     return docs.select("doc_id", scheme.fingerprint("text").alias("fingerprint"))
 
 

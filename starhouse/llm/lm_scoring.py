@@ -44,7 +44,8 @@ def score_documents(
     ``n_backoffs`` counts the n-grams that were tried in vain, and ``n_unseen`` the words that no
     other document has. Such a word backs off once more, to one in all the others' words plus one.
     Words are compared with A-Z lower-cased. A null or wordless text scores 0 and has a null
-    perplexity. A repeated row counts as another document.
+    perplexity, and a long one is scored to its end. A repeated row, or one with a null id, counts
+    as another document. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = ids_and_texts(docs)
     measured = map_slices(texts.select("text"), _measure, "size bigint, words bigint")

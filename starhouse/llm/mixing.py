@@ -9,6 +9,7 @@ shard takes its own range of every source's permuted blocks and shuffles their d
 Sizes are in words, and a null text has none. Documents are taken whole, so a source misses its
 target by half a document at most; one without words is never taken. Null is a source like any
 other. Rows that agree in id, text and source count as one document of their joint size.
+Other columns are handed on untouched, and an empty table gives an empty mix.
 
 A source may be of any size. The list of sources, a row for each, has to fit in one task.
 """

@@ -9,7 +9,9 @@ A large node is branched further. A crowd of near copies would never come apart
 large node is first linked in random chunks. Its largest class then needs no comparing within
 itself: once the node's other sets are few, they are compared with that class chunk by chunk.
 
-A text without words, or a null one, has an empty set and is linked with nothing.
+A text without words, or a null one, has an empty set and is linked with nothing. Any other is
+shingled to its end, and is linked with its repeated rows. No column but ``doc_id`` and ``text``
+matters, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -6,7 +6,10 @@ that stream is cut every ``sequence_length`` tokens. Only the very last sequence
 
 Texts are tokenised once. The sort and the running sum see only keys and counts. Ties on the curve
 go by ``doc_id``, so a large group of copies spreads over many ranges and the result does not depend
-on partitioning. A null or empty text is just its end token, and repeated rows are each packed.
+on partitioning.
+
+A null or empty text is just its end token, and a very long one spans many sequences. Repeated rows
+and null ids are each packed. Other columns are ignored, and an empty table gives no pieces.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ resemble it, so a name that has a title once is found wherever it stands bare, a
 is found again in another spelling.
 
 Every document is tagged whole and on its own, in one pass without a shuffle. A null or empty text
-has no spans, and equal texts have equal spans.
+has no spans, and equal texts have equal spans. Repeated rows and null ids stay as they are, no
+other column matters, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -2,7 +2,8 @@
 
 The trees are fitted on a bounded sample of labelled documents. Scoring is one pass without a
 shuffle. A null or empty text has all statistics at zero and is scored like any other, and equal
-texts get equal scores.
+texts get equal scores. Texts are measured to their end. Repeated rows and null ids stay as they
+are, no other column matters, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

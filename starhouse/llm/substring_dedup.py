@@ -54,7 +54,8 @@ def remove_repeats(
 
     Gives per row its ``doc_id``, ``n_bytes``, the maximal ``removed`` byte ranges, the ``kept``
     bytes, and those as ``text``, where a character that was cut apart becomes U+FFFD. A null text
-    is empty. ``bucket_pieces`` changes the plan and not the result.
+    is empty, a null id is handed on, other columns are ignored, and an empty table gives an empty
+    result. Texts may be of any length. ``bucket_pieces`` changes the plan and not the result.
     """
     if min_length < 2:
         raise ValueError("min_length has to be at least 2.")
