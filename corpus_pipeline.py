@@ -4,8 +4,9 @@ Each stage takes a session, the documents that the stage before has kept, and th
 Its result is written as Parquet to shared storage and read again, so a lost executor costs at most
 part of one stage. All stages but the last return the documents' own columns, whatever they are.
 
-Null texts count as empty, and an empty table passes through to an empty result. What else each
-stage does with nulls, ties and repeated rows is stated with its operator.
+A null text counts as empty, a null source as one more source, and a null id loses to any other.
+Texts are processed whole. Of repeated rows, the first stage treats all alike and the second keeps
+one. A document without words ends at the mix. An empty table passes through to an empty result.
 """
 
 from __future__ import annotations
