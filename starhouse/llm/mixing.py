@@ -8,7 +8,7 @@ shard takes its own range of every source's permuted blocks and shuffles their d
 
 Sizes are in words, and a null text has none. Documents are taken whole, so a source misses its
 target by half a document at most; one without words is never taken. Null is a source like any
-other. Rows that agree in id, text and source count as one document of their joint size.
+other. Every row is a document of its own, even if it is repeated or has no id.
 Other columns are handed on untouched, and an empty table gives an empty mix.
 
 A source may be of any size. The list of sources, a row for each, has to fit in one task.
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from starhouse.functions.sql import assign, literal, named, never_null
 from starhouse.llm.documents import LOCATOR
 from starhouse.llm.text import WORD_PATTERN
-from starhouse.operators.joins import enrich
-from starhouse.operators.ordering import rank_with_running_sum
+from starhouse.operators.joins import enrich, with_keys, without_keys
+from starhouse.operators.ordering import rank_with_running_sum, surrogate_keys
 from starhouse.runtime import stage, stage_measured
 
 BLOCK_WORDS = 4096
@@ -45,11 +45,13 @@ class Mix:
 
     ``documents`` has ``doc_id``, ``source``, ``size``, ``source_size`` and ``target`` for every
     document. ``draws`` has a row for each time that one is taken, with its ``epoch``, its ``shard``
-    and the ``position`` in it. Both tell documents apart by a ``serial`` number.
+    and the ``position`` in it. Both tell documents apart by a ``serial`` number. ``shared`` lists
+    the locators that several rows have, if there are any.
     """
 
     documents: DataFrame
     draws: DataFrame
+    shared: DataFrame | None = None
 
     def report(self) -> DataFrame:
         """``documents`` with the number of ``copies`` drawn and the words ``taken``."""
@@ -59,7 +61,8 @@ class Mix:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` as often as drawn. Each shard lies in one partition, in order."""
-        rows = docs.select(*named(document="struct(*)", locator=_DOCUMENT_KEY))
+        located = docs.select(*named(document="struct(*)", locator=_DOCUMENT_KEY))
+        rows = _told_apart(located, self.shared)
         places = self.draws.select("locator", "shard", "position")
         drawn = enrich(rows, ("locator", places)).where("shard IS NOT NULL")
         ordered = drawn.repartition("shard").sortWithinPartitions("shard", "position")
@@ -97,9 +100,11 @@ def mix_sources(
         "bigint(doc_id) AS doc_id",
         "string(source) AS source",
         f"{_DOCUMENT_KEY} AS locator",
-        f"regexp_count(coalesce(text, ''), {literal(WORD_PATTERN)}) AS size",
+        f"bigint(regexp_count(coalesce(text, ''), {literal(WORD_PATTERN)})) AS size",
     )
-    sizes = stage(counted.groupBy("doc_id", "source", "locator").agg(*named(size="sum(size)")))
+    counted = stage(counted)
+    shared = _shared_locators(counted)
+    sizes = _told_apart(counted, shared)
     sources, seen = stage_measured(
         assign(_targets(sizes, weight, budget, most_epochs), quota=f"ceil(target / {block_words})"),
         words="coalesce(sum(target), 0)",
@@ -128,7 +133,7 @@ def mix_sources(
         "locator",
     )
     described = documents.select("serial", "doc_id", "source", "size", "source_size", "target")
-    return Mix(described, draws)
+    return Mix(described, draws, shared)
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -171,6 +176,22 @@ def hypergeometric(total: str, marked: str, drawn: str, seed: str) -> str:
     )
 
 
+def _shared_locators(rows: DataFrame) -> DataFrame | None:
+    repeated = rows.groupBy("locator").count().where("count > 1").select("locator")
+    shared, seen = stage_measured(repeated, locators="count(*)")
+    return shared if seen["locators"] else None
+
+
+def _told_apart(rows: DataFrame, shared: DataFrame | None) -> DataFrame:
+    """Number the rows with a ``shared`` locator. Any scan gives a locator the same numbers."""
+    if shared is None:
+        return rows
+    content = F.xxhash64(F.struct(*rows.columns).cast("string"))
+    twins = surrogate_keys(with_keys(rows, shared), ["locator", content], "twin")
+    numbered = assign(twins, locator="twin || '#' || locator").drop("twin")
+    return without_keys(rows, shared).unionByName(numbered)
+
+
 def _targets(sizes: DataFrame, weight: Column, budget: float, most_epochs: int) -> DataFrame:
     """Each source's target. The windows here see one row per source.
 

@@ -96,6 +96,18 @@ def test_odd_rows_are_taken_up_to_the_cap_unless_they_have_no_words_or_weight(sp
     assert Counter(own_columns(mixed)) == Counter(wanted * 2)
 
 
+@pytest.mark.parametrize(("session", "doc_id"), [("spark", 7), ("shuffling_spark", None)])
+def test_a_crowd_of_repeated_rows_meets_its_target_over_many_shards(request, session, doc_id):
+    """Half of all rows are alike, and their source is due a third of the words."""
+    spark, twin = request.getfixturevalue(session), (doc_id, prose(1, 20), "a")
+    rows = [twin] * 150 + [(100 + n, prose(n, 20), "b") for n in range(150)]
+    mix = mix_of(spark, rows)
+    report = mix.report().where("source = 'a'").select("size", "taken")
+    assert_rows(report, [(20, 20)] * 100 + [(20, 0)] * 50)
+    assert mix.draws.where("source = 'a'").select("shard").distinct().count() > 3
+    assert Counter(own_columns(mix.apply(documents(spark, rows))))[twin] == 100
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, "", None)]])
 def test_nothing_is_taken_where_there_are_no_words(spark, rows):
     report = mix_of(spark, rows).report().select("size", "source_size", "target", "taken")
