@@ -27,6 +27,8 @@ Counts = Callable[[int, np.ndarray], np.ndarray]
 
 _REQUESTS = "block int, table int, part int, keys binary, counts binary"
 _REPLIES = "asker int, table int, part int, totals binary"
+# The sender of a cell that wants no reply.
+_NOBODY = -1
 
 
 def join_counts(
@@ -37,27 +39,38 @@ def join_counts(
     blocks: int,
     partitions: int,
     key_bits: int = 64,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Count the keys of all rows, and let ``finish`` turn each block into columns of ``schema``.
 
-    ``rows`` has an int ``block`` that depends only on the row and divides the table into ``blocks``
+    ``rows`` has an int ``block``, the same on every attempt, that divides the table into ``blocks``
     that fit in memory. ``explode`` gives a block's keys, an array for each count table. ``finish``
     gets a function that turns a table's number and those same keys into their counts in all blocks.
     Keys are uniform hashes of ``key_bits`` bits, by which each table is split into ``partitions``.
+
+    Given ``counted``, a table that is divided like ``rows``, its keys are counted instead.
     """
     ship_library(rows.sparkSession)
     requests, replies, result = map(arrow_schema, (_REQUESTS, _REPLIES, schema))
+    own_weight = int(counted is None)
 
-    def add_up_block(block: pa.Table) -> pa.Table:
+    def add_up(block: pa.Table, asker: int, weight: int) -> pa.Table:
         cells = [
-            _cells(block["block"][0].as_py(), table, keys, partitions, key_bits)
+            _cells(asker, table, keys, weight, partitions, key_bits)
             for table, keys in enumerate(explode(block))
         ]
         return pa.concat_tables(pa.table(list(columns), schema=requests) for columns in cells)
 
+    def add_up_block(block: pa.Table) -> pa.Table:
+        return add_up(block, block["block"][0].as_py(), own_weight)
+
+    def add_up_counted(block: pa.Table) -> pa.Table:
+        return add_up(block, _NOBODY, weight=1)
+
     def count_and_join(cells: pa.Table) -> pa.Table:
         totals = _pack(_totals(cells["keys"].combine_chunks(), cells["counts"].combine_chunks()))
-        return pa.table([cells["block"], cells["table"], cells["part"], totals], schema=replies)
+        answers = pa.table([cells["block"], cells["table"], cells["part"], totals], schema=replies)
+        return answers.filter(pc.not_equal(answers["asker"], _NOBODY))
 
     def finish_block(block: pa.Table, cells: pa.Table) -> pa.Table:
         def counts(table: int, keys: np.ndarray) -> np.ndarray:
@@ -69,13 +82,18 @@ def join_counts(
     # Hashing would deal so few groups unevenly, so each gets the partition of its own number.
     dealt = rows.repartitionById(blocks, "block")
     asked = dealt.groupBy("block").applyInArrow(add_up_block, _REQUESTS)
+    if counted is not None:
+        others = counted.repartitionById(blocks, "block").groupBy("block")
+        asked = asked.union(others.applyInArrow(add_up_counted, _REQUESTS))
     shares = asked.repartitionById(partitions, "part").groupBy("part", "table")
     answered = shares.applyInArrow(count_and_join, _REPLIES).repartitionById(blocks, "asker")
     both = dealt.groupBy("block").cogroup(answered.groupBy("asker"))
     return both.applyInArrow(finish_block, schema)
 
 
-def _cells(block: int, table: int, keys: np.ndarray, partitions: int, bits: int) -> Columns:
+def _cells(
+    block: int, table: int, keys: np.ndarray, weight: int, partitions: int, bits: int
+) -> Columns:
     """A block's distinct keys by partition. They are sorted, so only their gaps are stored."""
     distinct, counts = np.unique(keys, return_counts=True)
     parts, starts = np.unique((distinct >> bits - 32) * partitions >> 32, return_index=True)
@@ -87,7 +105,7 @@ def _cells(block: int, table: int, keys: np.ndarray, partitions: int, bits: int)
         np.full(len(parts), table),
         parts,
         _pack(Ragged(gaps, offsets)),
-        _pack(Ragged(counts.astype(np.uint32), offsets)),
+        _pack(Ragged(counts.astype(np.uint32) * weight, offsets)),
     )
 
 

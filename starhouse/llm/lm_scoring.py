@@ -1,4 +1,4 @@
-"""Stupid-backoff language-model scores from the corpus's own n-gram counts.
+"""Stupid-backoff language-model scores from the n-gram counts of a corpus.
 
 The method is from Brants et al., "Large Language Models in Machine Translation" (2007). A word
 scores the relative frequency of the longest n-gram ending in it that was seen, times a constant for
@@ -6,25 +6,28 @@ each shorter one that had to be tried. Documents are exploded into n-grams, thos
 hash-partitioned count tables of the whole corpus, and the logarithms are summed per document.
 
 A document's own n-grams are taken out of the counts that score it. Otherwise every n-gram would be
-known, and a text would earn a good score just by repeating itself.
+known, and a text would earn a good score just by repeating itself. The counts can also come from a
+separate, trusted corpus, which measures how much each document resembles that.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from starhouse.functions.sql import assign
-from starhouse.llm.arrays import Ragged, dense_ranks, offsets_of
+from starhouse.llm.arrays import Ragged, dense_ranks, mix, offsets_of
 from starhouse.llm.counting import Counts, join_counts
 from starhouse.llm.documents import ids_and_texts
-from starhouse.llm.tasks import Columns, map_slices, parts_for, slices
+from starhouse.llm.tasks import Columns, map_partitions, map_slices, parts_for, slices
 from starhouse.llm.text import ngram_hashes, word_counts, word_hashes
 
 BLOCK_BYTES = 12 << 20
@@ -37,7 +40,11 @@ _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unseen bigint, lo
 
 
 def score_documents(
-    docs: DataFrame, order: int = 3, backoff: float = 0.4, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    order: int = 3,
+    backoff: float = 0.4,
+    block_bytes: int = BLOCK_BYTES,
+    trusted: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``log10_score`` and the ``perplexity`` per word.
 
@@ -46,33 +53,60 @@ def score_documents(
     Words are compared with A-Z lower-cased. A null or wordless text scores 0 and has a null
     perplexity, and a long one is scored to its end. A repeated row, or one with a null id, counts
     as another document. Other columns are ignored, and an empty table gives an empty result.
+
+    Given ``trusted`` documents, all counts are theirs, and nothing is taken out of them.
     """
-    texts = ids_and_texts(docs)
-    measured = map_slices(texts.select("text"), _measure, "size bigint, words bigint")
-    size, words = measured.selectExpr("coalesce(sum(size), 0)", "coalesce(sum(words), 0)").first()
-    blocks = parts_for(docs, size, block_bytes)
-    dealt = assign(texts, block=f"int(pmod(xxhash64(doc_id, text), {blocks}))")
+    if order < 1:
+        raise ValueError("order has to be at least 1.")
+    own = trusted is None
+    size, words = _bytes_and_words(docs)
+    trusted_size, trusted_words = (0, 0) if own else _bytes_and_words(trusted)
+    blocks = parts_for(docs, max(size, trusted_size), block_bytes)
+    corpus_words = words if own else trusted_words
     scores = join_counts(
-        map_slices(dealt, _compress, "block int, doc_id bigint, text binary"),
+        _in_blocks(docs, blocks),
         explode=partial(_ngram_keys, order=order),
-        finish=partial(_score, order=order, corpus_words=words, backoff=backoff),
+        finish=partial(_score, order=order, corpus_words=corpus_words, backoff=backoff, own=own),
         schema=_SCORES,
         blocks=blocks,
-        partitions=parts_for(docs, words, _PARTITION_WORDS),
+        partitions=parts_for(docs, words + trusted_words, _PARTITION_WORDS),
         key_bits=KEY_BITS,
+        counted=None if own else _in_blocks(trusted, blocks),
     )
     return assign(scores, perplexity="pow(10, try_divide(-log10_score, n_words))")
 
 
+def _bytes_and_words(docs: DataFrame) -> tuple[int, int]:
+    measured = map_slices(ids_and_texts(docs).select("text"), _measure, "size bigint, words bigint")
+    return measured.selectExpr("coalesce(sum(size), 0)", "coalesce(sum(words), 0)").first()
+
+
+def _in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
+    hashed = assign(ids_and_texts(docs), hash="xxhash64(doc_id, text)")
+    deal = partial(_deal, blocks=blocks)
+    return map_partitions(hashed, deal, "block int, doc_id bigint, text binary")
+
+
 def _measure(batch: pa.RecordBatch) -> Columns:
     return [batch.nbytes], [word_counts(batch["text"]).sum()]
 
 
-def _compress(batch: pa.RecordBatch) -> Columns:
+def _deal(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[Columns]:
+    """Choose blocks by hash and input partition, and send each repeat of a row one block further.
+
+    A crowd of identical rows thus spreads evenly, and a retried task fills the blocks as its first
+    attempt did, in whatever order it gets the rows.
+    """
+    origin = int(mix(np.array([TaskContext.get().partitionId()]))[0])
+    repeats = defaultdict(count)
+    for part in chain.from_iterable(map(slices, batches)):
+        places = (origin + hashed + next(repeats[hashed]) for hashed in part["hash"].to_pylist())
+        yield [place % blocks for place in places], part["doc_id"], _compressed(part["text"])
+
+
+def _compressed(texts: pa.Array) -> list[bytes]:
     """Texts wait in the shuffle for the whole job, so they are worth more than its light codec."""
-    compress = zstandard.ZstdCompressor().compress
-    texts = [compress(text) for text in batch["text"].cast(pa.binary()).to_pylist()]
-    return batch["block"], batch["doc_id"], texts
+    return list(map(zstandard.ZstdCompressor().compress, texts.cast(pa.binary()).to_pylist()))
 
 
 def _words(block: pa.Table) -> Ragged:
@@ -98,15 +132,20 @@ def _ngram_keys(block: pa.Table, order: int) -> Iterator[np.ndarray]:
 
 
 def _score(
-    block: pa.Table, corpus_counts: Counts, order: int, corpus_words: int, backoff: float
+    block: pa.Table, corpus_counts: Counts, order: int, corpus_words: int, backoff: float, own: bool
 ) -> Columns:
     """Go from short n-grams to long ones: a seen one sets the score, an unseen one discounts it."""
+
+    def known(table: int, keys: Ragged) -> np.ndarray:
+        counts = corpus_counts(table, keys.values)
+        return _less_own(counts, keys) if own else counts
+
     words, misses = _words(block), []
-    context_counts = np.repeat(corpus_words - words.lengths, words.lengths)
+    context_counts = np.repeat(corpus_words - own * words.lengths, words.lengths)
     scores = 1 / (context_counts + 1)
     for table, (tried, keys) in enumerate(_complete_ngrams(words, order)):
         counts = np.zeros(len(scores), np.int64)
-        counts[tried] = _less_own(corpus_counts(table, keys.values), keys)
+        counts[tried] = known(table, keys)
         missed = tried & (counts == 0)
         np.multiply(scores, backoff, out=scores, where=missed)
         np.divide(counts, np.maximum(context_counts, counts), out=scores, where=counts > 0)

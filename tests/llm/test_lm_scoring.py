@@ -6,24 +6,26 @@ from collections import Counter
 from math import log10
 
 import pytest
+from pyspark.sql import functions as F
 
 from starhouse.llm.lm_scoring import score_documents
 from tests.llm.corpus import documents, numbered, odd_documents, prose, words_of
 from tests.support import assert_rows, plan_of
 
 
-def plain_scores(rows, order, backoff=0.4):
+def plain_scores(rows, order, backoff=0.4, trusted=None):
     def ngrams(words):
         spans = ((end - n, end) for n in range(1, order + 1) for end in range(n, len(words) + 1))
         return Counter(words[start:end] for start, end in spans) + Counter({(): len(words)})
 
     texts = [tuple(words_of(text)) for _, text, _ in rows]
     corpus = Counter()
-    for words in texts:
-        corpus.update(ngrams(words))
+    for _, text, _ in rows if trusted is None else trusted:
+        corpus.update(ngrams(tuple(words_of(text))))
 
     for (doc_id, _, _), words in zip(rows, texts):
-        own, total, backoffs, unseen = ngrams(words), 0.0, 0, 0
+        own = ngrams(words) if trusted is None else Counter()
+        total, backoffs, unseen = 0.0, 0, 0
         for end in range(1, len(words) + 1):
             ngram, discount = words[max(0, end - order) : end], 1
             while ngram and corpus[ngram] == own[ngram]:
@@ -42,6 +44,22 @@ def test_scores_match_their_definition(request, order, session):
     assert_rows(score_documents(docs, order, block_bytes=20_000), plain_scores(rows, order))
 
 
+@pytest.mark.parametrize("trusted_texts", [0, 40])
+def test_counts_can_come_from_a_trusted_corpus_alone(spark, trusted_texts):
+    rows = odd_documents() + numbered(prose(seed, seed, vocabulary=12) for seed in range(60))
+    trusted = numbered(prose(seed, seed, vocabulary=10) for seed in range(trusted_texts))
+    found = score_documents(documents(spark, rows), trusted=documents(spark, trusted))
+    assert_rows(found, plain_scores(rows, 3, trusted=trusted))
+
+
+def test_a_crowd_of_identical_rows_is_scored_by_many_tasks(shuffling_spark):
+    rows = [(None, prose(0.5, 20), "web")] * 300 + numbered(prose(n, 20) for n in range(600))
+    scores = score_documents(documents(shuffling_spark, rows))
+    found = scores.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 5
+    assert_rows(scores, plain_scores(rows, 3))
+
+
 def test_a_score_worked_out_by_hand(spark):
     """Of the other six words, 'a' has two, 'a b' follows half of those, and 'z' is unknown."""
     scores = score_documents(documents(spark, numbered(["A b z", "a b c", "c a c"], 1)))
