@@ -93,18 +93,16 @@ def _classify(docs: DataFrame, shingle_words: int, trees: ChosenPath, leaf_size:
     rows = unique_keys(map_slices(texts, sketch, schema), "row")
 
     first = f"min(struct({_BY_ID}, row AS id, locator, n_shingles, sketch))"
-    sets = stage(
+    last_of_its_id = f"-min(struct({_BY_ID}, -row AS negated)).negated"
+    sets, seen = stage_measured(
         rows.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(*named(first=first))
-        .select("digest", "first.doc_id", *(f"first.{name}" for name in _MEMBER))
+        .agg(*named(first=first, twin=last_of_its_id))
+        .select("digest", "twin", "first.doc_id", *(f"first.{name}" for name in _MEMBER)),
+        twins="count_if(twin != id)",
     )
-    classes = _Join(texts, shingle_words, trees, leaf_size).classes(sets.select(*_MEMBER))
-
-    labelled = assign(sets.join(classes, "id", "left"), label="coalesce(label, id)")
-    labelled = stage(labelled.select("digest", "doc_id", "id", "label"))
-    leaders = labelled.groupBy("label").agg(*named(leader=f"min(struct({_BY_ID}, id))"))
-    led = labelled.join(stage(leaders), "label").select("digest", "leader")
+    join = _Join(texts, shingle_words, trees, leaf_size, repeated_rows=bool(seen["twins"]))
+    led = _leaders(sets, join.classes(sets.select(*_MEMBER)))
     return rows.join(led, "digest", "left").selectExpr(
         "doc_id",
         "n_shingles",
@@ -114,14 +112,30 @@ def _classify(docs: DataFrame, shingle_words: int, trees: ChosenPath, leaf_size:
     )
 
 
+def _leaders(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each set's ``digest`` with the ``leader`` of its class. A set without links leads itself."""
+    own = "struct(doc_id IS NULL AS unnamed, doc_id, id)"
+    leaders = sets.join(classes, "id").groupBy("label").agg(*named(leader=f"min({own})"))
+    led = sets.join(classes.join(stage(leaders), "label"), "id", "left")
+    return led.selectExpr("digest", f"coalesce(leader, {own}) AS leader")
+
+
 class _Join:
     """The distributed steps of the join. A member is a set, without its text, in a node."""
 
-    def __init__(self, texts: DataFrame, shingle_words: int, trees: ChosenPath, leaf_size: int):
+    def __init__(
+        self,
+        texts: DataFrame,
+        shingle_words: int,
+        trees: ChosenPath,
+        leaf_size: int,
+        repeated_rows: bool,
+    ):
         self._texts = texts.select("locator", "text")
         self._shingle_words = shingle_words
         self._trees = trees
         self._leaf_size = leaf_size
+        self._repeated_rows = repeated_rows
 
     def classes(self, sets: DataFrame) -> DataFrame:
         """Each linked set's ``id`` with the ``label`` of its class."""
@@ -182,7 +196,9 @@ class _Join:
         screen = partial(_screen, trees=self._trees, group_shingles=GROUP_SHINGLES)
         alike = map_groups(leaves, "leaf", screen, "group bigint, id bigint, locator string")
         wanted = stage(alike.groupBy("locator", "id").agg(*named(groups="collect_set(group)")))
-        fetched = enrich(self._texts, ("locator", wanted)).where("id IS NOT NULL").distinct()
+        fetched = enrich(self._texts, ("locator", wanted)).where("id IS NOT NULL")
+        if self._repeated_rows:
+            fetched = fetched.distinct()
         grouped = fetched.selectExpr("explode(groups) AS group", "id", "text")
         confirm = partial(_confirm, width=self._shingle_words, trees=self._trees)
         return stage(map_groups(grouped, "group", confirm, "id bigint, label bigint"))

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from starhouse.llm.arrays import Ragged, mix, offsets_of
 from starhouse.llm.chosen_path import ChosenPath
 from starhouse.llm.near_dedup import drop_near_duplicates, near_duplicates
+from starhouse.llm.tasks import map_groups
 from tests.llm.corpus import documents, numbered, odd_documents, own_columns, prose, words_of
 from tests.support import assert_rows
 
@@ -88,6 +89,19 @@ def test_large_nodes_of_copies_and_of_a_shared_passage_lose_no_link(shuffling_sp
     assert_rows(found, plain_classes(rows))
 
 
+@pytest.mark.parametrize("doc_ids", [[None] * 50, range(50)], ids=["repeated", "numbered"])
+def test_a_text_is_confirmed_once_however_many_rows_have_it(spark, monkeypatch, doc_ids):
+    def counting(rows, key, *rest):
+        if key == "group":
+            assert rows.groupBy("group", "id").count().selectExpr("max(count)").first()[0] == 1
+        return map_groups(rows, key, *rest)
+
+    monkeypatch.setattr("starhouse.llm.near_dedup.map_groups", counting)
+    text = prose(43, 100)
+    rows = [(doc_id, text, "web") for doc_id in doc_ids] + numbered([f"{text} more"])
+    assert_rows(near_duplicates(documents(spark, rows)), plain_classes(rows))
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = odd_documents() + numbered(edited(prose(40, 300), 1, seed) for seed in range(5))
     kept = own_columns(drop_near_duplicates(documents(spark, rows)))
