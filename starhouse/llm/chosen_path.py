@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 
 from starhouse.llm.arrays import Ragged, dense_ranks, mix
 
+Chance = float | np.ndarray
+
+_SAMPLED_SKETCHES = 4096
+
 
 @dataclass(frozen=True)
 class ChosenPath:
@@ -17,7 +23,8 @@ class ChosenPath:
     A set is sketched as ``tokens`` minwise hashes. Each node selects a few of those coordinates,
     and a set goes on to one child for each, named by the set's token there. There are enough trees
     to reach ``recall`` for a pair right at the threshold, even if its nodes become small only at
-    ``depth``. Most are small far sooner, and more similar pairs are safer still.
+    ``depth``. Most are small far sooner, and more similar pairs are safer still. Nodes that stay
+    large go on by ``regrowth``, which holds ``recall`` at any depth.
     """
 
     percent: int = 80
@@ -44,10 +51,42 @@ class ChosenPath:
 
     def loss(self, depth: int) -> float:
         """The chance that one tree has parted a pair at the threshold everywhere by ``depth``."""
+        return self._loss_above(0.0, depth, self.percent / 100)
+
+    def regrowth(self, first_levels: int, levels: int) -> Iterator[tuple[ChosenPath, int]]:
+        """For each step of ``levels`` below ``first_levels``: new trees, and how many per node.
+
+        Any fixed number of trees parts a pair in the end, and sooner if its sketches happen to
+        agree little. So each step sketches anew, and roots enough trees in every node that ``n``
+        steps use up at most ``n / (n + 2)`` of the loss that ``recall`` still allows.
+        """
+        steps = [(self.trees, first_levels)]
+        lost = self._total_loss(steps)
+        spare = 1 - self.recall - lost
+        if spare <= 0:
+            raise ValueError(f"{self.trees} trees cannot hold the recall; choose more depth.")
+        for step in count(1):
+            allowed = lost + spare * step / (step + 2)
+            trees = next(n for n in count(1) if self._total_loss([*steps, (n, levels)]) <= allowed)
+            steps.append((trees, levels))
+            yield replace(self, seed=self.seed + step), trees
+
+    def _total_loss(self, steps: Sequence[tuple[int, int]]) -> float:
+        """The chance that steps of so many trees and levels part a pair at the threshold.
+
+        The trees of a step share their sketches, so this is a mean over how well those agree.
+        """
+        random, lost = np.random.default_rng(0), 0.0
+        matches = random.binomial(self.tokens, self.percent / 100, (len(steps), _SAMPLED_SKETCHES))
+        for (trees, levels), equal in zip(steps[::-1], matches[::-1]):
+            lost = self._loss_above(lost, levels, equal / self.tokens) ** trees
+        return float(np.mean(lost))
+
+    def _loss_above(self, lost: Chance, levels: int, share: Chance) -> Chance:
+        """The loss ``levels`` above nodes where it is ``lost``, if ``share`` of tokens agree."""
         whole, extra = divmod(self.fanout, 1)
-        lost = 0.0
-        for _ in range(depth):
-            per_child = 1 - self.percent / 100 * (1 - lost)
+        for _ in range(levels):
+            per_child = 1 - share * (1 - lost)
             lost = per_child**whole * (1 - extra + extra * per_child)
         return lost
 

@@ -5,9 +5,11 @@ branching by selected minwise tokens. Within a small node all sketches are compa
 that look alike are confirmed in full. Links are thus never wrong, and missed only with the small
 chance that ``ChosenPath`` states. A task reports a spanning forest, never all pairs.
 
-A large node is branched further. A crowd of near copies would never come apart that way, so a
-large node is first linked in random chunks. Its largest class then needs no comparing within
-itself: once the node's other sets are few, they are compared with that class chunk by chunk.
+A large node is branched further, by fresh sketches and in as many new trees as keep that chance
+small at any depth. A crowd of near copies would never come apart that way, so a large node is first
+linked in random chunks, each with the node's most central set, which may be all that the copies
+resemble. Its largest class then needs no comparing within itself: once the node's other sets are
+few, they are compared with that class chunk by chunk.
 
 A text without words, or a null one, has an empty set and is linked with nothing. Any other is
 shingled to its end, and is linked with its repeated rows. No column but ``doc_id`` and ``text``
@@ -46,7 +48,7 @@ LINKS_PER_TASK = 2_000_000
 # Nodes near the root hold much of the corpus, so several levels are taken between two shuffles.
 _FIRST_LEVELS = 3
 _LATER_LEVELS = 5
-# Linking reads the texts again and branching does not, so it is done less often.
+# Linking shuffles texts and branching only sketches them, so it is done less often.
 _TURNS_PER_LINKING = 3
 # Most trees find a small group again. Those that share their first set are confirmed together.
 _MERGED_GROUP_SIZE = 64
@@ -151,20 +153,23 @@ class _Join:
         if seen["large"]:
             more_leaves, links = self._divide(members.where(f"size > {self._leaf_size}"))
             leaves += more_leaves
-        return _components([*links, self._compare(reduce(DataFrame.union, leaves))])
+        links.append(self._compare(reduce(DataFrame.union, leaves), _MERGED_GROUP_SIZE))
+        return _components(links)
 
     def _divide(self, members: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
         """Link and branch large nodes in turn until all are leaves. Gives those and the links."""
         leaves, links = [], []
+        regrowth = self._trees.regrowth(_FIRST_LEVELS, _LATER_LEVELS)
         for turn in count():
             if turn % _TURNS_PER_LINKING == 0:
-                links.append(self._compare(self._leaves(members, "size", in_every_chunk="false")))
+                centred = members.join(stage(_centres(members)), "node")
+                chunks = self._leaves(centred, "size", in_every_chunk="id = centre")
+                # Merging the groups that start with a centre would bring its chunks together again.
+                links.append(self._compare(chunks, merged_size=0))
                 known = members.drop("label").join(_components(links), "id", "left")
                 members = assign(known, label="coalesce(label, id)")
             else:
-                grouped = members.groupBy("label", *_MEMBER)
-                in_nodes = grouped.agg(*named(nodes="collect_list(node)"))
-                members = self._branch(in_nodes, _LATER_LEVELS)
+                members = self._branch(self._replant(members, *next(regrowth)), _LATER_LEVELS)
             members = stage(members.select("node", "label", *_MEMBER))
             census, seen = stage_measured(
                 _census(members), large=f"count_if(size - main_size > {self._leaf_size})"
@@ -176,6 +181,14 @@ class _Join:
             if not seen["large"]:
                 return leaves, links
 
+    def _replant(self, members: DataFrame, trees: ChosenPath, per_node: int) -> DataFrame:
+        """Sketch members by new ``trees``, and give them the roots of those as their ``nodes``."""
+        texts = self._with_texts(stage(members.select("locator", "id").distinct()))
+        sketch = partial(_fresh_sketches, width=self._shingle_words, trees=trees)
+        fresh = map_slices(texts.select("id", "text"), sketch, "id bigint, sketch binary")
+        roots = f"transform(sequence(1, {per_node}), tree -> xxhash64(node, tree)) AS nodes"
+        return members.drop("sketch").join(fresh, "id").selectExpr(roots, "label", *_MEMBER)
+
     def _branch(self, members: DataFrame, levels: int) -> DataFrame:
         """Move members from their ``nodes`` to the ``node``s so many levels further down."""
         carried = ["label", *_MEMBER] if "label" in members.columns else ["id"]
@@ -191,19 +204,30 @@ class _Join:
         dealt = assign(members, chunk=chunk)
         return dealt.selectExpr("xxhash64(node, chunk) AS leaf", *_MEMBER)
 
-    def _compare(self, leaves: DataFrame) -> DataFrame:
+    def _with_texts(self, wanted: DataFrame) -> DataFrame:
+        """Add the ``text`` to staged rows that each name a set by ``locator`` and ``id``."""
+        fetched = enrich(self._texts, ("locator", wanted)).where("id IS NOT NULL")
+        return fetched.distinct() if self._repeated_rows else fetched
+
+    def _compare(self, leaves: DataFrame, merged_size: int) -> DataFrame:
         """Links that span the similar sets of each leaf. Only texts that look alike are moved."""
-        screen = partial(_screen, trees=self._trees, group_shingles=GROUP_SHINGLES)
+        screen = partial(
+            _screen, trees=self._trees, group_shingles=GROUP_SHINGLES, merged_size=merged_size
+        )
         alike = map_groups(leaves, "leaf", screen, "group bigint, id bigint, locator string")
         wanted = stage(alike.groupBy("locator", "id").agg(*named(groups="collect_set(group)")))
-        fetched = enrich(self._texts, ("locator", wanted)).where("id IS NOT NULL")
-        if self._repeated_rows:
-            fetched = fetched.distinct()
-        grouped = fetched.selectExpr("explode(groups) AS group", "id", "text")
+        grouped = self._with_texts(wanted).selectExpr("explode(groups) AS group", "id", "text")
         confirm = partial(_confirm, width=self._shingle_words, trees=self._trees)
         return stage(map_groups(grouped, "group", confirm, "id bigint, label bigint"))
 
 
+def _centres(members: DataFrame) -> DataFrame:
+    """Each node's ``centre``: the member that meets the most sets, counted over all its nodes."""
+    company = members.groupBy("id").agg(*named(met="sum(size)", nodes="collect_list(node)"))
+    candidates = company.selectExpr("explode(nodes) AS node", "met", "id")
+    return candidates.groupBy("node").agg(*named(centre="max(struct(met, id)).id"))
+
+
 def _census(members: DataFrame) -> DataFrame:
     """Each node's ``size``, and the ``main_label`` and ``main_size`` of its largest class."""
     classes = members.groupBy("node", "label").count()
@@ -230,6 +254,10 @@ def _sketches(batch: pa.RecordBatch, width: int, trees: ChosenPath) -> Columns:
     return batch["doc_id"], batch["locator"], sets.lengths, digests, sketches
 
 
+def _fresh_sketches(batch: pa.RecordBatch, width: int, trees: ChosenPath) -> Columns:
+    return batch["id"], [row.tobytes() for row in trees.sketch(shingle_sets(batch["text"], width))]
+
+
 def _descend(batch: pa.RecordBatch, trees: ChosenPath, levels: int, carried: list[str]) -> Columns:
     owners = np.repeat(np.arange(batch.num_rows), batch["nodes"].value_lengths().to_numpy())
     starts = batch["nodes"].flatten().to_numpy()
@@ -237,14 +265,16 @@ def _descend(batch: pa.RecordBatch, trees: ChosenPath, levels: int, carried: lis
     return nodes, *batch.select(carried).take(owners[paths]).columns
 
 
-def _screen(batch: pa.RecordBatch, trees: ChosenPath, group_shingles: int) -> Columns:
+def _screen(
+    batch: pa.RecordBatch, trees: ChosenPath, group_shingles: int, merged_size: int
+) -> Columns:
     """Group the sets of a leaf that look alike. A heavy group is cut up, and its parts paired."""
     batch = batch.sort_by([("leaf", "ascending"), ("id", "ascending")])
     leaves, ids = batch["leaf"].to_numpy(), batch["id"].to_numpy()
     labels = trees.screen(leaves, _sketch_rows(batch))
     sizes, weights = np.bincount(labels)[labels], np.bincount(labels, batch["n_shingles"])[labels]
     parts = np.minimum(np.ceil(weights / group_shingles).astype(np.int64), sizes - 1)
-    groups = np.where((sizes <= _MERGED_GROUP_SIZE) & (parts == 1), 0, leaves) ^ ids[labels]
+    groups = np.where((sizes <= merged_size) & (parts == 1), 0, leaves) ^ ids[labels]
 
     rows, other = np.repeat(np.arange(len(ids)), parts), ranges(0, parts)
     own = np.argsort(np.argsort(labels, kind="stable"))[rows] % parts[rows]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, islice
 from random import Random
 
 import numpy as np
@@ -68,6 +68,39 @@ def test_pairs_right_at_the_threshold_meet_and_pass_the_screen(levels, recall):
     assert len(set(trees.screen(np.arange(2 * pairs) // 2, sketches))) == pairs
 
 
+def test_pairs_right_at_the_threshold_still_meet_at_depth_38():
+    trees, pairs = ChosenPath(), 2000
+    elements = mix(np.arange(100 * pairs)).reshape(pairs, 100)
+    halves = np.stack([elements[:, :90], elements[:, 10:]], axis=1)
+    sets = Ragged(halves.ravel(), 90 * np.arange(2 * pairs + 1))
+    later = ((*step, 5) for step in islice(trees.regrowth(3, 5), 7))
+    owners = np.arange(2 * pairs)
+    nodes = mix(owners // 2)
+    for grown, per_node, levels in [(trees, trees.trees, 3), *later]:
+        roots = mix(np.add.outer(mix(nodes), np.arange(per_node, dtype=np.uint64)).ravel())
+        owners = np.repeat(owners, per_node)
+        paths, nodes = grown.branch(grown.sketch(sets)[owners], roots, levels)
+        _, node, sizes = np.unique(nodes, return_inverse=True, return_counts=True)
+        owners, nodes = owners[paths][sizes[node] > 1], nodes[sizes[node] > 1]
+    assert len(set(owners // 2)) >= trees.recall * pairs
+
+
+def test_copies_that_resemble_only_their_original_all_join_it(spark):
+    # Each copy is 0.804 like the original and under 0.8 like any other. Branching alone would take
+    # more than 20 levels to bring the original's nodes down to a leaf.
+    words = prose(44, 104, 10**9).split()
+    places = Random(0).choices(list(combinations(range(4, 100, 5), 2)), k=600)
+    copies = [
+        " ".join(f"edit{seed} more{seed}" if at in pair else word for at, word in enumerate(words))
+        for seed, pair in enumerate(places)
+    ]
+    rows = numbered([" ".join(words), *copies])
+    assert {row[2] for row in plain_classes(rows[:60])} == {100}
+    assert all(row[3] for row in plain_classes(rows[1:]))
+    found = near_duplicates(documents(spark, rows), leaf_size=4)
+    assert found.where("component_id != 100").count() == 0
+
+
 @pytest.mark.parametrize("group_shingles", [1_000_000, 60])
 def test_odd_rows_chains_and_the_exact_threshold(spark, monkeypatch, group_shingles):
     monkeypatch.setattr("starhouse.llm.near_dedup.GROUP_SHINGLES", group_shingles)
