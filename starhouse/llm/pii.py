@@ -83,6 +83,8 @@ def redact(docs: DataFrame, tagger: SkipChain) -> DataFrame:
 
 def tag(texts: pa.Array, tagger: SkipChain) -> list[list[Span]]:
     """The spans of each text. Neighbouring tokens with one label make one span."""
+    if len(tagger.unary) != FEATURE_COUNT:
+        raise ValueError("This tagger was fitted on other features; fit it again.")
     spans = pattern_spans(texts)
     mentions = find_mentions(texts, spans)
     graph = mentions.graph

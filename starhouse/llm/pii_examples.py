@@ -45,14 +45,21 @@ def _person(random: Random) -> Iterator[Phrase]:
     named = _cue(random, Cue.NAMING) + random.choice((" ", ": ", " is ", ",\n"))
     full = " ".join(names)
     yield random.choice((titled, named)), random.choice((full, full, full, full.upper())), "name"
+    spellings = (full, names[0], names[-1], names[-1].upper(), names[-1].lower())
     for _ in range(random.randint(0, 3)):
-        yield "", random.choice((full, names[0], names[-1], names[-1].upper())), "name"
+        yield "", random.choice(spellings), "name"
+    if random.random() < 0.25:
+        yield _cue(random, Cue.TITLE) + ". ", _word(random).lower(), "name"
 
 
 def _secret(random: Random) -> Iterator[Phrase]:
     secret = _code(random, random.choice((8, 12, 24, 40)))
-    cue = _cue(random, Cue.SECRET) + random.choice((' = "', ": ", "=", " ", " is "))
-    yield cue, secret, "secret"
+    cue, gaps = random.choice((Cue.SECRET, Cue.PASSWORD)), (' = "', ": ", "=", " ", " is ")
+    if random.random() < 0.4:
+        # Only an assignment tells a secret of letters alone from the next word of a sentence.
+        secret = random.choice((str, str.lower, str.lower))(_word(random) + _word(random))
+        gaps = (' = "', ": ", "=") if cue == Cue.PASSWORD else (' = "',)
+    yield _cue(random, cue) + random.choice(gaps), secret, "secret"
     yield from [("", secret, "secret")] * random.randint(0, 2)
 
 
@@ -81,6 +88,7 @@ def _look_alikes(random: Random) -> Iterator[Phrase]:
         ("", _code(random, 32)),
         (_cue(random, Cue.NAMING) + ". ", _word(random)),
         (_cue(random, Cue.SECRET) + random.choice((" ", ". ", ": ")), _word(random)),
+        (_cue(random, Cue.PASSWORD) + random.choice((" ", ". ")), _word(random)),
         (_cue(random, Cue.ACCOUNT) + random.choice((" ", ". ", ": ")), _word(random)),
         (_cue(random, random.choice((Cue.SECRET, Cue.ACCOUNT))) + " ", _word(random).upper()),
         (_cue(random, random.choice(list(CUE_WORDS))) + " ", _digits(random, 2)),
@@ -91,6 +99,10 @@ def _look_alikes(random: Random) -> Iterator[Phrase]:
     for before, word in random.sample(harmless, 4):
         yield before, word, None
         yield from [("", word, None)] * random.randint(0, 3)
+    for cue in CUE_WORDS:
+        telling = {Cue.TITLE: ". ", Cue.PASSWORD: ": "}.get(cue)
+        gaps = [gap for gap in (" ", " is ", ", ", ". ", ": ") if gap != telling]
+        yield _cue(random, cue) + random.choice(gaps), _word(random).lower(), None
 
 
 def _cue(random: Random, cue: Cue) -> str:

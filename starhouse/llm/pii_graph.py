@@ -1,10 +1,10 @@
 """From texts to the tokens, features and edges on which the personal-data tagger works.
 
 Most tokens cannot be personal data and are fixed as outside, which leaves a small graph. A token is
-open if it is capitalised or holds a digit, and if it, or a similar one anywhere in its document,
-has some sign for it: a pattern match, a cue word before it, the look of a key, or a place right
-after such a token. Tokens are similar if they agree but for case and inner punctuation; for numbers
-the last seven digits are enough.
+open if it, or a similar one anywhere in its document, has some sign for it: a pattern match, a cue
+word before it, the look of a key, or a place right after such a token in a run of names or numbers.
+Tokens are similar if they agree but for case, in any script, and inner punctuation; for numbers the
+last seven digits are enough. The case of an open token is a feature for the tagger to weigh.
 """
 
 from __future__ import annotations
@@ -15,28 +15,31 @@ from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starhouse.llm.arrays import Ragged, cut, mix, offsets_of, true_runs
 from starhouse.llm.pii_patterns import Span
 from starhouse.llm.skip_chain import CHAIN, NO_FEATURE, SKIP, Graph
 from starhouse.llm.text import hash_spans, lower_case, terminated_bytes, within, word_hashes
 
-Cue = IntEnum("Cue", "NONE TITLE NAMING SECRET ACCOUNT FILLER", start=0)
-Shape = IntEnum("Shape", "WORD CAPITALS SHORT_NUMBER LONG_NUMBER MIXED KEY", start=0)
-Gap = IntEnum("Gap", "SPACE STOP ASSIGNMENT OTHER", start=0)
+Cue = IntEnum("Cue", "NONE TITLE NAMING SECRET PASSWORD ACCOUNT FILLER", start=0)
+Shape = IntEnum("Shape", "WORD LOWER CAPITALS SHORT_NUMBER LONG_NUMBER MIXED KEY", start=0)
+Gap = IntEnum("Gap", "SPACE STOP ASSIGNMENT QUOTED OTHER", start=0)
 
 # Words that announce personal data in English, German, French and Spanish. A filler may stand
-# between a cue and what it announces.
+# between a cue and what it announces. Unlike the words for a secret, those for a password have no
+# everyday meaning besides.
 CUE_WORDS = {
     Cue.TITLE: "mr mrs ms miss dr prof herr frau monsieur madame mme señor señora sra",
     Cue.NAMING: "name surname dear signed regards sincerely nachname nom nombre apellido",
-    Cue.SECRET: "token key api_key api-key apikey secret password passwd bearer passwort clave",
+    Cue.SECRET: "token key secret bearer clave",
+    Cue.PASSWORD: "api_key api-key apikey password passwd passwort",
     Cue.ACCOUNT: "account card iban ssn passport phone tel fax mobile konto compte cuenta",
     Cue.FILLER: "is number no ist nummer est numéro es número",
 }
 
 # The number of values of each feature that ``_features`` gives.
-_FEATURE_SIZES = (2 * len(Shape), len(Cue) * len(Shape), len(Cue) * len(Gap), len(Shape) ** 2)
+_FEATURE_SIZES = (2 * len(Shape), len(Cue) * len(Shape), 2 * len(Cue) * len(Gap), len(Shape) ** 2)
 FEATURE_COUNT = sum(_FEATURE_SIZES)
 
 _LONG_NUMBER_DIGITS = 7
@@ -60,24 +63,23 @@ def find_mentions(texts: pa.Array, matches: Sequence[Sequence[Span]]) -> Mention
     data, offsets = terminated_bytes(texts)
     lowered, digits = lower_case(data), within(data, "0", "9")
     solid = within(lowered, "a", "z") | digits | _is_foreign_letter(data)
-    all_starts, all_ends = true_runs(solid | _joins_token(data, solid, digits))
+    starts, ends = true_runs(solid | _joins_token(data, solid, digits))
 
-    marked = _is_capital(data, all_starts)
-    marked[np.searchsorted(all_ends, np.flatnonzero(digits), "right")] = True
-    tokens = np.flatnonzero(marked)
-    starts, ends = all_starts[tokens], all_ends[tokens]
+    tokens = np.arange(len(starts))
     rows = np.searchsorted(offsets, starts, "right") - 1
-    before = tokens - np.searchsorted(all_starts, offsets)[rows]
+    before = tokens - np.searchsorted(starts, offsets)[rows]
 
     shapes, keys = _shapes_and_keys(data, solid, starts, ends)
-    gaps = _gaps(data, np.where(before > 0, all_ends[tokens - 1], starts), starts)
-    cues = _cues(lowered, all_starts, all_ends, tokens, before)
+    gaps = _gaps(data, np.where(before > 0, ends[tokens - 1], starts), starts)
+    cues = _cues(lowered, starts, ends, before)
     trailing = np.flatnonzero(data & 0xC0 == 0x80)
     first, last, bases = (at - np.searchsorted(trailing, at) for at in (starts, ends, offsets))
     first, last = first - bases[rows], last - bases[rows]
     matched = covering_span(matches, rows, first, last) >= 0
 
-    adjoins = (np.diff(tokens, prepend=-2) == 1) & (gaps == Gap.SPACE)
+    # Chained to the prose around it, a repeated mention would pass its label on to common words.
+    lower = shapes == Shape.LOWER
+    adjoins = (gaps == Gap.SPACE) & ~lower & ~np.roll(lower, 1)
     signs = matched | (cues != Cue.NONE) | (shapes == Shape.KEY)
     for _ in range(2):
         signs |= np.roll(signs, 1) & adjoins
@@ -122,11 +124,6 @@ def _joins_token(data: np.ndarray, solid: np.ndarray, digits: np.ndarray) -> np.
     return inner & np.roll(solid, 1) & np.roll(solid, -1) | in_number
 
 
-def _is_capital(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Whether A-Z or one of À-Þ stands at each position."""
-    return within(data[starts], "A", "Z") | (data[starts] == 0xC3) & (data[starts + 1] <= 0x9E)
-
-
 def _shapes_and_keys(
     data: np.ndarray, solid: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -134,15 +131,19 @@ def _shapes_and_keys(
     bare = cut(data, starts, ends - starts).keep(cut(solid, starts, ends - starts).values)
     digits = bare.keep(within(bare.values, "0", "9")).lengths
     number, long = digits == bare.lengths, bare.lengths >= _LONG_NUMBER_DIGITS
+    words = bare.to_binary().view(pa.string())
     looks = {
         Shape.LONG_NUMBER: number & long,
         Shape.SHORT_NUMBER: number,
         Shape.KEY: (digits > 1) & (bare.lengths >= _KEY_BYTES),
         Shape.MIXED: digits > 0,
-        Shape.CAPITALS: bare.keep(within(bare.values, "a", "z")).lengths == 0,
+        Shape.CAPITALS: np.asarray(pc.utf8_is_upper(words)),
+        Shape.LOWER: np.asarray(pc.utf8_is_lower(pc.utf8_slice_codeunits(words, 0, 1))),
     }
-    compared = np.where(number & long, _LONG_NUMBER_DIGITS, bare.lengths)
-    keys = hash_spans(lower_case(bare.values), bare.offsets[1:] - compared, compared)
+    # Going by way of capitals also folds letters with two small forms, such as the Greek sigma.
+    folded = Ragged.from_binary(pc.utf8_lower(pc.utf8_upper(words)))
+    compared = np.where(number & long, _LONG_NUMBER_DIGITS, folded.lengths)
+    keys = hash_spans(folded.values, folded.offsets[1:] - compared, compared)
     return np.select(list(looks.values()), list(looks), Shape.WORD), keys
 
 
@@ -153,30 +154,25 @@ def _gaps(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     def holds(characters: bytes) -> np.ndarray:
         return Ragged(np.isin(between.values, list(characters)), between.offsets).reduce(np.maximum)
 
+    assigns = holds(b":=")
     looks = {
         Gap.OTHER: holds(b"\n"),
-        Gap.ASSIGNMENT: holds(b":="),
+        Gap.QUOTED: assigns & holds(b"\"'"),
+        Gap.ASSIGNMENT: assigns,
         Gap.STOP: holds(b"."),
         Gap.SPACE: holds(b" ") & (between.lengths == 1),
     }
     return np.select(list(looks.values()), list(looks), Gap.OTHER)
 
 
-def _cues(
-    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, tokens: np.ndarray, before: np.ndarray
-) -> np.ndarray:
-    """The cue ahead of each of the lower-case ``tokens``, which have ``before`` others ahead."""
-
-    def cue_at(distance: int) -> np.ndarray:
-        at, following = np.maximum(tokens - distance, 0), np.maximum(tokens - distance + 1, 0)
-        near = (before >= distance) & (starts[following] - ends[at] <= _LONGEST_CUE_GAP)
-        hashes = hash_spans(data, starts[at], ends[at] - starts[at])
-        found = [near & np.isin(hashes, lexicon.at(row)) for row in range(lexicon.size)]
-        return np.select(found, list(CUE_WORDS), Cue.NONE)
-
+def _cues(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The cue ahead of each token of lower-case ``data``, which has ``before`` others ahead."""
     lexicon = word_hashes(pa.array(CUE_WORDS.values()))
-    nearest = cue_at(1)
-    cues = np.where(nearest == Cue.FILLER, cue_at(2), nearest)
+    previous = np.roll(hash_spans(data, starts, ends - starts), 1)
+    near = (before > 0) & (starts - np.roll(ends, 1) <= _LONGEST_CUE_GAP)
+    found = [near & np.isin(previous, lexicon.at(row)) for row in range(lexicon.size)]
+    nearest = np.select(found, list(CUE_WORDS), Cue.NONE)
+    cues = np.where(nearest == Cue.FILLER, np.roll(nearest, 1), nearest)
     return np.where(cues == Cue.FILLER, Cue.NONE, cues)
 
 
@@ -186,7 +182,7 @@ def _features(
     values = [
         matched * len(Shape) + shapes,
         cues * len(Shape) + shapes,
-        cues * len(Gap) + gaps,
+        2 * (cues * len(Gap) + gaps) + (shapes == Shape.LOWER),
         np.roll(shapes, 1) * len(Shape) + shapes,
     ]
     features = np.column_stack(values) + offsets_of(np.array(_FEATURE_SIZES))[:-1]

@@ -104,6 +104,30 @@ def test_secrets_and_other_spellings_are_added_to_the_pattern_matches(tagger):
     assert found_in(text, tagger) == [("phone", "+1 (555) 010-4477"), *added]
 
 
+@pytest.mark.parametrize("setting", ['password = "{}"', "password: {}", "token = '{}'"])
+def test_a_secret_of_small_letters_is_found_after_its_cue(tagger, setting):
+    secret = "correcthorse"  # Made up for the test.
+    text = f"set {setting.format(secret)} and then type {secret} and go"
+    assert found_in(text, tagger) == [("secret", secret)] * 2
+
+
+@pytest.mark.parametrize("name", ["Quillon", "Квиллон", "Κιλλονάς", "Łukwil", "Šimbrel"])
+def test_a_titled_name_is_found_in_any_script_and_case(tagger, name):
+    spellings = [name.lower(), name, name.upper()]
+    text = "so {} left, and Dr. {} left before {} left".format(*spellings)
+    assert found_in(text, tagger) == [("name", spelling) for spelling in spellings]
+
+
+def test_ordinary_words_after_a_cue_are_left_alone(tagger):
+    text = "the key is that the password is required. I miss the name of the account, the end"
+    assert found_in(f"{text}. Here is the secret: the card was lost", tagger) == []
+
+
+def test_a_tagger_fitted_on_other_features_is_refused(tagger):
+    with pytest.raises(ValueError, match="fit it again"):
+        found_in("Dear Ana,", SkipChain(tagger.unary[:-1], tagger.agreement))
+
+
 def test_clean_text_is_left_alone_and_nothing_leaks_between_documents(tagger):
     texts = ["we thank Mr. Marsh", "Marsh birds nest in May 2021."]
     texts += ["The key Findings: 42 of 365. Dr", "Who knows"]
