@@ -42,11 +42,20 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def share_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
-    """Have every executor, present and future, fetch a file. Gives its name for ``SparkFiles``."""
-    path = _stored(spark, label, suffix, content)
-    spark.sparkContext.addFile(path)
-    return path.rpartition("/")[2]
+def share_files(contents: DataFrame, label: str) -> list[str]:
+    """Have each task write a file that every executor, present and future, fetches.
+
+    A file holds its partition's values of the one binary column, each followed by a line feed; an
+    empty partition may leave an empty file. Gives the names for ``SparkFiles``.
+    """
+    spark = contents.sparkSession
+    folder = files.qualified(spark, lasting_path(spark, label))
+    # The text writer copies bytes unchanged, reaches any store and commits one attempt per task.
+    contents.select(contents[0].cast("string")).write.text(folder, compression="none")
+    names = [name for name in files.names_in(spark, folder) if name.startswith("part-")]
+    for name in names:
+        spark.sparkContext.addFile(f"{folder}/{name}")
+    return names
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -4,9 +4,9 @@ A rule is a ``host``, a ``path`` and a ``verdict``. It fits its host and all sub
 path starts with its own. Of the rules that fit, the longest wins, then the one with the longer
 host.
 
-Spark hashes the rules and range-sorts them into segments, each an uncompressed Arrow file. Every
-executor fetches those once and all its workers map them, so a list of many millions costs one copy
-per machine and no shuffle of pages.
+Spark hashes the rules and range-sorts them into segments. Each task writes its own to shared
+storage as an uncompressed Arrow stream. Every executor fetches those once and all its workers map
+them, so a list of many millions costs one copy per machine and no shuffle of pages.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.sql import named, quoted
 from starhouse.llm.arrays import ranges
-from starhouse.llm.tasks import Columns, map_partitions, share_file
+from starhouse.llm.tasks import Columns, map_partitions, share_files
 from starhouse.runtime import stage_measured
 
 MOST_INDEX_BYTES = 8 << 30
@@ -38,11 +38,12 @@ _LOWER_CASE = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrst
 
 
 class DigestArray:
-    """Consecutive segments of entries sorted by ``digest``, with the ``key`` that was hashed."""
+    """Disjoint segments of entries sorted by ``digest``, with the ``key`` that was hashed."""
 
     def __init__(self, segments: Sequence[pa.RecordBatch]):
-        self._segments = segments
-        self._lasts = np.array([segment["digest"][-1].as_py() for segment in segments], np.int64)
+        lasts = np.array([segment["digest"][-1].as_py() for segment in segments], np.int64)
+        self._segments = [segments[at] for at in np.argsort(lasts)]
+        self._lasts = np.sort(lasts)
 
     def verdicts(self, keys: Sequence[str]) -> list[str | None]:
         """Each key's verdict, or None. All entries with its digest are compared with it in full."""
@@ -70,7 +71,8 @@ class UrlIndex:
     def best_rules(self, hosts: pa.Array, paths: pa.Array) -> pa.StructArray:
         """The winning ``rule`` and its ``verdict`` for each URL; both null if none fits."""
         mapped = (pa.memory_map(SparkFiles.get(name)) for name in self.file_names)
-        array = DigestArray([pa.ipc.open_file(file).get_batch(0) for file in mapped])
+        streams = (pa.ipc.open_stream(file) for file in mapped if file.size())
+        array = DigestArray([stream.read_next_batch() for stream in streams])
         coded = hosts.dictionary_encode()
         domains = self._domains_with_rules(array, coded.dictionary.to_pylist())
         probes = [
@@ -110,7 +112,6 @@ def build_index(
     A rule without a host or verdict is ignored, a null path fits every path, and a path gets a
     leading slash if it lacks one. Where rules differ only in their verdict, 'block' beats 'allow'.
     """
-    spark = rules.sparkSession
     usable = rules.where("host != '' AND verdict IS NOT NULL").selectExpr(
         f"{_LOWER_CASE.format('host')} AS host",
         "regexp_replace(coalesce(path, ''), '^(?=[^/])', '/') AS path",
@@ -137,8 +138,8 @@ def build_index(
         .repartitionByRange(1 + seen["size"] // segment_bytes, "digest")
         .sortWithinPartitions("digest")
     )
-    segments = map_partitions(ordered, _as_arrow_file, "content binary").toLocalIterator()
-    names = tuple(share_file(spark, "url_rules", ".arrow", row.content) for row in segments)
+    segments = map_partitions(ordered, _as_arrow_stream, "content binary")
+    names = tuple(share_files(segments, "url_rules"))
     return UrlIndex(names, seen["labels"], tuple(map(int, seen["path_lengths"].split())))
 
 
@@ -176,10 +177,10 @@ def _best_rule(index: UrlIndex, host: Column, path: Column) -> Column:
     return best_rule(host, path)
 
 
-def _as_arrow_file(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """A partition as one file in which every column is contiguous; nothing if it is empty."""
+def _as_arrow_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A partition as one stream in which every column is contiguous; nothing if it is empty."""
     if parts := list(batches):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_file(sink, parts[0].schema) as writer:
+        with pa.ipc.new_stream(sink, parts[0].schema) as writer:
             writer.write_batch(pa.concat_batches(parts))
         yield [[sink.getvalue().to_pybytes()]]

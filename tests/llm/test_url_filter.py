@@ -100,6 +100,16 @@ def test_a_digest_that_collides_is_told_apart_by_its_string():
         assert DigestArray([segment]).verdicts(["wanted", "absent"]) == [verdict, None]
 
 
+def test_segments_are_written_by_their_tasks_and_never_collected(spark, monkeypatch):
+    with monkeypatch.context() as patch:
+        for fetch in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(spark.range(0)), fetch, lambda *_: pytest.fail("Rows were fetched."))
+        index = index_of(spark, RULES, segment_bytes=100)
+    urls = pages(spark, numbered(["x://a.test/x/", "x://a.test/y", "x://bücher.test/é"]))
+    assert len(index.file_names) > 1
+    assert_rows(drop_blocked(urls, index).select("page_id"), [(101,)])
+
+
 def test_a_long_list_is_compiled_in_segments(spark):
     even = spark.range(0, 200_000, 2)
     rules = even.selectExpr("id || '.test' host", "'/' path", "'block' verdict")
