@@ -116,11 +116,13 @@ def check_references(
     """The non-null values of a child column that no parent holds, with their ``row_count``.
 
     With ``null_aware``, a null parent key might be any value, as in SQL's NOT IN, and so nothing
-    is reported. Both sides are reduced to distinct keys first, which leaves the join no skew.
+    is reported. Both sides meet in one aggregate, which shrinks a hot key before the shuffle. An
+    anti join would not do: Spark moves it below the count, and then sorts every child row.
     """
-    known = parent.selectExpr(f"{quoted(key)} AS _key").distinct()
-    used = child.groupBy(*named(_key=quoted(column))).agg(*named(row_count="count(*)"))
-    missing = used.where("_key IS NOT NULL").join(known, "_key", "left_anti")
+    used = child.selectExpr(f"{quoted(column)} AS _key", "false AS _known")
+    known = parent.selectExpr(f"{quoted(key)} AS _key", "true AS _known")
+    keys = used.union(known).where("_key IS NOT NULL").groupBy("_key")
+    missing = keys.agg(*named(row_count="count(*)", _known="bool_or(_known)")).where("NOT _known")
     if null_aware and not known.where("_key IS NULL").isEmpty():
         missing = missing.where("false")
     return missing.selectExpr("string(_key) AS missing_key", "row_count")

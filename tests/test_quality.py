@@ -8,7 +8,7 @@ from collections import Counter
 from starhouse.model.queries import silver_sales
 from starhouse.quality import checks, gate, queries, suites
 from starhouse.runtime import literal_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def test_trailing_spaces_count_only_when_asked_for(spark):
@@ -32,6 +32,14 @@ def test_a_null_parent_hides_missing_keys_only_when_asked_to(spark):
     assert_rows(checks.check_references(child, "c", complete, "p", null_aware=True), [("2", 2)])
 
 
+def test_child_rows_are_counted_before_they_meet_their_parents(spark):
+    child = spark.range(1000).selectExpr("if(id % 3 = 0, 7, id % 7) AS c")
+    missing = checks.check_references(child, "c", spark.range(7), "id")
+    plan = plan_of(missing)
+    assert "Join" not in plan[plan.index("partial_count") :]
+    assert_rows(missing, [("7", 334)])
+
+
 def test_a_key_that_its_dimension_lacks_makes_an_orphan(spark):
     fact = literal_rows(spark, [(1, 1), (2, 1), (1, None)], "customer_key long, product_key long")
     customers, products = (spark.range(2).toDF(key) for key in fact.columns)
