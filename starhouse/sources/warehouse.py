@@ -22,7 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from starhouse.functions.sql import assign, literal, named, quoted
-from starhouse.runtime import at_end_of_scope, scratch_folder
+from starhouse.runtime import at_end_of_scope, scratch_folder, unsorted_writes
 from starhouse.sources import files
 from starhouse.sources.schemas import Schema, conform, ddl
 
@@ -113,9 +113,10 @@ class Layer(Mapping[str, DataFrame]):
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Snapshot:
         """Write rows meant for a table, without showing them to its readers yet."""
         location, counted = self._new_location(name), Observation()
-        rows.observe(counted, *named(rows="count(*)")).write.parquet(
-            location, partitionBy=partition_by
-        )
+        with unsorted_writes(rows.sparkSession):
+            rows.observe(counted, *named(rows="count(*)")).write.parquet(
+                location, partitionBy=partition_by
+            )
         partitions = {
             int(entry.partition("=")[2]): f"{location}/{entry}"
             for entry in (files.names_in(self.spark, location) if partition_by else ())

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starhouse.plans import maintenance
 from starhouse.quality.profiles import table_inventory
-from starhouse.runtime import literal_rows
+from starhouse.runtime import OPEN_FILES_SETTING, literal_rows
 from starhouse.sources import files
 from starhouse.sources.warehouse import Warehouse
 from tests.support import assert_rows, failing
@@ -125,3 +126,24 @@ def test_the_inventory_lists_what_the_catalog_holds(spark, warehouse):
     warehouse.control.replace("not_data", spark.range(1))
     expected = [("bronze", "unloaded", "table", 2, 0), ("gold", "numbers", "view", 1, 4)]
     assert_rows(table_inventory(warehouse), expected)
+
+
+def test_rows_are_split_without_a_sort_in_a_session_with_default_settings(
+    spark, warehouse, monkeypatch
+):
+    session, plans, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set(OPEN_FILES_SETTING, "0")
+    sided = "SELECT id, id % 2 AS side FROM range(9)"
+    warehouse.silver.replace("sided", spark.sql(sided), partition_by="side")
+
+    def explaining(writer, path, **options):
+        table = warehouse.silver.full_name("sided")
+        plans.append(session.sql(f"EXPLAIN INSERT INTO {table} {sided}").first()[0])
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    kept, aside = warehouse.silver.write_split("t", session.range(0, 5, 1, 1), aside="id % 2 = 1")
+    assert plans and not any("Sort" in plan for plan in plans)
+    assert_rows(kept.read(spark), [(0,), (2,), (4,)])
+    assert_rows(aside.read(spark), [(1,), (3,)])
+    assert session.conf.get(OPEN_FILES_SETTING) == "0"
