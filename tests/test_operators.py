@@ -9,6 +9,7 @@ from itertools import accumulate, combinations
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starhouse.operators import joins, sizing
@@ -201,3 +202,30 @@ def test_a_basket_with_every_item_is_counted_without_being_paired_up(spark):
     everything = spark.range(200_000).selectExpr("0L AS basket", "id AS item")
     small = literal_rows(spark, [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)], "basket long, item long")
     assert_rows(frequent_pairs(everything.union(small), 3), [(5, 6, 3, 3, 3, 1.0)])
+
+
+def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
+    shares, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        if "shared" in writer._df.columns:
+            shares.append(largest_share(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    monkeypatch.setattr("starhouse.operators.baskets.PAIRS_PER_TASK", 500, raising=False)
+    contents = spark.range(2000).selectExpr("id div 10 AS basket", "id AS item")
+    assert frequent_pairs(contents, 1).count() == 200 * 45
+    assert max(shares) < 0.1
+
+
+@pytest.mark.parametrize("block_size", [512, 3])
+def test_hot_items_are_paired_with_each_other_and_with_rare_ones(spark, monkeypatch, block_size):
+    monkeypatch.setattr("starhouse.operators.baskets.HOT_LINES", 3)
+    baskets = ["az", "az", "amz", "abmz", "abmyz", "a", "by"]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    alone = Counter("".join(baskets))
+    together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    found = frequent_pairs(literal_rows(spark, rows, "o int, p string"), 2, block_size)
+    expected = [(a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n >= 2]
+    assert_rows(found.drop("lift"), expected)
