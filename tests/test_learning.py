@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import islice, permutations
@@ -177,6 +178,12 @@ def test_no_size_setting_changes_a_suggestion(spark, sample):
     assert_rows(recommendations.product_recommendations(star, slice_size=7, block_size=9), usual)
 
 
+def test_candidates_are_ranked_without_carrying_product_names(spark, sample, capsys):
+    recommendations.product_recommendations(stored_star(spark, sample)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("product_name" in columns for columns in shuffled)
+
+
 def test_a_pair_far_apart_in_large_orders_is_learned_though_it_is_no_best_seller(spark, tmp_path):
     fillers, popular = [f"M{n:03}" for n in range(300)], [f"P{n}" for n in range(8)]
     orders = [["A", *fillers[15 * n : 15 * n + 15], "Z"] for n in range(20)]
